@@ -68,7 +68,8 @@ def ingest_delivery(spark: SparkSession, root: str, out_dir: str | None = None)
     raw = spark.read.schema(DELIVERY).parquet(os.path.join(root, "delivery.parquet"))
     version = versioned.new_version_id()
     versioned.publish(quarantined_rows(raw), os.path.join(out_dir, "quarantine"), version)
-    path = versioned.publish(settle(raw), os.path.join(out_dir, "settled"), version,
+    path = versioned.publish(settle(raw).sortWithinPartitions("day"),
+                             os.path.join(out_dir, "settled"), version,
                              partition_by=["day"])
     return spark.read.schema(DELIVERY).parquet(path).select(*SETTLED_COLUMNS)
 
