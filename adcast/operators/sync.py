@@ -167,7 +167,7 @@ def outcomes_by_row(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     A row whose entity was created keeps the new id even when a later
     creative link failed, so a retry updates instead of creating again.
     """
-    joined = changes.join(outcomes, "change_key")
+    joined = changes.drop("entity_id").join(outcomes, "change_key")
     return (joined.groupBy("sheet", "row_no")
             .agg(F.max(F.when(F.col("entity").isin("ORDER", "LINE_ITEM"), F.col("entity_id")))
                  .alias("entity_id"),
