@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcast.functions.names import short_name
+from adcast.functions.names import with_short_name
 from adcast.functions.text import cut_date
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -204,8 +204,7 @@ def creative_report(delivery: DataFrame, orders: DataFrame, line_items: DataFram
 def campaign_short_names(names: DataFrame, stop_codes: Sequence[str]) -> DataFrame:
     """(order_name, short_campaign_name) for the distinct order names given."""
     distinct = names.select("order_name").filter(F.col("order_name").isNotNull()).distinct()
-    return distinct.select("order_name",
-                           short_name("order_name", "order", stop_codes).alias("short_campaign_name"))
+    return with_short_name(distinct, "order_name", "order", stop_codes, "short_campaign_name")
 
 
 def segment_short_names(rows: DataFrame, stop_codes: Sequence[str],
@@ -213,8 +212,8 @@ def segment_short_names(rows: DataFrame, stop_codes: Sequence[str],
     """Short segment names per distinct (line-item name, context...) combination."""
     cols = ["line_item_name", *context]
     distinct = rows.select(*cols).filter(F.col("line_item_name").isNotNull()).distinct()
-    return distinct.select(*cols, short_name("line_item_name", "line_item", stop_codes,
-                                             [F.col(c) for c in context]).alias("short_segment_name"))
+    return with_short_name(distinct, "line_item_name", "line_item", stop_codes,
+                           "short_segment_name", context)
 
 
 def with_short_names(rows: DataFrame, stop_codes: Sequence[str],
@@ -235,8 +234,7 @@ def with_short_names(rows: DataFrame, stop_codes: Sequence[str],
 
 def with_creative_short_names(rows: DataFrame, stop_codes: Sequence[str]) -> DataFrame:
     names = rows.select("creative_name").filter(F.col("creative_name").isNotNull()).distinct()
-    short = names.select("creative_name", short_name("creative_name", "creative", stop_codes)
-                         .alias("short_creative_name"))
+    short = with_short_name(names, "creative_name", "creative", stop_codes, "short_creative_name")
     return rows.join(short, "creative_name", "left")
 
 

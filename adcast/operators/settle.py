@@ -34,7 +34,11 @@ def quarantine_reason() -> Column:
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
-    return raw.filter(quarantine_reason().isNull())
+    """Rows that can be settled, as a plain conjunction so the scan can push it down."""
+    cond = F.col("impressions") >= 0
+    for c in REQUIRED:
+        cond = cond & F.col(c).isNotNull()
+    return raw.filter(cond)
 
 
 def quarantined_rows(raw: DataFrame) -> DataFrame:
@@ -47,6 +51,28 @@ def latest_report(reported_at: str = "reported_at", impressions: str = "impressi
                           F.col(impressions).alias("impressions")))
 
 
+def settle_for_day_files(raw: DataFrame, files_per_day: int = 1,
+                         partitions: int | None = None) -> DataFrame:
+    """Settled rows laid out for a day-partitioned write: ``files_per_day`` files per day.
+
+    Each grain gets a bucket (a hash of its non-day columns) and the rows
+    are shuffled once on (day, bucket).  That partitioning already groups
+    every grain, so the settle aggregate runs without a second shuffle, and
+    each (day, bucket) lands in exactly one task: the write produces
+    days x files_per_day files however many tasks run.  At large scale
+    ``files_per_day`` is chosen so a file holds a few hundred megabytes.
+    """
+    others = [c for c in GRAIN if c != "day"]
+    bucket = F.pmod(F.xxhash64(*others), F.lit(files_per_day))
+    rows = valid_rows(raw).withColumn("_bucket", bucket)
+    rows = rows.repartition(partitions, "day", "_bucket") if partitions else \
+        rows.repartition("day", "_bucket")
+    return (rows.groupBy(*GRAIN, "_bucket")
+            .agg(latest_report().alias("_last"))
+            .select(*GRAIN, F.col("_last.impressions").alias("impressions"),
+                    F.col("_last.reported_at").alias("reported_at")))
+
+
 def settle(raw: DataFrame) -> DataFrame:
     """One row per grain with its settled count; invalid rows left out.
 

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from adcast.operators import lineitems as LI
 from adcast.operators import naming, resolve, sheets, sync
 from adcast.plans import defaults as D
-from adcast.session import shared_dir
+from adcast.session import job_dir
 from adcast.sources.tables import (EVENT_SHEET_COLUMNS, ORDER_SHEET_COLUMNS,
                                    REGULAR_SHEET_COLUMNS, Tables)
 
 
 def _work(spark: SparkSession, out_dir: str | None, name: str) -> str:
-    return os.path.join(out_dir or os.path.join(shared_dir(spark), "adcast", "sheets"), name)
+    """``out_dir``/name, or a fresh run folder in the shared folder."""
+    return os.path.join(out_dir or job_dir(spark, "sheets"), name)
 
 
 # --------------------------------------------------------------------------
@@ -201,9 +202,16 @@ def validate_regular_rows(spark: SparkSession, root: str, as_of: dt.datetime = D
                           lead_days: int = D.LEAD_DAYS, out_dir: str | None = None) -> DataFrame:
     """Gate outcome and first failing check of every accepted regular row."""
     gated = LI.regular_gate(checked_regular(Tables(spark, root)), as_of, lead_days)
-    result = gated.select("row_no", "outcome", "error")
+    return _write_gate(spark, gated, _work(spark, out_dir, "regular_gate"))
+
+
+def _write_gate(spark: SparkSession, gated: DataFrame, path: str) -> DataFrame:
+    """Write the gate once; invalid rows (for write-back) are a filter of that copy."""
+    gated.select("row_no", "outcome", "error").write.mode("overwrite").parquet(
+        os.path.join(path, "outcomes"))
+    result = spark.read.parquet(os.path.join(path, "outcomes"))
     result.filter(F.col("outcome") == "INVALID").write.mode("overwrite").parquet(
-        _work(spark, out_dir, "regular_invalid"))
+        os.path.join(path, "invalid"))
     return result
 
 
@@ -211,10 +219,7 @@ def validate_event_rows(spark: SparkSession, root: str, as_of: dt.datetime = D.S
                         lead_days: int = D.LEAD_DAYS, out_dir: str | None = None) -> DataFrame:
     """Gate outcome and first failing check of every accepted event row."""
     gated = LI.event_gate(checked_events(Tables(spark, root)), as_of, lead_days)
-    result = gated.select("row_no", "outcome", "error")
-    result.filter(F.col("outcome") == "INVALID").write.mode("overwrite").parquet(
-        _work(spark, out_dir, "event_invalid"))
-    return result
+    return _write_gate(spark, gated, _work(spark, out_dir, "event_gate"))
 
 
 EVENT_RECORD_COLUMNS = ["row_no", "line_item_id", "order_id", "name", "line_item_type", "start_ts",
@@ -265,10 +270,10 @@ def planned_changes(spark: SparkSession, root: str, as_of: dt.datetime = D.SHEET
     t = Tables(spark, root)
     orders = sync.outbox(sync.order_records(sync.plan_orders(t.order_sheet, t.directory)),
                          "orders", "ORDER")
-    reg_checked = checked_regular(t)
+    reg_checked = checked_regular(t).checkpoint()
     reg_valid = LI.regular_gate(reg_checked, as_of, lead_days).filter(F.col("outcome") == "VALID")
     reg = LI.regular_records(reg_checked).join(reg_valid.select("row_no"), "row_no", "left_semi")
-    ev_checked = checked_events(t)
+    ev_checked = checked_events(t).checkpoint()
     ev_valid = LI.event_gate(ev_checked, as_of, lead_days).filter(F.col("outcome") == "VALID")
     ev = LI.event_records(ev_checked).join(ev_valid.select("row_no"), "row_no", "left_semi")
     links = (sheets.creative_links(t.regular_sheet, "regular")

@@ -115,9 +115,11 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
     t = Tables(spark, root)
     work = work_dir(spark, out_dir)
     raw = t.regular_sheet
+    # The checks feed the gate, the records and the write-back; materialize
+    # them once in the shared checkpoint folder instead of re-running them.
     checked = LI.checked_regular(raw, orders if orders is not None else t.ad_orders,
                                  resolve.ad_unit_dim(t.ad_unit_export, D.NETWORK),
-                                 resolve.geo_dim(t.geo_places), t.presets)
+                                 resolve.geo_dim(t.geo_places), t.presets).checkpoint()
     gated = LI.regular_gate(checked, as_of, lead_days)
     records = LI.regular_records(checked)
     per_row = _line_item_outcomes(spark, "regular", gated, records, raw, transport, work, True)
@@ -150,7 +152,7 @@ def upload_events(spark: SparkSession, root: str, transport: sync.Transport,
     table = Tables(spark, root)
     if orders is not None:
         table._cache["ad_orders"] = orders
-    checked = checked_events(table, **options)
+    checked = checked_events(table, **options).checkpoint()
     gated = LI.event_gate(checked, as_of, lead_days)
     records = LI.event_records(checked)
     per_row = _line_item_outcomes(spark, "events", gated, records, raw, transport, work,
