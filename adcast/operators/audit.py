@@ -17,7 +17,9 @@ def delivery_restatements(raw: DataFrame) -> DataFrame:
     Exact repeats collapse first; what remains per grain are distinct
     (count, report time) versions.
     """
-    versions = raw.dropDuplicates()
+    # Hash-partitioning on the grain satisfies both the distinct (all columns)
+    # and the grouping (grain), so the two steps share one shuffle.
+    versions = raw.repartition(*GRAIN).dropDuplicates()
     return (versions.groupBy(*GRAIN)
             .agg(F.count("*").alias("versions"),
                  F.min(F.struct("reported_at", "impressions")).alias("_first"),
@@ -39,8 +41,10 @@ def orphan_delivery_keys(raw: DataFrame, orders: DataFrame, line_items: DataFram
     Distinct rows are first reduced to their key combination with a row count
     and impression sum, so each lookup joins a table far smaller than the facts.
     """
-    keys = (raw.dropDuplicates()
-            .groupBy("order_id", "line_item_id", "creative_id", "ad_unit_id", "location_id")
+    key_cols = ["order_id", "line_item_id", "creative_id", "ad_unit_id", "location_id"]
+    # One shuffle on the key combination serves both the distinct and the grouping.
+    keys = (raw.repartition(*key_cols).dropDuplicates()
+            .groupBy(*key_cols)
             .agg(F.count("*").alias("rows"), F.sum("impressions").alias("impressions")))
     known_orders = orders.select("order_id", F.lit(True).alias("_order_known"))
     owners = line_items.select("line_item_id", F.col("order_id").alias("_owner"))

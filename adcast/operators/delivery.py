@@ -31,6 +31,24 @@ def month_of(c: str = "day"):
     return F.trunc(F.col(c), "month").alias("month")
 
 
+def report(facts: DataFrame, dimensions: list[str], metrics: list[str],
+           start: dt.date | None = None, end: dt.date | None = None,
+           attributes: list[tuple[DataFrame, str]] = (), where=None) -> DataFrame:
+    """Metrics summed by dimensions over an inclusive day range, with attributes.
+
+    ``attributes`` pairs a lookup table with its key, joined left after the
+    aggregate so lookups meet one row per group; ``where`` is an optional
+    filter applied before aggregating.
+    """
+    rows = facts.filter(_in_range(start, end))
+    if where is not None:
+        rows = rows.filter(where)
+    out = rows.groupBy(*dimensions).agg(*[F.sum(m).alias(m) for m in metrics])
+    for table, key in attributes:
+        out = out.join(table, key, "left")
+    return out
+
+
 def delivery_report(settled: DataFrame, orders: DataFrame, line_items: DataFrame,
                     creatives: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Impressions by order, line item and creative over [start, end], with names."""

@@ -142,13 +142,16 @@ def _dispatcher(transport: Transport):
 
 
 def publish_changes(changes: DataFrame, transport: Transport, root: str,
-                    parallelism: int = 8) -> DataFrame:
+                    parallelism: int | None = None) -> DataFrame:
     """Send pending changes and return all outcomes recorded so far.
 
     Changes that already have an outcome are skipped.  One failing change
-    yields an error outcome and does not stop the others.
+    yields an error outcome and does not stop the others.  ``parallelism``
+    (default: the cluster's default parallelism) bounds concurrent senders,
+    which is how a caller respects the ad server's rate limits.
     """
     spark = changes.sparkSession
+    parallelism = parallelism or spark.sparkContext.defaultParallelism
     path = os.path.join(root, "outcomes")
     try:
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
