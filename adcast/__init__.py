@@ -1,0 +1,7 @@
+"""adcast: ad-operations data jobs on Spark.
+
+Settle delivery facts, refresh the hand-kept order, line-item and creative
+catalogs, and turn hand-typed campaign sheets into checked ad-server changes.
+Jobs live in :mod:`adcast.plans`; the operators they compose are in
+:mod:`adcast.operators`.
+"""

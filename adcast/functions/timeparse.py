@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,11 @@ def day_first_timestamp(date_cell: str | Column, time_cell: str | Column) -> Col
         part(t, _TIME, 1), part(t, _TIME, 2), seconds))
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A wall-clock literal (no zone), independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def whole_days_between(start: str | Column, end: str | Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (toward minus infinity).
 

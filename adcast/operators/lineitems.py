@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adcast.functions import terms as TM
 from adcast.functions.text import blank, digits_to_long, status_actionable
-from adcast.functions.timeparse import whole_days_between
+from adcast.functions.timeparse import wall_clock, whole_days_between
 from adcast.operators import naming, resolve, sheets
 
 
@@ -115,7 +115,7 @@ def checked_events(raw: DataFrame, orders: DataFrame, ad_unit_dim: DataFrame, ge
 
 
 def _days(as_of: dt.datetime) -> Column:
-    return whole_days_between(F.lit(as_of).cast("timestamp_ntz"), F.col("start_ts"))
+    return whole_days_between(wall_clock(as_of), F.col("start_ts"))
 
 
 def _skip() -> Column:

@@ -14,12 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcast.functions.terms import line_item_type, regular_goal
+from adcast.functions.terms import line_item_type
 from adcast.functions.text import (blank, digits_to_long, remove_spaces, status_actionable,
                                    status_pending, trimmed_digits_to_long)
-from adcast.functions.timeparse import day_first_timestamp, whole_days_between
-from adcast.sources.tables import (EVENT_SHEET_COLUMNS, ORDER_SHEET_COLUMNS,
-                                   REGULAR_SHEET_COLUMNS)
+from adcast.functions.timeparse import day_first_timestamp, wall_clock, whole_days_between
+from adcast.sources.tables import EVENT_SHEET_COLUMNS, REGULAR_SHEET_COLUMNS
 
 ORDER_REQUIRED = ("status", "order_name", "advertiser_name", "salesperson_name",
                   "trafficker_name")
@@ -100,7 +99,7 @@ def plan_line_item_changes(sheet: DataFrame) -> DataFrame:
 def due_rows(loaded: DataFrame, sheet_name: str, as_of: dt.datetime,
              lead_days: int) -> DataFrame:
     """Whole days to start and whether an actionable row is due within lead_days."""
-    days = whole_days_between(F.lit(as_of).cast("timestamp_ntz"), F.col("start_ts"))
+    days = whole_days_between(wall_clock(as_of), F.col("start_ts"))
     return (loaded.filter(F.col("accepted") & F.col("start_ts").isNotNull()
                           & status_actionable("status"))
             .select(F.lit(sheet_name).alias("sheet"), "row_no", days.alias("days_to_start"),

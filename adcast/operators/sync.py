@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adcast.functions.text import blank, status_actionable, trimmed_digits_to_long
+from adcast.functions.text import (blank, digits_to_long, status_actionable, trim_ws,
+                                   trimmed_digits_to_long)
 from adcast.operators import resolve, sheets
 
 OUTCOME_SCHEMA = T.StructType([
@@ -241,14 +242,14 @@ def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     return updated.unionByName(created, allowMissingColumns=True).select(*orders.columns)
 
 
-def order_sheet_changes(sheet: DataFrame, orders: DataFrame) -> DataFrame:
+def order_sheet_changes(sheet: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Name changes and creations the order sheet asks for (status NEW or UPDATE).
 
-    A digit id naming a known order updates its name; a blank id creates an
-    order whose id the ad server assigns (``new_id``); other ids do nothing.
+    Returns (updates, creates).  A digit id naming a known order updates its
+    name; a blank id asks for a new order, whose id the ad server assigns
+    (creates carry no ``order_id`` yet); other ids do nothing.
     """
     rows = sheet.filter(F.col("status").isin("NEW", "UPDATE") & F.col("order_name").isNotNull())
-    from adcast.functions.text import digits_to_long, trim_ws
     known = orders.select("order_id", F.lit(True).alias("_known"))
     updates = (rows.select("row_no", digits_to_long("order_id").alias("order_id"),
                            trim_ws("order_name").alias("order_name"))

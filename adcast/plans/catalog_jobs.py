@@ -129,7 +129,9 @@ def refresh_order_catalog(spark: SparkSession, root: str, as_of: dt.date = D.AS_
     t = Tables(spark, root)
     tab = C.refresh_orders(t.catalog_tabs, t.delivery, t.ad_orders, t.ad_line_items,
                            as_of, min_date)
-    return publish_tab(tab, "OrderData", _catalog_root(spark, out_dir, "OrderData"))
+    out = publish_tab(tab, "OrderData", _catalog_root(spark, out_dir, "OrderData"))
+    return out.select("order_id", "order_name", "order_start_date", "order_end_date",
+                      "line_item_goal_quantity")
 
 
 def refresh_line_item_catalog(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,

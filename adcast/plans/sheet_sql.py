@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from adcast.plans import defaults as D
 from adcast.sources.tables import EVENT_SHEET_COLUMNS, REGULAR_SHEET_COLUMNS
-from adcast.operators.sheets import (EVENT_OPTIONAL, ORDER_OPTIONAL, ORDER_REQUIRED,
-                                     REGULAR_OPTIONAL)
+from adcast.operators.sheets import EVENT_OPTIONAL, ORDER_REQUIRED, REGULAR_OPTIONAL
 
 
 def trim_ws(x: str) -> str:

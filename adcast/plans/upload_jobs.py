@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.functions.terms import line_item_type
+from adcast.functions.timeparse import wall_clock
 from adcast.operators import lineitems as LI
 from adcast.operators import resolve, sheets, sync
 from adcast.plans import defaults as D
@@ -224,7 +225,7 @@ def append_run_log(spark: SparkSession, root: str, as_of: dt.datetime = D.SHEET_
     log = os.path.join(work_dir(spark, out_dir), "run_log")
     run_id = uuid.uuid4().hex
     rows = run_counts(spark, root, as_of).select(
-        F.lit(run_id).alias("run_id"), "job", F.lit(as_of).cast("timestamp_ntz").alias("as_of"),
+        F.lit(run_id).alias("run_id"), "job", wall_clock(as_of).alias("as_of"),
         "rows_read", "rows_changed", "rows_failed",
         F.localtimestamp().alias("logged_at"))
     rows.coalesce(1).write.mode("append").parquet(log)
