@@ -57,8 +57,8 @@ def orphan_delivery_keys(raw: DataFrame, orders: DataFrame, line_items: DataFram
     checked = (keys.join(known_orders, "order_id", "left")
                .join(owners, "line_item_id", "left")
                .join(known_creatives, "creative_id", "left")
-               .join(F.broadcast(units), "ad_unit_id", "left")
-               .join(F.broadcast(places), "location_id", "left"))
+               .join(units, "ad_unit_id", "left")
+               .join(places, "location_id", "left"))
     def problem(cond, name, id_col):
         return F.when(cond, F.struct(F.lit(name).alias("problem"), F.col(id_col).alias("id")))
 

@@ -3,9 +3,9 @@
 Every operator takes the settled fact table (see :mod:`adcast.operators.settle`)
 and aggregates before it joins: facts are first reduced to the grain of the
 answer (map-side partial aggregation), and only then meet the ad-server
-tables.  Growing tables (orders, line items, creatives) are joined without a
-broadcast hint, so adaptive execution broadcasts them only when their measured
-size is small; the fixed dimensions (ad-unit export, places) are broadcast.
+tables.  Growing tables and dimensions are joined without broadcast hints, so adaptive
+execution broadcasts a side only after measuring it under its threshold and
+otherwise keeps a sort-merge join.
 """
 
 from __future__ import annotations
@@ -93,7 +93,7 @@ def daily_delivery_by_channel(settled: DataFrame, ad_unit_export: DataFrame) ->
     daily = (per_line_item.groupBy("day", "ad_unit_id")
              .agg(F.sum("impressions").alias("impressions"),
                   F.count("*").alias("line_items")))
-    return (daily.join(F.broadcast(channel_names(ad_unit_export)), "ad_unit_id", "left")
+    return (daily.join(channel_names(ad_unit_export), "ad_unit_id", "left")
             .select("day", "ad_unit_id", "channel", "impressions", "line_items"))
 
 
@@ -116,13 +116,13 @@ def delivery_by_state_device(settled: DataFrame, geo_places: DataFrame,
     places = geo_places.dropDuplicates(["location_id"])
     names = places.select(F.col("location_id").alias("state_id"),
                           F.col("display_name").alias("state_name"))
-    by_state = (by_place.join(F.broadcast(state_of_place(geo_places)), "location_id", "left")
+    by_state = (by_place.join(state_of_place(geo_places), "location_id", "left")
                 .groupBy("state_id", "device_category_id")
                 .agg(F.sum("impressions").alias("impressions")))
     # The grouped result has at most (places + 1) x devices rows, a bound set by
     # the fixed place dimension, so the grand total is a window over a small set.
     total = F.sum("impressions").over(Window.partitionBy())
-    return (by_state.join(F.broadcast(names), "state_id", "left")
+    return (by_state.join(names, "state_id", "left")
             .select("state_id", "state_name", "device_category_id", "impressions",
                     F.try_divide(F.col("impressions").cast("double"), total).alias("share")))
 
@@ -251,7 +251,7 @@ def off_target_delivery(settled: DataFrame, line_items: DataFrame,
     in_place = (F.coalesce(F.array_contains("location_ids", F.col("location_id")), F.lit(False))
                 | F.coalesce(F.array_contains("location_ids", F.col("parent_id")), F.lit(False)))
     off_place = (F.size("location_ids") > 0) & (F.col("location_id").isNull() | ~in_place)
-    flagged = (cells.join(F.broadcast(parents), "location_id", "left")
+    flagged = (cells.join(parents, "location_id", "left")
                .join(targets, "line_item_id")
                .select("line_item_id", "impressions", "rows",
                        off_channel.alias("c"), off_device.alias("d"), off_place.alias("p")))

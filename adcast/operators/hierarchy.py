@@ -13,12 +13,11 @@ def ancestor_pairs(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
 
     ``nodes`` has ``node_id`` and ``parent_id``.  Each node is its own
     ancestor at level 0.  Parent links are followed one level per step with
-    a join against the (small, broadcast) node table; a link back to a node
+    a join against the node table; a link back to a node
     already on the way stops that chain, so a cycle cannot loop.  The loop
     ends when no chain grew, which takes as many steps as the deepest chain.
     """
-    links = F.broadcast(nodes.select(F.col("node_id").alias("_next"),
-                                     F.col("parent_id").alias("_next_parent")))
+    links = nodes.select(F.col("node_id").alias("_next"), F.col("parent_id").alias("_next_parent"))
     frontier = nodes.select(
         "node_id", F.col("node_id").alias("ancestor_id"), F.lit(0).alias("level"),
         F.array("node_id").alias("_path"), F.col("parent_id").alias("_next"))

@@ -15,7 +15,6 @@ from adcast.functions.names import standard_month
 from adcast.functions.terms import first_error
 from adcast.functions.text import blank, fold_key, status_actionable, strip_accents
 from adcast.functions.timeparse import day_first_timestamp
-from adcast.operators.resolve import bounded_broadcast
 
 # Device codes of the standard name, by the device cell exactly as typed.
 DEVICE_CODES = {"All": "ALL", "Desktop": "DSK", "App": "APP", "Set Top Box": "SB",
@@ -47,8 +46,7 @@ def standard_names(events: DataFrame, channel_codes: DataFrame, media: str = "NE
                      F.when(F.col("torneo") != "", F.concat("torneo", F.lit("_"))).otherwise(""), j)
     detail = F.concat(F.col("local_team"),
                       F.when(v != "", F.concat(F.lit("_vs_"), v)).otherwise(""))
-    codes = bounded_broadcast(channel_codes.select(F.col("channel_key").alias("_key"),
-                                                   F.col("code").alias("_code")))
+    codes = channel_codes.select(F.col("channel_key").alias("_key"), F.col("code").alias("_code"))
     keyed = rows.withColumn("_key", fold_key("ad_unit")).join(codes, "_key", "left")
     devices = F.create_map(*[x for k, c in DEVICE_CODES.items() for x in (F.lit(k), F.lit(c))])
     channel = F.when(F.col("ad_unit").contains(","), F.lit("MIX")).otherwise(F.col("_code"))

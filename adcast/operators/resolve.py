@@ -1,10 +1,10 @@
 """Dimensions and lookups: channel, place, device, party, order and preset.
 
 Sheets name things as people type them; these operators turn the names into
-ad-server ids with equi-joins.  The channel and place dimensions are small,
-fixed lists, so they are broadcast, but only after their size is checked
-(:func:`bounded_broadcast`); a dimension that outgrew the bound is joined
-with an ordinary shuffle join instead.
+ad-server ids with equi-joins.  No join carries a broadcast hint: adaptive
+execution measures each materialized side and broadcasts the channel and
+place dimensions only when they are under its broadcast threshold, falling
+back to a sort-merge join when a dimension has outgrown it.
 """
 
 from __future__ import annotations
@@ -17,23 +17,11 @@ from pyspark.sql import functions as F
 from adcast.functions.text import col, fold_key, remove_spaces, trim_ws, trimmed_digits_to_long
 from adcast.sources.tables import file_position
 
-# Rows up to which a lookup table is broadcast to every task.
-BROADCAST_ROWS = 200_000
-
 # Device categories of the ad server by folded name.
 DEVICE_IDS = {"desktop": 30000, "smartphone": 30001, "tablet": 30002,
               "connectedtv": 30004, "settopbox": 30006}
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
-
-    The count runs one small job on the lookup table; beyond the bound the
-    table is returned unmarked and the join shuffles both sides.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 # --------------------------------------------------------------------------
 # dimensions
 
@@ -101,8 +89,7 @@ def _resolve_tokens(rows: DataFrame, keys: Sequence[str], tokens: Column, dim: D
     exploded = rows.select(*keys, F.posexplode(tokens).alias("_pos", "_token"))
     if skip_empty:
         exploded = exploded.filter(F.col("_token") != "")
-    lookup = bounded_broadcast(dim.select(F.col(dim_key).alias("_token"),
-                                          F.col(dim_value).alias("_id")))
+    lookup = dim.select(F.col(dim_key).alias("_token"), F.col(dim_value).alias("_id"))
     grouped = (exploded.join(lookup, "_token", "left")
                .groupBy(*keys)
                .agg(F.array_sort(F.collect_list(F.struct("_pos", "_id"))).alias("_l"),
@@ -131,8 +118,7 @@ def resolve_channels(rows: DataFrame, column: str, dim: DataFrame,
     resolved = _resolve_tokens(general, keys, tokens, dim, "key", "ad_unit_id", skip_empty=False)
     if drop_unknown:
         exploded = general.select(*keys, F.posexplode(tokens).alias("_pos", "_token"))
-        lookup = bounded_broadcast(dim.select(F.col("key").alias("_token"),
-                                              F.col("ad_unit_id").alias("_id")))
+        lookup = dim.select(F.col("key").alias("_token"), F.col("ad_unit_id").alias("_id"))
         kept = (exploded.join(lookup, "_token")
                 .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_pos", "_id"))).alias("_l")))
         known = general.select(*keys).join(kept, keys, "left").select(
@@ -238,7 +224,7 @@ def apply_presets(rows: DataFrame, presets: DataFrame) -> DataFrame:
     chosen = (presets.groupBy("preset_name").agg(F.min("preset_id").alias("preset_id"))
               .join(parsed.drop("preset_name"), "preset_id"))
     named = rows.filter(~(F.col("preset").isNull() | (F.col("preset") == "")))
-    return (named.join(bounded_broadcast(chosen), named["preset"] == chosen["preset_name"], "left")
+    return (named.join(chosen, named["preset"] == chosen["preset_name"], "left")
             .select("row_no", chosen["preset_id"], "ad_unit_ids", "location_ids", "device_ids",
                     F.when(chosen["preset_id"].isNotNull(), F.lit("VIDEO_PLAYER")).alias("platform")))
 

@@ -569,7 +569,7 @@ def place_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
                       "canonical_parent_id"))
     ids = places.select(F.col("node_id").alias("canonical_parent_id"),
                         F.lit(True).alias("_is_node"))
-    nodes = (places.join(F.broadcast(ids), "canonical_parent_id", "left")
+    nodes = (places.join(ids, "canonical_parent_id", "left")
              .select("node_id", F.when(F.col("_is_node") & (F.col("canonical_parent_id") != F.col("node_id")),
                                        F.col("canonical_parent_id")).alias("parent_id")))
     own = (settle(t.delivery).filter(F.col("location_id").isNotNull())

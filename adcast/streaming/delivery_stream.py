@@ -61,7 +61,7 @@ def upsert_days(batch: DataFrame, table: str, schema: T.StructType,
     days = days if days is not None else batch.select("day").distinct()
     current = read_table(spark, table, schema)
     rows = batch if current is None else \
-        current.join(F.broadcast(days), "day", "left_semi").unionByName(batch)
+        current.join(days, "day", "left_semi").unionByName(batch)
     stage = os.path.join(staging, f"batch={batch_id}")
     merge(rows).write.mode("overwrite").parquet(stage)
     (spark.read.parquet(stage).select(*[f.name for f in schema.fields])
@@ -127,7 +127,7 @@ def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3)
         days = upsert_days(rows, accepted, SETTLED_SCHEMA, settle,
                            os.path.join(out_dir, "_staging_rows"), batch_id)
         touched = spark.read.schema(SETTLED_SCHEMA).parquet(accepted).join(
-            F.broadcast(days), "day", "left_semi")
+            days, "day", "left_semi")
         daily = (touched.groupBy("day", "line_item_id")
                  .agg(F.sum("impressions").alias("impressions")))
         stage = os.path.join(out_dir, "_staging_totals", f"batch={batch_id}")
@@ -167,13 +167,13 @@ def active_line_items_stream(stream: DataFrame, out_dir: str, window_days: int =
         affected = days.select(F.explode(F.sequence(
             F.col("day"), F.date_add("day", window_days))).alias("day")).distinct()
         seen = spark.read.schema(PRESENCE_SCHEMA).parquet(presence)
-        targets = seen.select("day").distinct().join(F.broadcast(affected), "day", "left_semi")
+        targets = seen.select("day").distinct().join(affected, "day", "left_semi")
         sources = affected.select(F.explode(F.sequence(
             F.date_sub("day", window_days), F.col("day"))).alias("day")).distinct()
-        contributions = (seen.join(F.broadcast(sources), "day", "left_semi")
+        contributions = (seen.join(sources, "day", "left_semi")
                          .select(F.explode(F.sequence(F.col("day"), F.date_add("day", window_days)))
                                  .alias("target"), "line_item_id", "order_id"))
-        counts = (contributions.join(F.broadcast(targets.withColumnRenamed("day", "target")),
+        counts = (contributions.join(targets.withColumnRenamed("day", "target"),
                                      "target", "left_semi")
                   .groupBy(F.col("target").alias("day"))
                   .agg(F.count_distinct("line_item_id").alias("active_line_items"),
