@@ -17,9 +17,9 @@ def delivery_restatements(raw: DataFrame) -> DataFrame:
     Exact repeats collapse first; what remains per grain are distinct
     (count, report time) versions.
     """
-    # Hash-partitioning on the grain satisfies both the distinct (all columns)
-    # and the grouping (grain), so the two steps share one shuffle.
-    versions = raw.repartition(*GRAIN).dropDuplicates()
+    # The distinct runs as a partial aggregate before its shuffle, so a large
+    # group of identical copies collapses inside each task first.
+    versions = raw.dropDuplicates()
     return (versions.groupBy(*GRAIN)
             .agg(F.count("*").alias("versions"),
                  F.min(F.struct("reported_at", "impressions")).alias("_first"),
@@ -42,8 +42,9 @@ def orphan_delivery_keys(raw: DataFrame, orders: DataFrame, line_items: DataFram
     and impression sum, so each lookup joins a table far smaller than the facts.
     """
     key_cols = ["order_id", "line_item_id", "creative_id", "ad_unit_id", "location_id"]
-    # One shuffle on the key combination serves both the distinct and the grouping.
-    keys = (raw.repartition(*key_cols).dropDuplicates()
+    # Copies collapse in the distinct's map-side partial aggregate; the
+    # grouping then combines map-side again before its own shuffle.
+    keys = (raw.dropDuplicates()
             .groupBy(*key_cols)
             .agg(F.count("*").alias("rows"), F.sum("impressions").alias("impressions")))
     known_orders = orders.select("order_id", F.lit(True).alias("_order_known"))

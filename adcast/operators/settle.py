@@ -55,22 +55,20 @@ def settle_for_day_files(raw: DataFrame, files_per_day: int = 1,
                          partitions: int | None = None) -> DataFrame:
     """Settled rows laid out for a day-partitioned write: ``files_per_day`` files per day.
 
-    Each grain gets a bucket (a hash of its non-day columns) and the rows
-    are shuffled once on (day, bucket).  That partitioning already groups
-    every grain, so the settle aggregate runs without a second shuffle, and
-    each (day, bucket) lands in exactly one task: the write produces
-    days x files_per_day files however many tasks run.  At large scale
-    ``files_per_day`` is chosen so a file holds a few hundred megabytes.
+    Rows are settled first (the partial aggregate collapses repeated copies
+    inside each task, so even a huge group of copies never reaches one task
+    whole).  Settled rows then get a bucket, a hash of their non-day grain
+    columns, and are shuffled on (day, bucket): each (day, bucket) lands in
+    exactly one task, so the write produces days x files_per_day files
+    however many tasks run.  At large scale ``files_per_day`` is chosen so a
+    file holds a few hundred megabytes.
     """
     others = [c for c in GRAIN if c != "day"]
     bucket = F.pmod(F.xxhash64(*others), F.lit(files_per_day))
-    rows = valid_rows(raw).withColumn("_bucket", bucket)
+    rows = settle(raw).withColumn("_bucket", bucket)
     rows = rows.repartition(partitions, "day", "_bucket") if partitions else \
         rows.repartition("day", "_bucket")
-    return (rows.groupBy(*GRAIN, "_bucket")
-            .agg(latest_report().alias("_last"))
-            .select(*GRAIN, F.col("_last.impressions").alias("impressions"),
-                    F.col("_last.reported_at").alias("reported_at")))
+    return rows.drop("_bucket")
 
 
 def settle(raw: DataFrame) -> DataFrame:

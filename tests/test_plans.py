@@ -50,6 +50,26 @@ def test_plan_has_no_cartesian_or_python_rows(spark, small_root, job):
         assert "SinglePartition" not in plan, job.__name__
 
 
+def test_hot_copies_collapse_before_the_shuffle(spark, small_root):
+    from pyspark.sql import functions as F
+    from adcast.operators.settle import settle_for_day_files
+    from adcast.sources.tables import Tables
+    raw = Tables(spark, small_root).delivery
+    n = raw.count()
+    # Made-up skew: one row copied until its copies are a third of all rows.
+    row = raw.first()
+    hot = spark.range(n // 2).select(
+        *[F.lit(row[c]).cast(raw.schema[c].dataType).alias(c) for c in raw.columns])
+    out = settle_for_day_files(raw.unionByName(hot))
+    assert out.count() == settle_for_day_files(raw).count()
+    out_plan = io.StringIO()
+    with contextlib.redirect_stdout(out_plan):
+        out.explain()
+    text = out_plan.getvalue()
+    # The deepest exchange sits above a map-side partial aggregate.
+    assert "partial_max" in text[text.rfind("Exchange"):]
+
+
 def test_delivery_scan_is_pruned(spark, small_root):
     import datetime as dt
     plan = _plan(delivery_jobs.delivery_report(spark, small_root, dt.date(2024, 1, 1),
