@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adcast.operators import lineitems as LI
 from adcast.operators import naming, resolve, sheets, sync
 from adcast.plans import defaults as D
-from adcast.session import job_dir
+from adcast.session import checkpointed, job_dir
 from adcast.sources.tables import (EVENT_SHEET_COLUMNS, ORDER_SHEET_COLUMNS,
                                    REGULAR_SHEET_COLUMNS, Tables)
 
@@ -270,10 +270,10 @@ def planned_changes(spark: SparkSession, root: str, as_of: dt.datetime = D.SHEET
     t = Tables(spark, root)
     orders = sync.outbox(sync.order_records(sync.plan_orders(t.order_sheet, t.directory)),
                          "orders", "ORDER")
-    reg_checked = checked_regular(t).checkpoint()
+    reg_checked = checkpointed(checked_regular(t))
     reg_valid = LI.regular_gate(reg_checked, as_of, lead_days).filter(F.col("outcome") == "VALID")
     reg = LI.regular_records(reg_checked).join(reg_valid.select("row_no"), "row_no", "left_semi")
-    ev_checked = checked_events(t).checkpoint()
+    ev_checked = checkpointed(checked_events(t))
     ev_valid = LI.event_gate(ev_checked, as_of, lead_days).filter(F.col("outcome") == "VALID")
     ev = LI.event_records(ev_checked).join(ev_valid.select("row_no"), "row_no", "left_semi")
     links = (sheets.creative_links(t.regular_sheet, "regular")

@@ -23,7 +23,7 @@ from adcast.operators import lineitems as LI
 from adcast.operators import resolve, sheets, sync
 from adcast.plans import defaults as D
 from adcast.plans.sheet_jobs import checked_events, checked_regular
-from adcast.session import shared_dir
+from adcast.session import checkpointed, shared_dir
 from adcast.sources import versioned
 from adcast.sources.tables import (EVENT_SHEET_COLUMNS, ORDER_SHEET_COLUMNS,
                                    REGULAR_SHEET_COLUMNS, Tables)
@@ -118,9 +118,9 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
     raw = t.regular_sheet
     # The checks feed the gate, the records and the write-back; materialize
     # them once in the shared checkpoint folder instead of re-running them.
-    checked = LI.checked_regular(raw, orders if orders is not None else t.ad_orders,
-                                 resolve.ad_unit_dim(t.ad_unit_export, D.NETWORK),
-                                 resolve.geo_dim(t.geo_places), t.presets).checkpoint()
+    checked = checkpointed(LI.checked_regular(raw, orders if orders is not None else t.ad_orders,
+                                              resolve.ad_unit_dim(t.ad_unit_export, D.NETWORK),
+                                              resolve.geo_dim(t.geo_places), t.presets))
     gated = LI.regular_gate(checked, as_of, lead_days)
     records = LI.regular_records(checked)
     per_row = _line_item_outcomes(spark, "regular", gated, records, raw, transport, work, True)
@@ -153,7 +153,7 @@ def upload_events(spark: SparkSession, root: str, transport: sync.Transport,
     table = Tables(spark, root)
     if orders is not None:
         table._cache["ad_orders"] = orders
-    checked = checked_events(table, **options).checkpoint()
+    checked = checkpointed(checked_events(table, **options))
     gated = LI.event_gate(checked, as_of, lead_days)
     records = LI.event_records(checked)
     per_row = _line_item_outcomes(spark, "events", gated, records, raw, transport, work,

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "adcast",
@@ -62,6 +62,16 @@ def shared_dir(spark: SparkSession) -> str:
     return conf_dir
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialized in the shared checkpoint folder, its lineage cut.
+
+    Used where one intermediate result feeds several actions, so it is
+    computed once and survives the loss of the executors that computed it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of one job inside the shared folder."""
     run_id = run_id or uuid.uuid4().hex
