@@ -191,6 +191,27 @@ def order_delivery_totals(settled: DataFrame, orders: DataFrame, line_items: Dat
                     F.coalesce("revenue", F.lit(0.0)).alias("revenue")))
 
 
+def revenue_by_month(settled: DataFrame, orders: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Booked CPM revenue and impressions per advertiser and month.
+
+    Facts are reduced to (month, order, line item) before meeting the order
+    and line-item tables; line items of other cost types add impressions
+    but no revenue, and facts of unknown orders are left out.
+    """
+    per_item = (settled.groupBy(month_of(), "order_id", "line_item_id")
+                .agg(F.sum("impressions").alias("impressions")))
+    prices = line_items.select(
+        "line_item_id",
+        F.when(F.col("cost_type") == "CPM", F.col("cost_per_unit_micros")).alias("cpm_micros"))
+    revenue = F.coalesce(F.col("impressions") / 1000.0 * F.col("cpm_micros") / 1_000_000.0,
+                         F.lit(0.0))
+    return (per_item.join(orders.select("order_id", "advertiser_id"), "order_id")
+            .join(prices, "line_item_id", "left")
+            .groupBy("month", "advertiser_id")
+            .agg(F.sum("impressions").alias("impressions"), F.sum(revenue).alias("revenue"),
+                 F.count_distinct("order_id").alias("orders")))
+
+
 def flight_dates(line_items: DataFrame) -> DataFrame:
     """Flight start and end dates of each line item; null end for 'Unlimited'."""
     return line_items.select(

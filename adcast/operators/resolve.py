@@ -229,6 +229,25 @@ def apply_presets(rows: DataFrame, presets: DataFrame) -> DataFrame:
                     F.when(chosen["preset_id"].isNotNull(), F.lit("VIDEO_PLAYER")).alias("platform")))
 
 
+def preset_usage(rows: DataFrame, presets: DataFrame) -> DataFrame:
+    """How many sheet rows name each preset text, and whether it is a known preset.
+
+    One row per distinct non-blank preset cell: rows naming it, actionable
+    rows among them, the preset it resolves to (lowest id of that exact
+    name) and how many presets share the name.
+    """
+    from adcast.functions.text import blank, status_actionable
+    named = rows.filter(~blank("preset"))
+    usage = named.groupBy(F.col("preset").alias("preset_name")).agg(
+        F.count("*").alias("rows"),
+        F.count(F.when(status_actionable("status"), 1)).alias("actionable_rows"))
+    known = presets.groupBy("preset_name").agg(F.min("preset_id").alias("preset_id"),
+                                               F.count("*").alias("presets_with_name"))
+    return (usage.join(known, "preset_name", "left")
+            .select("preset_name", "rows", "actionable_rows", "preset_id",
+                    F.coalesce("presets_with_name", F.lit(0)).alias("presets_with_name")))
+
+
 def lookup_line_items_by_name(rows: DataFrame, line_items: DataFrame) -> DataFrame:
     """Every ad-server line item named exactly like the row's trimmed name."""
     keyed = rows.select("row_no", trim_ws("line_item_name").alias("line_item_name")) \

@@ -546,6 +546,30 @@ def approx_heavy_line_items(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_line_items(settled_delivery(spark, root))
 
 
+# --------------------------------------------------------------------------
+# revenue_by_month
+
+REVENUE_BY_MONTH_SQL = f"""
+WITH {SETTLED_CTE},
+li AS (SELECT date_trunc('month', day)::DATE AS month, order_id, line_item_id,
+              sum(impressions) AS impressions
+       FROM settled GROUP BY ALL)
+SELECT li.month, o.advertiser_id, sum(li.impressions)::BIGINT AS impressions,
+       sum(CASE WHEN l.cost_type = 'CPM'
+                THEN li.impressions / 1000.0 * l.cost_per_unit_micros / 1000000.0
+                ELSE 0 END)::DOUBLE AS revenue,
+       count(DISTINCT li.order_id) AS orders
+FROM li JOIN ad_orders o USING (order_id) LEFT JOIN ad_line_items l USING (line_item_id)
+GROUP BY 1, 2
+"""
+
+
+def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Booked CPM revenue and impressions per advertiser and calendar month."""
+    t = Tables(spark, root)
+    return delivery.revenue_by_month(settle(t.delivery), t.ad_orders, t.ad_line_items)
+
+
 # --------------------------------------------------------------------------
 # hierarchies
 

@@ -144,6 +144,12 @@ def resolve_parties(spark: SparkSession, root: str) -> DataFrame:
                                   for p, _ in resolve.PARTIES])
 
 
+def preset_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How often each preset name is used in the regular sheet, and unknown names."""
+    t = Tables(spark, root)
+    return resolve.preset_usage(t.regular_sheet, t.presets)
+
+
 def lookup_line_items_by_name(spark: SparkSession, root: str) -> DataFrame:
     """Ad-server line items named like each regular row's trimmed name."""
     t = Tables(spark, root)

@@ -260,6 +260,15 @@ SELECT row_no, advertiser_resolved AS advertiser_id, salesperson_resolved AS sal
 FROM {PARTIES_SQL}
 """
 
+PRESET_USAGE_SQL = f"""
+WITH u AS (SELECT preset AS preset_name, count(*) AS rows,
+                  count(*) FILTER (WHERE {ACTIONABLE}) AS actionable_rows
+           FROM regular_sheet WHERE preset IS NOT NULL AND preset <> '' GROUP BY 1),
+k AS (SELECT preset_name, min(preset_id) AS preset_id, count(*) AS n FROM presets GROUP BY 1)
+SELECT u.preset_name, u.rows, u.actionable_rows, k.preset_id, coalesce(k.n, 0) AS presets_with_name
+FROM u LEFT JOIN k USING (preset_name)
+"""
+
 LOOKUP_LINE_ITEMS_BY_NAME_SQL = f"""
 SELECT s.row_no, l.line_item_id, l.order_id
 FROM regular_sheet s JOIN ad_line_items l ON l.line_item_name = {trim_ws('s.line_item_name')}

@@ -27,6 +27,7 @@ CASES = [
     (J.catalog_drift, J.CATALOG_DRIFT_SQL),
     (J.approx_impression_quantiles, J.IMPRESSION_QUANTILES_SQL),
     (J.approx_heavy_line_items, J.HEAVY_LINE_ITEMS_SQL),
+    (J.revenue_by_month, J.REVENUE_BY_MONTH_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ CASES = [
     (J.resolve_order_ids, S.RESOLVE_ORDER_IDS_SQL),
     (J.resolve_parties, S.RESOLVE_PARTIES_SQL),
     (J.lookup_line_items_by_name, S.LOOKUP_LINE_ITEMS_BY_NAME_SQL),
+    (J.preset_usage, S.PRESET_USAGE_SQL),
     (J.parse_terms_event, S.PARSE_TERMS_EVENT_SQL),
     (J.parse_terms_regular, S.PARSE_TERMS_REGULAR_SQL),
     (J.name_event_line_items, S.NAME_EVENT_LINE_ITEMS_SQL),
