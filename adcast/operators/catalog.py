@@ -114,6 +114,30 @@ def delivered_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
     return rows.select(*keys).distinct().join(real, "order_id", "left_semi")
 
 
+def windowed_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
+                  recent: tuple[dt.date, dt.date], history: tuple[dt.date, dt.date],
+                  history_orders: DataFrame | None = None) -> DataFrame:
+    """Keys that delivered in the recent or the history window, flagged per window.
+
+    One scan over the union of both day ranges and one aggregate serve both
+    reports; ``_in_recent`` and ``_in_history`` say which window a key
+    belongs to.  The history window only counts orders in ``history_orders``.
+    """
+    lo, hi = min(recent[0], history[0]), max(recent[1], history[1])
+    rows = delivery.filter(F.col("day").between(F.lit(lo), F.lit(hi)))
+    in_recent = F.col("day").between(F.lit(recent[0]), F.lit(recent[1]))
+    in_history = F.col("day").between(F.lit(history[0]), F.lit(history[1]))
+    if history_orders is not None:
+        rows = rows.join(history_orders.select("order_id", F.lit(True).alias("_hist")),
+                         "order_id", "left")
+        in_history = in_history & F.col("_hist").isNotNull()
+    real = orders.filter(~F.lower("order_name").contains("test")).select("order_id")
+    return (rows.groupBy(*keys)
+            .agg(F.max(in_recent).alias("_in_recent"), F.max(in_history).alias("_in_history"))
+            .filter(F.col("_in_recent") | F.col("_in_history"))
+            .join(real, "order_id", "left_semi"))
+
+
 def order_report(delivery: DataFrame, orders: DataFrame, line_items: DataFrame,
                  start: dt.date, end: dt.date, order_ids: DataFrame | None = None) -> DataFrame:
     """Orders that delivered in the range with their summed line-item goals.
@@ -152,6 +176,16 @@ def clean_line_item_report(delivery: DataFrame, orders: DataFrame, line_items: D
     """
     keys = delivered_keys(delivery, orders, ["order_id", "line_item_id"], start, end, order_ids,
                           blocked_order_ids)
+    return line_item_rows(keys, orders, line_items, directory)
+
+
+def _flags(keys: DataFrame) -> list[str]:
+    return [c for c in keys.columns if c.startswith("_in_")]
+
+
+def line_item_rows(keys: DataFrame, orders: DataFrame, line_items: DataFrame,
+                   directory: DataFrame) -> DataFrame:
+    """Cleaned report values of (order_id, line_item_id) keys; window flags kept."""
     rows = (keys.join(orders.select("order_id", "order_name", "advertiser_id", "order_start",
                                     "order_end"), "order_id")
             .join(line_items.select("line_item_id", "line_item_name", "line_item_start",
@@ -172,7 +206,8 @@ def clean_line_item_report(delivery: DataFrame, orders: DataFrame, line_items: D
         F.col("cost_type").alias("line_item_cost_type"),
         (F.col("cost_per_unit_micros") / 1_000_000.0).alias("line_item_cost_per_unit"),
         F.when(F.col("sponsorship_goal_pct") == "-", F.lit("0"))
-        .otherwise(F.col("sponsorship_goal_pct")).alias("line_item_sponsorship_goal_percentage"))
+        .otherwise(F.col("sponsorship_goal_pct")).alias("line_item_sponsorship_goal_percentage"),
+        *_flags(keys))
     return cleaned
 
 
@@ -182,6 +217,12 @@ def creative_report(delivery: DataFrame, orders: DataFrame, line_items: DataFram
     """Report rows at line-item and creative grain, with all three short names."""
     keys = delivered_keys(delivery, orders, ["order_id", "line_item_id", "creative_id"],
                           start, end, order_ids)
+    return creative_rows(keys, orders, line_items, creatives, stop_codes)
+
+
+def creative_rows(keys: DataFrame, orders: DataFrame, line_items: DataFrame,
+                  creatives: DataFrame, stop_codes: Sequence[str]) -> DataFrame:
+    """Report values and short names of (order, line item, creative) keys; flags kept."""
     rows = (keys.join(orders.select("order_id", "order_name", "order_start", "order_end"),
                       "order_id")
             .join(line_items.select("line_item_id", "line_item_name", "line_item_start",
@@ -193,7 +234,8 @@ def creative_report(delivery: DataFrame, orders: DataFrame, line_items: DataFram
         cut_date("order_start").alias("order_start_date"),
         cut_date("order_end").alias("order_end_date"),
         cut_date("line_item_start").alias("line_item_start_date"),
-        cut_date("line_item_end").alias("line_item_end_date"))
+        cut_date("line_item_end").alias("line_item_end_date"),
+        *_flags(keys))
     named = with_short_names(cleaned, stop_codes, segment_context=())
     return with_creative_short_names(named, stop_codes)
 
@@ -292,15 +334,31 @@ def _existing_ids(tab: DataFrame) -> DataFrame:
 def refresh_orders(catalog_tabs: DataFrame, delivery: DataFrame, orders: DataFrame,
                    line_items: DataFrame, as_of: dt.date, min_date: dt.date) -> DataFrame:
     """The refreshed 'OrderData' tab: new orders appear, the hand-kept goal stays."""
+    from adcast.functions.text import goal_as_number
     existing = catalog_tab(catalog_tabs, "OrderData").filter(F.col("order_id").isNotNull())
     start = earliest_start(existing, min_date)
-
-    def report(a: dt.date, b: dt.date, ids: DataFrame | None) -> DataFrame:
-        return (order_report(delivery, orders, line_items, a, b, ids)
-                .withColumn("line_item_goal_quantity", F.col("goal_total").cast("string")))
-
-    return merge_sources([(report(*_recent(as_of), None), 0),
-                          (report(start, as_of, _existing_ids(existing)), 1),
+    keys = windowed_keys(delivery, orders, ["order_id", "line_item_id"], _recent(as_of),
+                         (start, as_of), _existing_ids(existing))
+    goal = goal_as_number("goal_quantity")
+    per_order = (keys.join(line_items.select("line_item_id", "goal_quantity"), "line_item_id", "left")
+                 .groupBy("order_id")
+                 .agg(F.sum(F.when(F.col("_in_recent"), goal)).alias("_recent_goal"),
+                      F.sum(F.when(F.col("_in_history"), goal)).alias("_history_goal"),
+                      F.max("_in_recent").alias("_in_recent"),
+                      F.max("_in_history").alias("_in_history"))
+                 .join(orders.select("order_id", "order_name", "order_start", "order_end"),
+                       "order_id")
+                 .select("order_id", "order_name",
+                         cut_date("order_start").alias("order_start_date"),
+                         cut_date("order_end").alias("order_end_date"),
+                         "_recent_goal", "_history_goal", "_in_recent", "_in_history"))
+
+    def report(flag: str, goal_col: str) -> DataFrame:
+        return per_order.filter(F.col(flag)).withColumn(
+            "line_item_goal_quantity", F.col(goal_col).cast("string"))
+
+    return merge_sources([(report("_in_recent", "_recent_goal"), 0),
+                          (report("_in_history", "_history_goal"), 1),
                           (existing, 2)],
                          ["order_id"], ORDER_FROZEN, ORDER_UPDATABLE)
 
@@ -319,12 +377,11 @@ def refresh_line_items(catalog_tabs: DataFrame, delivery: DataFrame, orders: Dat
     existing = catalog_tab(catalog_tabs, "LineItems").filter(F.col("line_item_id").isNotNull())
     start = history_start or earliest_start(existing, min_date)
     ids = history_orders if history_orders is not None else _existing_ids(existing)
-
-    def report(a: dt.date, b: dt.date, only: DataFrame | None) -> DataFrame:
-        return line_item_report(delivery, orders, line_items, directory, a, b, stop_codes, only)
-
-    return merge_sources([(report(*_recent(as_of), None), 0),
-                          (report(start, as_of, ids), 1),
+    keys = windowed_keys(delivery, orders, ["order_id", "line_item_id"], _recent(as_of),
+                         (start, as_of), ids)
+    rows = with_short_names(line_item_rows(keys, orders, line_items, directory), stop_codes,
+                            segment_context=("advertiser_name",))
+    return merge_sources([(rows.filter("_in_recent"), 0), (rows.filter("_in_history"), 1),
                           (existing, 2)],
                          ["line_item_id"], LINE_ITEM_FROZEN, LINE_ITEM_UPDATABLE)
 
@@ -336,12 +393,10 @@ def refresh_creatives(catalog_tabs: DataFrame, delivery: DataFrame, orders: Data
     existing = (catalog_tab(catalog_tabs, "CreativeTab")
                 .filter(F.col("line_item_id").isNotNull() & F.col("creative_id").isNotNull()))
     start = earliest_start(existing, min_date)
-
-    def report(a: dt.date, b: dt.date, only: DataFrame | None) -> DataFrame:
-        return creative_report(delivery, orders, line_items, creatives, a, b, stop_codes, only)
-
-    return merge_sources([(report(*_recent(as_of), None), 0),
-                          (report(start, as_of, _existing_ids(existing)), 1),
+    keys = windowed_keys(delivery, orders, ["order_id", "line_item_id", "creative_id"],
+                         _recent(as_of), (start, as_of), _existing_ids(existing))
+    rows = creative_rows(keys, orders, line_items, creatives, stop_codes)
+    return merge_sources([(rows.filter("_in_recent"), 0), (rows.filter("_in_history"), 1),
                           (existing, 2)],
                          ["line_item_id", "creative_id"], CREATIVE_FROZEN, CREATIVE_UPDATABLE)
 
