@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from adcast.operators import forecast, risk
-from adcast.operators.settle import settle
 from adcast.plans import defaults as D
 from adcast.sources.tables import Tables
 
@@ -21,10 +20,10 @@ def forecast_daily_impressions(spark: SparkSession, root: str, cutoff: dt.date |
     """
     t = Tables(spark, root)
     cutoff = cutoff or forecast.default_cutoff(t.delivery)
-    return forecast.forecast_daily_impressions(settle(t.delivery), cutoff, horizon)
+    return forecast.forecast_daily_impressions(t.settled, cutoff, horizon)
 
 
 def underdelivery_risk(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF) -> DataFrame:
     """Miss probability of line items from their first week, learned from ended ones."""
     t = Tables(spark, root)
-    return risk.underdelivery_risk(settle(t.delivery), t.ad_line_items, as_of)
+    return risk.underdelivery_risk(t.settled, t.ad_line_items, as_of)

@@ -43,7 +43,7 @@ settled AS (
 
 
 def settled_delivery(spark: SparkSession, root: str) -> DataFrame:
-    return settle(Tables(spark, root).delivery)
+    return Tables(spark, root).settled
 
 
 # --------------------------------------------------------------------------
@@ -97,7 +97,7 @@ def delivery_report(spark: SparkSession, root: str, start: dt.date = D.REPORT_ST
                     end: dt.date = D.REPORT_END) -> DataFrame:
     """Settled impressions by order, line item and creative over [start, end]."""
     t = Tables(spark, root)
-    return delivery.delivery_report(settle(t.delivery), t.ad_orders, t.ad_line_items,
+    return delivery.delivery_report(t.settled, t.ad_orders, t.ad_line_items,
                                     t.ad_creatives, start, end)
 
 
@@ -143,7 +143,7 @@ GROUP BY s.day, s.ad_unit_id, n.channel
 def daily_delivery_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Daily impressions and distinct line items per TV channel."""
     t = Tables(spark, root)
-    return delivery.daily_delivery_by_channel(settle(t.delivery), t.ad_unit_export)
+    return delivery.daily_delivery_by_channel(t.settled, t.ad_unit_export)
 
 
 # --------------------------------------------------------------------------
@@ -171,7 +171,7 @@ def delivery_by_state_device(spark: SparkSession, root: str, start: dt.date = D.
                              end: dt.date = D.REPORT_END) -> DataFrame:
     """Impressions by state and device; cities count in their state."""
     t = Tables(spark, root)
-    return delivery.delivery_by_state_device(settle(t.delivery), t.geo_places, start, end)
+    return delivery.delivery_by_state_device(t.settled, t.geo_places, start, end)
 
 
 # --------------------------------------------------------------------------
@@ -211,7 +211,7 @@ FROM a
 def advertiser_share_by_channel(spark: SparkSession, root: str) -> DataFrame:
     """Share of voice: each advertiser's part of a channel's monthly impressions."""
     t = Tables(spark, root)
-    return delivery.advertiser_share_by_channel(settle(t.delivery), t.ad_orders)
+    return delivery.advertiser_share_by_channel(t.settled, t.ad_orders)
 
 
 # --------------------------------------------------------------------------
@@ -231,7 +231,7 @@ FROM a LEFT JOIN ad_creatives c USING (creative_id)
 def creative_share_by_line_item(spark: SparkSession, root: str) -> DataFrame:
     """How each line item's impressions split across its creatives."""
     t = Tables(spark, root)
-    return delivery.creative_share_by_line_item(settle(t.delivery), t.ad_creatives)
+    return delivery.creative_share_by_line_item(t.settled, t.ad_creatives)
 
 
 # --------------------------------------------------------------------------
@@ -259,7 +259,7 @@ FROM ad_orders o LEFT JOIN rev USING (order_id) LEFT JOIN days USING (order_id)
 def order_delivery_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime impressions, active days, line items and revenue per order."""
     t = Tables(spark, root)
-    return delivery.order_delivery_totals(settle(t.delivery), t.ad_orders, t.ad_line_items,
+    return delivery.order_delivery_totals(t.settled, t.ad_orders, t.ad_line_items,
                                           t.directory)
 
 
@@ -293,7 +293,7 @@ FROM e
 def line_item_pacing(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF) -> DataFrame:
     """Delivery to date against the booked goal and the flight's elapsed share."""
     t = Tables(spark, root)
-    return delivery.line_item_pacing(settle(t.delivery), t.ad_line_items, as_of)
+    return delivery.line_item_pacing(t.settled, t.ad_line_items, as_of)
 
 
 # --------------------------------------------------------------------------
@@ -319,7 +319,7 @@ GROUP BY 1
 def flight_violations(spark: SparkSession, root: str) -> DataFrame:
     """Delivery on days outside the line item's flight."""
     t = Tables(spark, root)
-    return delivery.flight_violations(settle(t.delivery), t.ad_line_items)
+    return delivery.flight_violations(t.settled, t.ad_line_items)
 
 
 # --------------------------------------------------------------------------
@@ -349,7 +349,7 @@ FROM x GROUP BY 1 HAVING bool_or(c OR d OR p)
 def off_target_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Delivery outside a line item's channel, device or place targeting."""
     t = Tables(spark, root)
-    return delivery.off_target_delivery(settle(t.delivery), t.ad_line_items, t.geo_places)
+    return delivery.off_target_delivery(t.settled, t.ad_line_items, t.geo_places)
 
 
 # --------------------------------------------------------------------------
@@ -567,7 +567,7 @@ GROUP BY 1, 2
 def revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Booked CPM revenue and impressions per advertiser and calendar month."""
     t = Tables(spark, root)
-    return delivery.revenue_by_month(settle(t.delivery), t.ad_orders, t.ad_line_items)
+    return delivery.revenue_by_month(t.settled, t.ad_orders, t.ad_line_items)
 
 
 # --------------------------------------------------------------------------
@@ -577,7 +577,7 @@ def ad_unit_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Own and subtree impressions of every network, section and channel node."""
     t = Tables(spark, root)
     nodes = hierarchy.ad_unit_nodes(t.ad_unit_export)
-    own = (settle(t.delivery).groupBy(F.col("ad_unit_id").alias("node_id"))
+    own = (t.settled.groupBy(F.col("ad_unit_id").alias("node_id"))
            .agg(F.sum("impressions").alias("own_impressions")))
     rolled = hierarchy.rollup_tree(nodes.select("node_id", "parent_id"), own)
     return (nodes.join(rolled, "node_id")
@@ -596,7 +596,7 @@ def place_tree_rollup(spark: SparkSession, root: str) -> DataFrame:
     nodes = (places.join(ids, "canonical_parent_id", "left")
              .select("node_id", F.when(F.col("_is_node") & (F.col("canonical_parent_id") != F.col("node_id")),
                                        F.col("canonical_parent_id")).alias("parent_id")))
-    own = (settle(t.delivery).filter(F.col("location_id").isNotNull())
+    own = (t.settled.filter(F.col("location_id").isNotNull())
            .groupBy(F.col("location_id").alias("node_id"))
            .agg(F.sum("impressions").alias("own_impressions")))
     rolled = hierarchy.rollup_tree(nodes, own)

@@ -176,6 +176,24 @@ class Tables:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
 
+    @property
+    def settled(self) -> DataFrame:
+        """Settled delivery.
+
+        When the session names a published settled table
+        (``adcast.settled.path``, written by ``ingest_delivery``), its latest
+        version is read, so date-ranged reports prune day partitions;
+        otherwise the raw rows are settled on the fly.
+        """
+        path = self.spark.conf.get("adcast.settled.path", None)
+        if path:
+            from adcast.sources import versioned
+            published = versioned.read_latest(self.spark, path, DELIVERY)
+            if published is not None:
+                return published.select(*[f.name for f in DELIVERY.fields])
+        from adcast.operators.settle import settle
+        return settle(self.delivery)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -36,6 +36,27 @@ def test_job_matches_sql(spark, tables_root, job, sql):
     assert_same(job(spark, tables_root), tables_root, sql)
 
 
+def test_reports_read_published_settled_table(spark, small_root, scratch):
+    import contextlib
+    import datetime as dt
+    import io
+    import os
+    J.ingest_delivery(spark, small_root, out_dir=scratch)
+    spark.conf.set("adcast.settled.path", os.path.join(scratch, "settled"))
+    try:
+        start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 31)
+        df = J.delivery_report(spark, small_root, start, end)
+        sql = J.DELIVERY_REPORT_SQL.replace(str(J.D.REPORT_START), str(start)).replace(
+            str(J.D.REPORT_END), str(end))
+        assert_same(df, small_root, sql)
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            df.explain(mode="formatted")
+        assert "PartitionFilters: [isnotnull(day" in plan.getvalue()
+    finally:
+        spark.conf.unset("adcast.settled.path")
+
+
 def test_ingest_publishes_settled_table(spark, small_root, scratch):
     first = J.ingest_delivery(spark, small_root, out_dir=scratch)
     assert_same(first, small_root, J.SETTLED_DELIVERY_SQL)
