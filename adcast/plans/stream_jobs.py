@@ -47,21 +47,24 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def stream_settle_delivery(spark: SparkSession, root: str, out_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Settle delivery continuously into an upserted, day-partitioned table."""
+                           max_files_per_trigger: int | None = None,
+                           buckets: int = 1) -> DataFrame:
+    """Settle delivery continuously into an upserted table partitioned by day and bucket."""
     out = _out(spark, out_dir, "stream_settle_delivery")
-    table = S.settle_stream(S.read_delivery_stream(spark, root, max_files_per_trigger), out)
-    return spark.read.schema(S.SETTLED_SCHEMA).parquet(table).select(
+    table = S.settle_stream(S.read_delivery_stream(spark, root, max_files_per_trigger), out,
+                            buckets)
+    return spark.read.schema(S.SETTLED_TABLE_SCHEMA).parquet(table).select(
         *[f.name for f in S.SETTLED_SCHEMA.fields])
 
 
 def stream_daily_line_item_totals(spark: SparkSession, root: str, out_dir: str | None = None,
                                   lateness_days: int = 3,
-                                  max_files_per_trigger: int | None = None) -> DataFrame:
+                                  max_files_per_trigger: int | None = None,
+                                  buckets: int = 1) -> DataFrame:
     """Daily impressions per line item from rows reported before their day closed."""
     out = _out(spark, out_dir, "stream_daily_line_item_totals")
     table = S.daily_totals_stream(S.read_delivery_stream(spark, root, max_files_per_trigger),
-                                  out, lateness_days)
+                                  out, lateness_days, buckets)
     return spark.read.schema(S.TOTALS_SCHEMA).parquet(table).select(
         "day", "line_item_id", "impressions")
 

@@ -23,14 +23,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from adcast.operators.settle import SETTLED_COLUMNS, settle, valid_rows
+from adcast.operators.settle import GRAIN, SETTLED_COLUMNS, settle, valid_rows
 from adcast.sources.tables import DELIVERY
 
 
@@ -52,22 +52,24 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def upsert_days(batch: DataFrame, table: str, schema: T.StructType,
                 merge: Callable[[DataFrame], DataFrame], staging: str, batch_id: int,
-                days: DataFrame | None = None) -> DataFrame:
-    """Replace the touched day partitions of ``table`` with ``merge(old ∪ batch)``.
+                keys: Sequence[str] = ("day",)) -> DataFrame:
+    """Replace the touched partitions of ``table`` with ``merge(old ∪ batch)``.
 
-    Returns the days touched.
+    ``keys`` are the table's partition columns (day, optionally a bucket).
+    Returns the distinct partition keys the batch touched.
     """
     spark = batch.sparkSession
-    days = days if days is not None else batch.select("day").distinct()
+    keys = list(keys)
+    touched = batch.select(*keys).distinct()
     current = read_table(spark, table, schema)
     rows = batch if current is None else \
-        current.join(days, "day", "left_semi").unionByName(batch)
+        current.join(touched, keys, "left_semi").unionByName(batch)
     stage = os.path.join(staging, f"batch={batch_id}")
     merge(rows).write.mode("overwrite").parquet(stage)
     (spark.read.parquet(stage).select(*[f.name for f in schema.fields])
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(table))
-    return days
+     .partitionBy(*keys).parquet(table))
+    return touched
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
@@ -80,12 +82,33 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
 
 
 SETTLED_SCHEMA = T.StructType([DELIVERY[c] for c in SETTLED_COLUMNS])
+# Stored settled rows: partitioned by day and a hash bucket of the grain.
+SETTLED_TABLE_SCHEMA = T.StructType([*SETTLED_SCHEMA.fields,
+                                     T.StructField("bucket", T.LongType())])
 
 
-def settle_stream(stream: DataFrame, out_dir: str) -> str:
+def with_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the grain's bucket: a hash of its non-day columns modulo ``buckets``.
+
+    Day partitions of a stream table are split into buckets so that a batch
+    of late rows rewrites only the buckets it touches, not whole days.
+    """
+    others = [c for c in GRAIN if c != "day"]
+    return df.withColumn("bucket", F.pmod(F.xxhash64(*others), F.lit(buckets)))
+
+
+def _settled_rows_upsert(rows: DataFrame, table: str, staging: str, batch_id: int,
+                         buckets: int) -> DataFrame:
+    return upsert_days(with_bucket(rows, buckets), table, SETTLED_TABLE_SCHEMA,
+                       lambda df: with_bucket(settle(df.drop("bucket")), buckets),
+                       staging, batch_id, keys=("day", "bucket"))
+
+
+def settle_stream(stream: DataFrame, out_dir: str, buckets: int = 1) -> str:
     """Keep the settled delivery table current from a stream of report rows.
 
-    Invalid rows go to a quarantine folder per batch.  Returns the table path.
+    Invalid rows go to a quarantine folder per batch.  Returns the table path
+    (partitioned by day and bucket; see :func:`with_bucket`).
     """
     table = os.path.join(out_dir, "settled")
 
@@ -93,8 +116,8 @@ def settle_stream(stream: DataFrame, out_dir: str) -> str:
         from adcast.operators.settle import quarantined_rows
         quarantined_rows(batch).write.mode("overwrite").parquet(
             os.path.join(out_dir, "quarantine", f"batch={batch_id}"))
-        upsert_days(valid_rows(batch).select(*SETTLED_COLUMNS), table, SETTLED_SCHEMA, settle,
-                    os.path.join(out_dir, "_staging"), batch_id)
+        _settled_rows_upsert(valid_rows(batch).select(*SETTLED_COLUMNS), table,
+                             os.path.join(out_dir, "_staging"), batch_id, buckets)
 
     run_stream(stream, handle, os.path.join(out_dir, "_checkpoint"))
     return table
@@ -111,7 +134,8 @@ TOTALS_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                               T.StructField("impressions", T.LongType())])
 
 
-def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3) -> str:
+def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3,
+                        buckets: int = 1) -> str:
     """Daily impressions per line item from rows reported before their day closed.
 
     Rows reported after the day closed are not counted (the late-row audit
@@ -124,9 +148,10 @@ def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3)
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = valid_rows(batch).filter(accepted_before_close(lateness_days)).select(*SETTLED_COLUMNS)
-        days = upsert_days(rows, accepted, SETTLED_SCHEMA, settle,
-                           os.path.join(out_dir, "_staging_rows"), batch_id)
-        touched = spark.read.schema(SETTLED_SCHEMA).parquet(accepted).join(
+        keys = _settled_rows_upsert(rows, accepted, os.path.join(out_dir, "_staging_rows"),
+                                    batch_id, buckets)
+        days = keys.select("day").distinct()
+        touched = spark.read.schema(SETTLED_TABLE_SCHEMA).parquet(accepted).join(
             days, "day", "left_semi")
         daily = (touched.groupBy("day", "line_item_id")
                  .agg(F.sum("impressions").alias("impressions")))

@@ -44,6 +44,15 @@ def _land(paths: list[str], inbox: str, first: int) -> None:
                 os.rename(os.path.join(path, name), os.path.join(inbox, f"delivery-{i:03d}.parquet"))
 
 
+def test_bucketed_settle_stream_matches(spark, small_root, scratch):
+    # Several buckets per day: late rows rewrite only the buckets they touch.
+    out = stream_jobs.stream_settle_delivery(spark, small_root, out_dir=scratch, buckets=4)
+    assert_same(out, small_root, delivery_jobs.SETTLED_DELIVERY_SQL)
+    assert any(name.startswith("bucket=") for day in os.listdir(os.path.join(scratch, "settled"))
+               if day.startswith("day=")
+               for name in os.listdir(os.path.join(scratch, "settled", day)))
+
+
 @pytest.mark.parametrize("job,sql", STREAMS, ids=[s[0].__name__ for s in STREAMS])
 def test_stream_survives_batching_and_restart(spark, small_root, scratch, job, sql):
     parts = _split_delivery(spark, small_root, os.path.join(scratch, "parts"), 6)
