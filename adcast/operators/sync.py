@@ -23,6 +23,7 @@ import os
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,7 +123,7 @@ def write_outbox(changes: DataFrame, root: str) -> DataFrame:
     try:
         seen = spark.read.parquet(path).select("change_key")
         fresh = changes.join(seen, "change_key", "left_anti")
-    except Exception:
+    except AnalysisException:
         fresh = changes
     fresh.write.mode("append").parquet(path)
     return spark.read.parquet(path)
@@ -157,7 +158,7 @@ def publish_changes(changes: DataFrame, transport: Transport, root: str,
     try:
         done = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
         pending = changes.join(done.select("change_key"), "change_key", "left_anti")
-    except Exception:
+    except AnalysisException:
         pending = changes
     sent = (pending.repartition(parallelism, "change_key")
             .mapInPandas(_dispatcher(transport), OUTCOME_SCHEMA))
@@ -165,6 +166,25 @@ def publish_changes(changes: DataFrame, transport: Transport, root: str,
     return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
 
 
+def store_links(link_changes: DataFrame, outcomes: DataFrame, table_root: str) -> DataFrame:
+    """Add the successfully sent creative links to the link table, each pair once.
+
+    The table is versioned: the new version is the old pairs plus the new
+    ones, distinct, and is published only after it is written.
+    """
+    from adcast.sources import versioned
+    spark = link_changes.sparkSession
+    link = F.from_json("payload", "pos int, line_item_id long, creative_id long")
+    sent = (link_changes.drop("entity_id").join(outcomes, "change_key")
+            .filter(F.col("error").isNull())
+            .select(link["line_item_id"].alias("line_item_id"),
+                    link["creative_id"].alias("creative_id")))
+    current = versioned.read_latest(spark, table_root)
+    pairs = sent if current is None else current.select("line_item_id", "creative_id").unionByName(sent)
+    path = versioned.publish(pairs.distinct(), table_root)
+    return spark.read.parquet(path)
+
+
 def outcomes_by_row(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Per sheet row: the entity id and the first error of its changes.
 

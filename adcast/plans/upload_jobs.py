@@ -97,6 +97,7 @@ def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
                      .withColumn("line_item_id", F.coalesce("line_item_id", "_li")).drop("_li"))
         link_changes = sync.link_outbox(link_rows, sheet_name)
         link_out = _publish(link_changes, transport, work)
+        sync.store_links(link_changes, link_out, os.path.join(work, "creative_links"))
         link_errors = (sync.outcomes_by_row(link_changes, link_out)
                        .select("row_no", F.col("error").alias("_link_error")))
         bad_links = (link_rows.filter(F.col("error").isNotNull())
