@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +58,15 @@ def first_week_features(settled: DataFrame, line_items: DataFrame, as_of: dt.dat
 
 
 def train(features: DataFrame):
-    """Fit the scaler and logistic regression on ended line items."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    model = LogisticRegression(featuresCol="features", labelCol="missed", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[assembler, scaler, model]).fit(features.filter("ended"))
+    """Fit a logistic regression on ended line items.
+
+    The regression standardizes its features internally, so no separate
+    scaling pass over the training rows is needed.
+    """
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    model = LogisticRegression(featuresCol="features", labelCol="missed", maxIter=25,
+                               regParam=0.01, standardization=True)
+    return Pipeline(stages=[assembler, model]).fit(features.filter("ended"))
 
 
 def score(model, features: DataFrame) -> DataFrame:
