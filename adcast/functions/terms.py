@@ -69,6 +69,13 @@ def first_error(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def micros(cpm: str | Column) -> Column:
-    """Price in micros: the double 1e6 x cpm truncated toward zero (8.2 gives 8199999)."""
+def micros(cpm: str | Column, exact: bool = False) -> Column:
+    """Price in micros.
+
+    By default the double 1e6 x cpm truncated toward zero, as the ad server
+    has always been sent it (8.2 gives 8199999).  ``exact`` rounds the price
+    to six decimals first, so 8.2 gives 8200000.
+    """
+    if exact:
+        return (col(cpm).try_cast("decimal(24,6)") * F.lit(1_000_000)).try_cast("long")
     return (F.lit(1_000_000.0) * col(cpm)).try_cast("long")
