@@ -236,8 +236,10 @@ class RefreshStopped(RuntimeError):
 
 
 def run_key(root: str, as_of: dt.date, min_date: dt.date, stop_codes: Sequence[str]) -> str:
-    """Deterministic identity of one refresh run: same inputs, same key."""
-    text = "|".join([os.path.abspath(root), str(as_of), str(min_date), ",".join(stop_codes)])
+    """Deterministic identity of one refresh run: same inputs and code, same key."""
+    from adcast import __version__
+    text = "|".join([__version__, os.path.abspath(root), str(as_of), str(min_date),
+                     ",".join(stop_codes)])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
