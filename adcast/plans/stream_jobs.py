@@ -7,8 +7,6 @@ fresh folder in the session's shared folder) and returns the final table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adcast.session import job_dir
@@ -77,7 +75,3 @@ def stream_active_line_items(spark: SparkSession, root: str, out_dir: str | None
                                        out)
     return spark.read.schema(S.ACTIVE_SCHEMA).parquet(table).select(
         "day", "active_line_items", "active_orders")
-
-
-def stream_table_path(out_dir: str, name: str) -> str:
-    return os.path.join(out_dir, name)
