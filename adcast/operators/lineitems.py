@@ -68,9 +68,16 @@ def _terms_input(loaded: DataFrame) -> DataFrame:
 
 
 def checked_regular(raw: DataFrame, orders: DataFrame, ad_unit_dim: DataFrame, geo: DataFrame,
-                    presets: DataFrame, lone_dash: bool = True) -> DataFrame:
-    """Every regular row with all its check results (loader fill applied)."""
+                    presets: DataFrame, lone_dash: bool = True,
+                    use_given_order_id: bool = True) -> DataFrame:
+    """Every regular row with all its check results (loader fill applied).
+
+    ``use_given_order_id=False`` finds every row's order by name, ignoring a
+    typed order id (the standalone upload's rule).
+    """
     loaded = sheets.load_regular_sheet(raw)
+    order_rows = loaded if use_given_order_id else \
+        loaded.withColumn("order_id", F.lit(None).cast("string"))
     # The loader already removed the goal's commas; the regular goal rule
     # removes commas and percent signs, so the loaded cell types the same.
     terms_in = loaded
@@ -81,7 +88,7 @@ def checked_regular(raw: DataFrame, orders: DataFrame, ad_unit_dim: DataFrame, g
         _ids(resolve.resolve_devices(loaded), "device"),
         _ids(resolve.resolve_locations(loaded, "geography", geo), "geo"),
         _ids(resolve.resolve_locations(loaded, "geography_exclude", geo), "geo_exclude"),
-        resolve.resolve_order_ids(loaded, orders).withColumnRenamed("order_id", "resolved_order_id"),
+        resolve.resolve_order_ids(order_rows, orders).withColumnRenamed("order_id", "resolved_order_id"),
         _terms_columns(regular_terms(_terms_input(terms_in))).drop("line_item_type"),
         resolve.apply_presets(loaded, presets).withColumnRenamed("preset_id", "preset_found")
         .select("row_no", "preset_found", F.col("ad_unit_ids").alias("preset_ad_unit_ids"),

@@ -112,8 +112,12 @@ def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
 
 def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
                    as_of: dt.datetime = D.SHEET_AS_OF, lead_days: int = D.LEAD_DAYS,
-                   out_dir: str | None = None, orders: DataFrame | None = None) -> DataFrame:
-    """Sync the regular sheet; returns the written-back sheet."""
+                   out_dir: str | None = None, orders: DataFrame | None = None,
+                   use_given_order_id: bool = True) -> DataFrame:
+    """Sync the regular sheet; returns the written-back sheet.
+
+    The standalone rules are ``lead_days=365, use_given_order_id=False``.
+    """
     t = Tables(spark, root)
     work = work_dir(spark, out_dir)
     raw = t.regular_sheet
@@ -121,7 +125,8 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
     # them once in the shared checkpoint folder instead of re-running them.
     checked = checkpointed(LI.checked_regular(raw, orders if orders is not None else t.ad_orders,
                                               resolve.ad_unit_dim(t.ad_unit_export, D.NETWORK),
-                                              resolve.geo_dim(t.geo_places), t.presets))
+                                              resolve.geo_dim(t.geo_places), t.presets,
+                                              use_given_order_id=use_given_order_id))
     gated = LI.regular_gate(checked, as_of, lead_days)
     records = LI.regular_records(checked)
     per_row = _line_item_outcomes(spark, "regular", gated, records, raw, transport, work, True)

@@ -98,6 +98,19 @@ def test_unlimited_goal_counts_minus_one(spark):
     assert df.agg(F.sum(goal_as_number("g"))).first()[0] == 999
 
 
+def test_regular_order_found_by_name_when_given_ids_are_ignored(spark, small_root):
+    from adcast.operators import lineitems
+    from adcast.sources.tables import Tables
+    t = Tables(spark, small_root)
+    args = (t.regular_sheet, t.ad_orders, resolve.ad_unit_dim(t.ad_unit_export, "Red Aurora"),
+            resolve.geo_dim(t.geo_places), t.presets)
+    by_name = lineitems.checked_regular(*args, use_given_order_id=False)
+    names = resolve.resolve_order_ids(
+        t.regular_sheet.withColumn("order_id", F.lit(None).cast("string")), t.ad_orders)
+    got = by_name.select("row_no", F.col("resolved_order_id").alias("order_id"))
+    assert got.exceptAll(names.select("row_no", "order_id")).isEmpty()
+
+
 def test_micros_truncation_and_exact_option(spark):
     df = spark.createDataFrame([(230.0,), (8.2,)], "cpm double")
     assert [tuple(r) for r in df.select(micros("cpm"), micros("cpm", exact=True)).collect()] == \
