@@ -61,6 +61,11 @@ def regular_delivery_rate(c: str | Column = "delivery_rate_type") -> Column:
     return F.when(t != "", t)
 
 
+def whole_number_cell(c: str | Column) -> Column:
+    """A whole-number cell; blank or unreadable gives null."""
+    return whole_number(col(c))
+
+
 def first_error(*checks: tuple[Column, str]) -> Column:
     """The code of the first failing check, or null when all pass."""
     out = None

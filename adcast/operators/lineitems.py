@@ -205,10 +205,12 @@ def _sorted_distinct_by_text(ids: Column) -> Column:
                        lambda s: s.cast("long"))
 
 
-def event_records(checked: DataFrame) -> DataFrame:
+def event_records(checked: DataFrame, contracted_from_sheet: bool = False) -> DataFrame:
     """Line-item records of event rows whose flight, targeting, order, name and terms are valid.
 
     Event targeting lists are deduplicated and sorted (ad units by id text).
+    Contracted units are 0 unless ``contracted_from_sheet`` takes them from
+    the sheet's column (a blank cell counting 0).
     """
     ok = (F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
           & F.col("ad_unit_ids").isNotNull() & F.col("device_ids").isNotNull()
@@ -225,7 +227,9 @@ def event_records(checked: DataFrame) -> DataFrame:
         F.col("resolved_order_id").alias("order_id"), F.col("refreshed_name").alias("name"),
         "line_item_type", "start_ts", "end_ts", TM.micros("cpm_value").alias("cost_micros"),
         F.lit("DAILY").alias("goal_type"), "goal_units", "width", "height",
-        F.lit(0).cast("long").alias("contracted_units"), F.lit("MXN").alias("currency"),
+        (F.coalesce(TM.whole_number_cell("contracted_units"), F.lit(0)).cast("long")
+         if contracted_from_sheet else F.lit(0).cast("long")).alias("contracted_units"),
+        F.lit("MXN").alias("currency"),
         F.lit(None).cast("string").alias("delivery_rate_type"), targeting.alias("targeting"))
 
 
