@@ -87,6 +87,17 @@ def pending_preview(orders: DataFrame, regular: DataFrame, events: DataFrame) ->
     return out.filter(status_pending("status"))
 
 
+# Columns of the single-sheet preview of event rows, in display order.
+PREVIEW_COLUMNS = ("status", "update_date", "order_name", "start_date", "start_time", "end_date",
+                   "end_time", "goal", "cpm", "ad_unit", "geography", "geography_exclude",
+                   "devices")
+
+
+def pending_rows(sheet: DataFrame, columns: tuple[str, ...] = PREVIEW_COLUMNS) -> DataFrame:
+    """One sheet's rows still needing attention, projected to ``columns`` plus row_no."""
+    return sheet.filter(status_pending("status")).select("row_no", *columns)
+
+
 def plan_line_item_changes(sheet: DataFrame) -> DataFrame:
     """CREATE or UPDATE for each actionable line-item row, by whether it has an id."""
     return (sheet.filter(status_actionable("status"))

@@ -111,6 +111,15 @@ def test_regular_order_found_by_name_when_given_ids_are_ignored(spark, small_roo
     assert got.exceptAll(names.select("row_no", "order_id")).isEmpty()
 
 
+def test_single_sheet_preview(spark, small_root):
+    from adcast.sources.tables import Tables
+    events = Tables(spark, small_root).event_sheet
+    rows = sheets.pending_rows(events)
+    assert rows.columns == ["row_no", *sheets.PREVIEW_COLUMNS]
+    expected = events.filter(F.col("status").isNull() | ~F.col("status").isin("OK", "IGNORE"))
+    assert rows.count() == expected.count()
+
+
 def test_micros_truncation_and_exact_option(spark):
     df = spark.createDataFrame([(230.0,), (8.2,)], "cpm double")
     assert [tuple(r) for r in df.select(micros("cpm"), micros("cpm", exact=True)).collect()] == \
