@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adcast.functions.names import with_short_name
 from adcast.functions.text import cut_date
+from adcast.session import checkpointed
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -108,10 +109,9 @@ def delivered_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
     rows = delivery.filter(F.col("day").between(F.lit(start), F.lit(end)))
     if blocked_order_ids:
         rows = rows.filter(~F.col("order_id").isin(list(blocked_order_ids)))
-    if order_ids is not None:
-        rows = rows.join(order_ids, "order_id", "left_semi")
     real = orders.filter(~F.lower("order_name").contains("test")).select("order_id")
-    return rows.select(*keys).distinct().join(real, "order_id", "left_semi")
+    found = rows.select(*keys).distinct().join(real, "order_id", "left_semi")
+    return found if order_ids is None else found.join(order_ids, "order_id", "left_semi")
 
 
 def windowed_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
@@ -127,15 +127,16 @@ def windowed_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
     rows = delivery.filter(F.col("day").between(F.lit(lo), F.lit(hi)))
     in_recent = F.col("day").between(F.lit(recent[0]), F.lit(recent[1]))
     in_history = F.col("day").between(F.lit(history[0]), F.lit(history[1]))
-    if history_orders is not None:
-        rows = rows.join(history_orders.select("order_id", F.lit(True).alias("_hist")),
-                         "order_id", "left")
-        in_history = in_history & F.col("_hist").isNotNull()
     real = orders.filter(~F.lower("order_name").contains("test")).select("order_id")
-    return (rows.groupBy(*keys)
-            .agg(F.max(in_recent).alias("_in_recent"), F.max(in_history).alias("_in_history"))
-            .filter(F.col("_in_recent") | F.col("_in_history"))
-            .join(real, "order_id", "left_semi"))
+    found = (rows.groupBy(*keys)
+             .agg(F.max(in_recent).alias("_in_recent"), F.max(in_history).alias("_in_history"))
+             .join(real, "order_id", "left_semi"))
+    if history_orders is not None:
+        known = history_orders.select("order_id", F.lit(True).alias("_hist"))
+        found = (found.join(known, "order_id", "left")
+                 .withColumn("_in_history", F.col("_in_history") & F.col("_hist").isNotNull()).drop("_hist"))
+    # The keys feed the tab's recent and history rows: computed once.
+    return checkpointed(found.filter(F.col("_in_recent") | F.col("_in_history")))
 
 
 def order_report(delivery: DataFrame, orders: DataFrame, line_items: DataFrame,

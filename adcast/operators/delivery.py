@@ -81,7 +81,7 @@ def channel_names(ad_unit_export: DataFrame) -> DataFrame:
     named = ad_unit_export.select(
         F.col("ad_unit_code").try_cast("long").alias("ad_unit_id"),
         F.trim(F.substring_index(F.substring_index("ad_unit", "»", -1), "(", 1)).alias("channel"),
-        file_position().alias("_pos"))
+        file_position(ad_unit_export).alias("_pos"))
     return (named.filter(F.col("ad_unit_id").isNotNull())
             .groupBy("ad_unit_id").agg(F.max_by("channel", "_pos").alias("channel")))
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adcast.session import checkpointed
 from adcast.sources.tables import file_position
 
 
-def ancestor_pairs(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
+def ancestor_pairs(nodes: DataFrame) -> DataFrame:
     """(node_id, ancestor_id, level) for every node and each node on its way to the root.
 
     ``nodes`` has ``node_id`` and ``parent_id``.  Each node is its own
@@ -22,8 +23,9 @@ def ancestor_pairs(nodes: DataFrame, max_levels: int = 64) -> DataFrame:
         "node_id", F.col("node_id").alias("ancestor_id"), F.lit(0).alias("level"),
         F.array("node_id").alias("_path"), F.col("parent_id").alias("_next"))
     done = [frontier.select("node_id", "ancestor_id", "level")]
-    for _ in range(max_levels):
-        frontier = (frontier.filter(F.col("_next").isNotNull()
+    while True:
+        # Cutting the lineage keeps each step as cheap as the first.
+        frontier = checkpointed(frontier.filter(F.col("_next").isNotNull()
                                     & ~F.array_contains("_path", F.col("_next")))
                     .join(links, "_next")
                     .select("node_id", F.col("_next").alias("ancestor_id"),
@@ -63,7 +65,7 @@ def ad_unit_nodes(ad_unit_export: DataFrame) -> DataFrame:
     latest in file order wins.
     """
     segments = ad_unit_export.select(
-        file_position().alias("_pos"),
+        file_position(ad_unit_export).alias("_pos"),
         F.posexplode(F.split("ad_unit", "»")).alias("depth", "segment"))
     segments = segments.select(
         "_pos", "depth",

@@ -178,37 +178,9 @@ def _gate(checked: DataFrame, invalid: Column, name_error: Column | None, as_of:
 # --------------------------------------------------------------------------
 # records
 
-def _targeting(ad_units: Column, excluded_units: Column, devices: Column, places: Column,
-               excluded_places: Column) -> Column:
-    def units(ids: Column) -> Column:
-        return F.transform(ids, lambda i: F.struct(i.alias("adUnitId"),
-                                                   F.lit(True).alias("includeDescendants")))
-
-    def locs(ids: Column) -> Column:
-        return F.transform(ids, lambda i: F.struct(i.alias("id")))
-
-    return F.struct(
-        F.struct(F.when(F.size(ad_units) > 0, units(ad_units)).alias("targetedAdUnits"),
-                 F.when(F.size(excluded_units) > 0, units(excluded_units)).alias("excludedAdUnits"))
-        .alias("inventoryTargeting"),
-        F.struct(locs(places).alias("targetedLocations"),
-                 locs(excluded_places).alias("excludedLocations")).alias("geoTargeting"),
-        F.struct(F.struct(F.transform(devices, lambda i: F.struct(i.alias("id")))
-                          .alias("targetedDeviceCategories")).alias("deviceCategoryTargeting"))
-        .alias("technologyTargeting"),
-        F.struct(F.array(F.lit("VIDEO_PLAYER")).alias("targetedRequestPlatforms"))
-        .alias("requestPlatformTargeting"))
-
-
-def _sorted_distinct_by_text(ids: Column) -> Column:
-    return F.transform(F.array_sort(F.array_distinct(F.transform(ids, lambda i: i.cast("string")))),
-                       lambda s: s.cast("long"))
-
-
 def event_records(checked: DataFrame, contracted_from_sheet: bool = False) -> DataFrame:
     """Line-item records of event rows whose flight, targeting, order, name and terms are valid.
 
-    Event targeting lists are deduplicated and sorted (ad units by id text).
     Contracted units are 0 unless ``contracted_from_sheet`` takes them from
     the sheet's column (a blank cell counting 0).
     """
@@ -217,11 +189,6 @@ def event_records(checked: DataFrame, contracted_from_sheet: bool = False) -> Da
           & F.col("geo_ids").isNotNull() & F.col("geo_exclude_ids").isNotNull()
           & F.col("resolved_order_id").isNotNull()
           & ~blank("refreshed_name") & F.col("cpm_value").isNotNull() & F.col("terms_error").isNull())
-    targeting = _targeting(_sorted_distinct_by_text(F.col("ad_unit_ids")),
-                           F.array().cast("array<bigint>"),
-                           F.array_sort(F.array_distinct("device_ids")),
-                           F.array_sort(F.array_distinct("geo_ids")),
-                           F.array_sort(F.array_distinct("geo_exclude_ids")))
     return checked.filter(ok).select(
         "row_no", digits_to_long("line_item_id").alias("line_item_id"),
         F.col("resolved_order_id").alias("order_id"), F.col("refreshed_name").alias("name"),
@@ -230,7 +197,7 @@ def event_records(checked: DataFrame, contracted_from_sheet: bool = False) -> Da
         (F.coalesce(TM.whole_number_cell("contracted_units"), F.lit(0)).cast("long")
          if contracted_from_sheet else F.lit(0).cast("long")).alias("contracted_units"),
         F.lit("MXN").alias("currency"),
-        F.lit(None).cast("string").alias("delivery_rate_type"), targeting.alias("targeting"))
+        F.lit(None).cast("string").alias("delivery_rate_type"))
 
 
 def regular_records(checked: DataFrame) -> DataFrame:
@@ -246,26 +213,11 @@ def regular_records(checked: DataFrame) -> DataFrame:
           & F.col("ad_unit_ids").isNotNull() & F.col("ad_unit_exclude_ids").isNotNull()
           & (has_preset | own_ok) & F.col("resolved_order_id").isNotNull()
           & F.col("cpm_value").isNotNull() & F.col("terms_error").isNull())
-    empty = F.array().cast("array<bigint>")
-    own = _targeting(F.col("ad_unit_ids"), F.col("ad_unit_exclude_ids"), F.col("device_ids"),
-                     F.col("geo_ids"), F.col("geo_exclude_ids"))
-    preset = _targeting(F.coalesce("preset_ad_unit_ids", empty), F.col("ad_unit_exclude_ids"),
-                        F.coalesce("preset_device_ids", empty),
-                        F.coalesce("preset_location_ids", empty), empty)
     has_targeting = ~has_preset | F.col("preset_found").isNotNull()
-    targeting = F.when(~has_preset, own).when(F.col("preset_found").isNotNull(), preset)
     return checked.filter(ok).select(
         "row_no", digits_to_long("line_item_id").alias("line_item_id"),
         F.col("resolved_order_id").alias("order_id"), F.col("line_item_name").alias("name"),
         "line_item_type", "start_ts", "end_ts", TM.micros("cpm_value").alias("cost_micros"),
         F.lit("LIFETIME").alias("goal_type"), "goal_units", "width", "height",
         F.col("rate").alias("delivery_rate_type"), F.col("preset_found").alias("preset_id"),
-        has_targeting.alias("has_targeting"), targeting.alias("targeting"))
-
-
-def due(checked: DataFrame, as_of: dt.datetime, lead_days: int) -> Column:
-    return _days(as_of) <= lead_days
-
-
-def actionable() -> Column:
-    return status_actionable("status")
+        has_targeting.alias("has_targeting"))

@@ -36,7 +36,7 @@ def ad_unit_dim(export: DataFrame, network: str, overrides: Sequence[tuple[str,
     rows = export.filter(F.col("ad_unit").contains(network)).select(
         remove_spaces(F.lower(F.substring_index(last, "(", 1))).alias("key"),
         F.col("ad_unit_code").try_cast("long").alias("ad_unit_id"),
-        F.struct(F.lit(0).alias("tier"), file_position().alias("pos")).alias("_rank"))
+        F.struct(F.lit(0).alias("tier"), file_position(export).alias("pos")).alias("_rank"))
     if overrides:
         spark = export.sparkSession
         extra = spark.createDataFrame([(k, int(v)) for k, v in overrides], "key string, ad_unit_id long")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adcast.functions.text import cut_date, digits_to_long, iso_date
+from adcast.session import checkpointed
 
 FEATURES = ["log_first_week", "log_goal", "log_flight_days", "first_week_days",
             "pace", "expected_share"]
@@ -84,16 +85,16 @@ def score(model, features: DataFrame) -> DataFrame:
 def underdelivery_risk(settled: DataFrame, line_items: DataFrame, as_of: dt.date) -> DataFrame:
     """Miss probability of every line item past its first week of delivery.
 
-    With too few finished line items to learn from (fewer than two classes),
-    the score falls back to the pace rule: a first week below the even pace
-    predicts a miss.
+    While finished line items have all met their goal, or all missed it, the
+    first week tells nothing apart, and each line item gets their smoothed share
+    of misses as its probability.
     """
-    features = first_week_features(settled, line_items, as_of).cache()
-    classes = features.filter("ended").select("missed").distinct().count()
-    if classes < 2:
-        return features.select(
-            "line_item_id", F.when(F.col("ended"), F.lit("ENDED")).otherwise(F.lit("RUNNING")).alias("state"),
-            "goal", "first_week_impressions", "pace",
-            F.lit(None).cast("double").alias("miss_probability"),
-            (F.col("pace") < 1.0).alias("predicted_miss"), (F.col("missed") == 1.0).alias("missed"))
-    return score(train(features), features)
+    features = checkpointed(first_week_features(settled, line_items, as_of))
+    ended = features.filter("ended").agg(F.count("*").alias("n"), F.coalesce(F.sum("missed"), F.lit(0.0)).alias("missed")).first()
+    if 0 < ended["missed"] < ended["n"]:
+        return score(train(features), features)
+    share = (ended["missed"] + 1) / (ended["n"] + 2)
+    return features.select(
+        "line_item_id", F.when(F.col("ended"), F.lit("ENDED")).otherwise(F.lit("RUNNING")).alias("state"),
+        "goal", "first_week_impressions", "pace", F.lit(share).alias("miss_probability"),
+        F.lit(share > 0.5).alias("predicted_miss"), (F.col("missed") == 1.0).alias("missed"))

@@ -51,24 +51,15 @@ def latest_report(reported_at: str = "reported_at", impressions: str = "impressi
                           F.col(impressions).alias("impressions")))
 
 
-def settle_for_day_files(raw: DataFrame, files_per_day: int = 1,
-                         partitions: int | None = None) -> DataFrame:
-    """Settled rows laid out for a day-partitioned write: ``files_per_day`` files per day.
+def settle_for_day_files(raw: DataFrame) -> DataFrame:
+    """Settled rows gathered by day for a day-partitioned write, large days in several tasks.
 
-    Rows are settled first (the partial aggregate collapses repeated copies
+    Rows are settled first: the partial aggregate collapses repeated copies
     inside each task, so even a huge group of copies never reaches one task
-    whole).  Settled rows then get a bucket, a hash of their non-day grain
-    columns, and are shuffled on (day, bucket): each (day, bucket) lands in
-    exactly one task, so the write produces days x files_per_day files
-    however many tasks run.  At large scale ``files_per_day`` is chosen so a
-    file holds a few hundred megabytes.
+    whole.  The rebalance hint then lets adaptive execution split days beyond
+    the advisory partition size and join small ones.
     """
-    others = [c for c in GRAIN if c != "day"]
-    bucket = F.pmod(F.xxhash64(*others), F.lit(files_per_day))
-    rows = settle(raw).withColumn("_bucket", bucket)
-    rows = rows.repartition(partitions, "day", "_bucket") if partitions else \
-        rows.repartition("day", "_bucket")
-    return rows.drop("_bucket")
+    return settle(raw).hint("rebalance", "day")
 
 
 def settle(raw: DataFrame) -> DataFrame:

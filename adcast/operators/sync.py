@@ -7,11 +7,11 @@ The upload of a sheet is split so that retries are safe:
 2. **Outbox**: each CREATE or UPDATE becomes one change with a
    deterministic ``change_key`` (a hash of sheet, row and payload), written
    once before anything is sent.
-3. **Publish**: changes without a recorded outcome are dispatched by a
-   caller-supplied transport inside ``mapInPandas`` tasks.  Spark may run a
-   task twice, so the transport must treat ``change_key`` as an idempotency
-   key; outcomes are appended once per run, and a rerun skips keys that
-   already have one, so nothing is created twice.
+3. **Publish**: changes go to a caller-supplied transport inside tasks.
+   Spark may run a task twice, so the transport must treat ``change_key`` as
+   an idempotency key.  Outcomes are appended once per run.  A rerun sends
+   failed changes again and skips those whose last success is the same
+   change, so nothing is created twice.
 4. **Write-back**: outcomes are joined back onto the sheet by ``row_no``
    and the whole sheet is written once, in row order.
 """
@@ -19,7 +19,9 @@ The upload of a sheet is split so that retries are safe:
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -40,6 +42,14 @@ OUTCOME_SCHEMA = T.StructType([
 
 CHANGE_COLUMNS = ["change_key", "sheet", "row_no", "entity", "action", "entity_id", "payload"]
 
+# Stored outcomes: also what was changed, the key it was sent under and when the run began.
+OUTCOME_LOG_SCHEMA = T.StructType([
+    *OUTCOME_SCHEMA.fields,
+    T.StructField("target", T.StringType()),
+    T.StructField("sent_key", T.StringType()),
+    T.StructField("sent_at", T.LongType()),
+])
+
 Transport = Callable[[pd.DataFrame], pd.DataFrame]
 
 
@@ -70,16 +80,35 @@ def plan_orders(sheet: DataFrame, directory: DataFrame) -> DataFrame:
         F.col("order_id").alias("order_id_cell"), "missing")
 
 
-def order_records(plan: DataFrame) -> DataFrame:
-    """The ad-server order record of each row to create or update."""
+def _order_rows(plan: DataFrame) -> DataFrame:
     return plan.filter(F.col("action").isin("CREATE", "UPDATE")).select(
-        "row_no",
+        "row_no", "action",
         F.struct(F.when(F.col("action") == "UPDATE", trimmed_digits_to_long("order_id_cell"))
                  .alias("id"),
                  F.col("order_name").alias("name"), "advertiser_id", "trafficker_id",
                  "salesperson_id").alias("record"))
 
 
+def order_records(plan: DataFrame) -> DataFrame:
+    """The ad-server order record of each row to create or update."""
+    return _order_rows(plan).select("row_no", "record")
+
+
+def _lost_update():
+    return (F.col("action") == "UPDATE") & F.col("record.id").isNull()
+
+
+def order_changes(plan: DataFrame) -> DataFrame:
+    """One change per row to create or update, as planned; updates without a readable id are left out."""
+    return outbox(_order_rows(plan).filter(~_lost_update()), "orders", "ORDER", action=F.col("action"))
+
+
+def unreadable_orders(plan: DataFrame) -> DataFrame:
+    """Failed outcomes of rows whose order id can't be read, so that no order is created in their place."""
+    return _order_rows(plan).filter(_lost_update()).select(
+        "row_no", F.lit(None).cast("long").alias("entity_id"), F.lit("BAD_ORDER_ID").alias("error"))
+
+
 # --------------------------------------------------------------------------
 # outbox
 
@@ -100,12 +129,15 @@ def outbox(records: DataFrame, sheet: str, entity: str, record_col: str = "recor
                          "row_no", F.lit(entity).alias("entity"), "action", "entity_id", "payload")
 
 
-def line_item_outbox(records: DataFrame, sheet: str) -> DataFrame:
-    """Line-item changes: the record without its row bookkeeping as payload."""
-    payload_cols = [c for c in records.columns if c != "row_no"]
-    rec = records.select("row_no", F.struct(*payload_cols).alias("record"))
-    action = F.when(F.col("record.line_item_id").isNull(), F.lit("CREATE")).otherwise(F.lit("UPDATE"))
-    return outbox(rec, sheet, "LINE_ITEM", action=action, entity_id=F.col("record.line_item_id"))
+def line_item_outbox(payloads: DataFrame, sheet: str) -> DataFrame:
+    """Line-item changes: the nested record, its targeting as JSON inside, is the payload."""
+    record = F.to_json(F.struct(*[c for c in payloads.columns if c not in ("sheet", "row_no", "targeting")]))
+    payload = F.concat(F.substring(record, 1, F.length(record) - 1), F.lit(',"targeting":'),
+                       F.coalesce("targeting", F.lit("null")), F.lit("}"))
+    action = F.when(F.col("id").isNull(), F.lit("CREATE")).otherwise(F.lit("UPDATE"))
+    rows = payloads.select("row_no", action.alias("action"), F.col("id").alias("entity_id"), payload.alias("payload"))
+    return rows.select(change_key(sheet, "LINE_ITEM").alias("change_key"), F.lit(sheet).alias("sheet"), "row_no",
+                       F.lit("LINE_ITEM").alias("entity"), "action", "entity_id", "payload")
 
 
 def link_outbox(links: DataFrame, sheet: str) -> DataFrame:
@@ -132,38 +164,79 @@ def write_outbox(changes: DataFrame, root: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # publishing
 
-def _dispatcher(transport: Transport):
-    def dispatch(batches):
-        for batch in batches:
-            if len(batch) == 0:
-                continue
-            result = transport(batch)
-            yield result[["change_key", "entity_id", "error"]].astype(
-                {"entity_id": "Int64", "error": "object"})
-    return dispatch
+def _answers(transport: Transport, batch: pd.DataFrame) -> pd.DataFrame:
+    """The transport's answers; if it raises, each change is sent alone and the raising ones fail."""
+    try:
+        found = transport(batch[CHANGE_COLUMNS])[["change_key", "entity_id", "error"]]
+    except Exception as problem:
+        if len(batch) > 1:
+            return pd.concat([_answers(transport, batch.iloc[k:k + 1]) for k in range(len(batch))])
+        found = pd.DataFrame({"change_key": batch["change_key"], "entity_id": [None],
+                              "error": [f"{type(problem).__name__}: {problem}"]})
+    return found
 
 
-def publish_changes(changes: DataFrame, transport: Transport, root: str,
-                    parallelism: int | None = None) -> DataFrame:
-    """Send pending changes and return all outcomes recorded so far.
+def _dispatched(transport: Transport, batch: pd.DataFrame) -> pd.DataFrame:
+    """Send ``batch`` under its sent keys; a change without an answer counts as failed."""
+    sent = batch.assign(change_key=batch["sent_key"])
+    found = _answers(transport, sent).rename(columns={"change_key": "sent_key"}).drop_duplicates("sent_key")
+    out = batch[["change_key", "target", "sent_key", "sent_at"]].merge(found, on="sent_key", how="left", indicator=True)
+    out.loc[out["_merge"] == "left_only", "error"] = "NO_ANSWER"
+    return out[OUTCOME_LOG_SCHEMA.names].astype({"entity_id": "Int64", "error": "object"})
 
-    Changes that already have an outcome are skipped.  One failing change
-    yields an error outcome and does not stop the others.  ``parallelism``
-    (default: the cluster's default parallelism) bounds concurrent senders,
-    which is how a caller respects the ad server's rate limits.
+
+def publish_changes(changes: DataFrame, transport: Transport, root: str,
+                    parallelism: int | None = None, in_order: bool = False) -> DataFrame:
+    """Send pending changes and return the last outcome of every change sent so far.
+
+    A change is pending unless it is the last one that succeeded for its target,
+    so failures are retried, and a value that returns to an earlier one is sent
+    again, under a key of its own.  A failing change, or a transport that
+    raises, gives an error outcome and doesn't stop the others.  ``in_order``
+    sends a row's changes one by one by their payload's ``pos`` and stops that row at its
+    first failure.  ``parallelism`` (default: the cluster's) bounds concurrent
+    senders, by which a caller respects the ad server's rate limits.
     """
     spark = changes.sparkSession
     parallelism = parallelism or spark.sparkContext.defaultParallelism
     path = os.path.join(root, "outcomes")
+    target = F.concat_ws("|", "sheet", "entity", F.col("row_no").cast("string"),
+                         F.when(F.col("entity") == "CREATIVE_LINK", F.col("payload")))
+    pending = changes.withColumn("target", target)
     try:
-        done = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
-        pending = changes.join(done.select("change_key"), "change_key", "left_anti")
+        last = (spark.read.schema(OUTCOME_LOG_SCHEMA).parquet(path).filter(F.col("error").isNull())
+                .groupBy("target").agg(F.max_by(F.struct("change_key", "sent_key"), "sent_at").alias("last")))
+        pending = (pending.join(last, "target", "left")
+                   .filter(F.col("last").isNull() | (F.col("last.change_key") != F.col("change_key")))
+                   .withColumn("sent_key", F.when(F.col("last").isNull(), F.col("change_key")).otherwise(
+                       F.sha2(F.concat("last.sent_key", "change_key"), 256))).drop("last"))
     except AnalysisException:
-        pending = changes
-    sent = (pending.repartition(parallelism, "change_key")
-            .mapInPandas(_dispatcher(transport), OUTCOME_SCHEMA))
+        pending = pending.withColumn("sent_key", F.col("change_key"))
+    pending = pending.withColumn("sent_at", F.lit(time.time_ns()))
+
+    def dispatch(batches):
+        for batch in batches:
+            if len(batch):
+                yield _dispatched(transport, batch)
+
+    def one_by_one(rows: pd.DataFrame) -> pd.DataFrame:
+        place = rows["payload"].map(lambda p: json.loads(p).get("pos") or 0)
+        out = []
+        for k in place.sort_values(kind="stable").index:
+            out.append(_dispatched(transport, rows.loc[[k]]))
+            if out[-1]["error"].notna().any():
+                break
+        return pd.concat(out)
+
+    if in_order:
+        sent = (pending.repartition(parallelism, "sheet", "row_no").groupBy("sheet", "row_no")
+                .applyInPandas(one_by_one, OUTCOME_LOG_SCHEMA))
+    else:
+        sent = pending.repartition(parallelism, "change_key").mapInPandas(dispatch, OUTCOME_LOG_SCHEMA)
     sent.write.mode("append").parquet(path)
-    return spark.read.schema(OUTCOME_SCHEMA).parquet(path)
+    return (spark.read.schema(OUTCOME_LOG_SCHEMA).parquet(path).groupBy("change_key")
+            .agg(F.max_by(F.struct("entity_id", "error"), "sent_at").alias("last"))
+            .select("change_key", "last.entity_id", "last.error"))
 
 
 def store_links(link_changes: DataFrame, outcomes: DataFrame, table_root: str) -> DataFrame:

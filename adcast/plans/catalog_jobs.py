@@ -21,7 +21,7 @@ from adcast.operators import catalog as C
 from adcast.plans import defaults as D
 from adcast.session import shared_dir
 from adcast.sources import versioned
-from adcast.sources.tables import Tables
+from adcast.sources.tables import Tables, table_path
 
 
 def _catalog_root(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -235,11 +235,26 @@ class RefreshStopped(RuntimeError):
     """Raised when a restartable refresh is told to stop after some tabs."""
 
 
-def run_key(root: str, as_of: dt.date, min_date: dt.date, stop_codes: Sequence[str]) -> str:
-    """Deterministic identity of one refresh run: same inputs and code, same key."""
+INPUTS = ("catalog_tabs", "delivery", "ad_orders", "ad_line_items", "ad_creatives", "directory")
+
+
+def input_state(spark: SparkSession, root: str) -> str:
+    """Size and last change of every file of the tables that a refresh reads."""
+    found = []
+    for name in INPUTS:
+        path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}")
+    return ",".join(sorted(found))
+
+
+def run_key(root: str, as_of: dt.date, min_date: dt.date, stop_codes: Sequence[str], inputs: str) -> str:
+    """Deterministic identity of one refresh run: same input files, parameters and code, same key."""
     from adcast import __version__
     text = "|".join([__version__, os.path.abspath(root), str(as_of), str(min_date),
-                     ",".join(stop_codes)])
+                     ",".join(stop_codes), inputs])
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -256,7 +271,7 @@ def restartable_refresh(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF
     simulates a stop after that many tabs.
     """
     base = _catalog_root(spark, out_dir, "Workbook")
-    key = run_key(root, as_of, min_date, stop_codes)
+    key = run_key(root, as_of, min_date, stop_codes, input_state(spark, root))
     stage_root = os.path.join(base, "_runs", key)
     progress_path = os.path.join(base, "_progress")
     done_rows = versioned.manifest(spark, progress_path).filter(

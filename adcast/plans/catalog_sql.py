@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from adcast.functions.names import LAYOUTS, copy_markers, month_year_codes
+from adcast.functions.names import LAYOUTS, month_year_codes
 from adcast.plans import defaults as D
 
 ISO = r"'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
@@ -32,9 +32,9 @@ def short_name_stages(source: str, name: str, kind: str, out: str,
     """A query over ``source`` adding column ``out``: the short name of ``name``."""
     dashes, field = LAYOUTS[kind]
     codes = _list([f"-{c.upper()}-" for c in [*stop_codes, *month_year_codes()]])
-    cleaned = (f"list_reduce({_list(copy_markers())}, lambda acc, m: replace(acc, m, ''), "
+    cleaned = (f"regexp_replace("
                f"list_reduce({codes}, lambda acc, c: replace(acc, c, '-'), "
-               f"upper(replace({name}, ' ', ''))))")
+               f"upper(replace({name}, ' ', ''))), '[(]COP(IA|Y)([0-9]|10)?[)]', '', 'g')")
     q = f"(SELECT *, {cleaned} AS _c0 FROM {source})"
     prev = "_c0"
     for i, p in enumerate(context, start=1):

@@ -57,21 +57,19 @@ FROM settled
 """
 
 
-def ingest_delivery(spark: SparkSession, root: str, out_dir: str | None = None,
-                    files_per_day: int = 1) -> DataFrame:
+def ingest_delivery(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Load raw delivery into the settled, day-partitioned fact table.
 
     Invalid rows go to a quarantine table with their reason.  Both tables are
     published as new versions (see :mod:`adcast.sources.versioned`), so a
     stopped run leaves nothing visible and a rerun over the same input
-    publishes the same rows again.  ``files_per_day`` sets the file layout
-    (see :func:`adcast.operators.settle.settle_for_day_files`).
+    publishes the same rows again.
     """
     out_dir = out_dir or os.path.join(shared_dir(spark), "adcast", "delivery")
     raw = spark.read.schema(DELIVERY).parquet(os.path.join(root, "delivery.parquet"))
     version = versioned.new_version_id()
     versioned.publish(quarantined_rows(raw), os.path.join(out_dir, "quarantine"), version)
-    path = versioned.publish(settle_for_day_files(raw, files_per_day),
+    path = versioned.publish(settle_for_day_files(raw),
                              os.path.join(out_dir, "settled"), version,
                              partition_by=["day"])
     return spark.read.schema(DELIVERY).parquet(path).select(*SETTLED_COLUMNS)

@@ -13,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.operators import lineitems as LI
-from adcast.operators import naming, resolve, sheets, sync
+from adcast.operators import naming, payloads as P, resolve, sheets, sync
 from adcast.plans import defaults as D
 from adcast.session import checkpointed, job_dir
-from adcast.sources.tables import (EVENT_SHEET_COLUMNS, ORDER_SHEET_COLUMNS,
-                                   REGULAR_SHEET_COLUMNS, Tables)
+from adcast.sources.tables import Tables
 
 
 def _work(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -272,26 +271,68 @@ def change_outbox(spark: SparkSession, root: str, as_of: dt.datetime = D.SHEET_A
 
 def planned_changes(spark: SparkSession, root: str, as_of: dt.datetime = D.SHEET_AS_OF,
                     lead_days: int = D.LEAD_DAYS) -> DataFrame:
-    """Changes of all three sheets: orders, line items of due valid rows, creative links."""
+    """Changes of all three sheets: orders, due valid line items, and links of line items that exist.
+
+    Links of line items still to be created wait for their new ids.
+    """
+    t = Tables(spark, root)
+    changes = sync.order_changes(sync.plan_orders(t.order_sheet, t.directory))
+    for sheet, payloads in _payloads(t, as_of, lead_days).items():
+        payloads = checkpointed(payloads)
+        links = (sheets.creative_links(getattr(t, f"{'event' if sheet == 'events' else sheet}_sheet"), sheet)
+                 .join(payloads.filter(F.col("id").isNotNull()).select("row_no", F.col("id").alias("_id")), "row_no")
+                 .withColumn("line_item_id", F.col("_id")).drop("_id"))
+        changes = changes.unionByName(sync.line_item_outbox(payloads, sheet)).unionByName(sync.link_outbox(links, sheet))
+    return changes
+
+
+# --------------------------------------------------------------------------
+# ad-server records
+
+def _geo(t: Tables) -> DataFrame:
+    return resolve.geo_dim(t.geo_places)
+
+
+def regular_payloads(t: Tables, checked: DataFrame, gated: DataFrame) -> DataFrame:
+    """Ad-server records of the regular rows that are ready to send."""
+    records = LI.regular_records(checked)
+    return P.line_item_payloads(gated, records, P.line_item_targeting(checked, records, _geo(t), t.presets), "regular")
+
+
+def event_payloads(t: Tables, checked: DataFrame, gated: DataFrame) -> DataFrame:
+    """Ad-server records of the event rows that are ready to send."""
+    records = LI.event_records(checked)
+    return P.line_item_payloads(gated, records, P.line_item_targeting(checked, records, _geo(t)), "events")
+
+
+def _payloads(t: Tables, as_of: dt.datetime, lead_days: int) -> dict[str, DataFrame]:
+    regular, events = checkpointed(checked_regular(t)), checkpointed(checked_events(t))
+    return {"regular": regular_payloads(t, regular, LI.regular_gate(regular, as_of, lead_days)),
+            "events": event_payloads(t, events, LI.event_gate(events, as_of, lead_days))}
+
+
+def line_item_payloads(spark: SparkSession, root: str, as_of: dt.datetime = D.SHEET_AS_OF,
+                       lead_days: int = D.LEAD_DAYS, out_dir: str | None = None) -> DataFrame:
+    """The complete record of every line item ready to send; rows with an unreadable id go to a rejects output."""
+    t, work = Tables(spark, root), _work(spark, out_dir, "line_item_payloads")
+    out = None
+    for sheet, checked, gate, build in (
+            ("regular", checked_regular(t), LI.regular_gate, regular_payloads),
+            ("events", checked_events(t), LI.event_gate, event_payloads)):
+        checked = checkpointed(checked)
+        gated = gate(checked, as_of, lead_days)
+        (gated.filter((F.col("outcome") == "VALID") & ~P.readable_id()).select("row_no", "line_item_id", "order_name")
+         .write.mode("overwrite").parquet(f"{work}/rejects/sheet={sheet}"))
+        part = build(t, checked, gated)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def line_item_targeting(spark: SparkSession, root: str) -> DataFrame:
+    """The full targeting of every line-item record of both sheets, as JSON."""
     t = Tables(spark, root)
-    orders = sync.outbox(sync.order_records(sync.plan_orders(t.order_sheet, t.directory)),
-                         "orders", "ORDER")
-    reg_checked = checkpointed(checked_regular(t))
-    reg_valid = LI.regular_gate(reg_checked, as_of, lead_days).filter(F.col("outcome") == "VALID")
-    reg = LI.regular_records(reg_checked).join(reg_valid.select("row_no"), "row_no", "left_semi")
-    ev_checked = checkpointed(checked_events(t))
-    ev_valid = LI.event_gate(ev_checked, as_of, lead_days).filter(F.col("outcome") == "VALID")
-    ev = LI.event_records(ev_checked).join(ev_valid.select("row_no"), "row_no", "left_semi")
-    links = (sheets.creative_links(t.regular_sheet, "regular")
-             .join(reg_valid.select("row_no"), "row_no", "left_semi"))
-    ev_links = (sheets.creative_links(t.event_sheet, "events")
-                .join(ev_valid.select("row_no"), "row_no", "left_semi"))
-    return (orders.unionByName(sync.line_item_outbox(reg, "regular"))
-            .unionByName(sync.line_item_outbox(ev, "events"))
-            .unionByName(sync.link_outbox(links, "regular"))
-            .unionByName(sync.link_outbox(ev_links, "events")))
-
-
-def write_back_columns(sheet: str) -> list[str]:
-    return {"orders": list(ORDER_SHEET_COLUMNS), "regular": list(REGULAR_SHEET_COLUMNS),
-            "events": list(EVENT_SHEET_COLUMNS)}[sheet]
+    regular, events = checkpointed(checked_regular(t)), checkpointed(checked_events(t))
+    return (P.line_item_targeting(regular, LI.regular_records(regular), _geo(t), t.presets)
+            .select(F.lit("regular").alias("sheet"), "row_no", "targeting")
+            .unionByName(P.line_item_targeting(events, LI.event_records(events), _geo(t))
+                         .select(F.lit("events").alias("sheet"), "row_no", "targeting")))

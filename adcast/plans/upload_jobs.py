@@ -21,8 +21,9 @@ from adcast.functions.terms import line_item_type
 from adcast.functions.timeparse import wall_clock
 from adcast.operators import lineitems as LI
 from adcast.operators import resolve, sheets, sync
+from adcast.operators.payloads import readable_id
 from adcast.plans import defaults as D
-from adcast.plans.sheet_jobs import checked_events, checked_regular
+from adcast.plans.sheet_jobs import checked_events, checked_regular, event_payloads, regular_payloads
 from adcast.session import checkpointed, shared_dir
 from adcast.sources import versioned
 from adcast.sources.tables import (EVENT_SHEET_COLUMNS, ORDER_SHEET_COLUMNS,
@@ -33,9 +34,9 @@ def work_dir(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or os.path.join(shared_dir(spark), "adcast", "uploads")
 
 
-def _publish(changes: DataFrame, transport: sync.Transport, work: str) -> DataFrame:
+def _publish(changes: DataFrame, transport: sync.Transport, work: str, in_order: bool = False) -> DataFrame:
     sync.write_outbox(changes, work)
-    return sync.publish_changes(changes, transport, work)
+    return sync.publish_changes(changes, transport, work, in_order=in_order)
 
 
 # --------------------------------------------------------------------------
@@ -50,12 +51,12 @@ def upload_orders(spark: SparkSession, root: str, transport: sync.Transport,
     plan = sync.plan_orders(t.order_sheet, t.directory)
     plan.filter(F.col("action") == "REJECT").write.mode("overwrite").parquet(
         os.path.join(work, "order_rejects"))
-    changes = sync.outbox(sync.order_records(plan), "orders", "ORDER")
+    changes = sync.order_changes(plan)
     outcomes = _publish(changes, transport, work)
     sent = sync.outcomes_by_row(changes, outcomes).drop("sheet", "failed")
     failed = plan.filter(F.col("action") == "FAIL").select(
         "row_no", F.lit(None).cast("long").alias("entity_id"), "error")
-    per_row = sent.unionByName(failed)
+    per_row = sent.unionByName(failed).unionByName(sync.unreadable_orders(plan))
     resolved = plan.filter(F.col("action").isin("CREATE", "UPDATE")).select(
         "row_no", *[F.col(f"{p}_id").cast("string").alias(f"_{p}_id") for p, _ in resolve.PARTIES])
     sheet = (t.order_sheet.join(resolved, "row_no", "left")
@@ -84,11 +85,15 @@ def apply_created_orders(orders: DataFrame, sheet: DataFrame, per_row: DataFrame
 # line items
 
 def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
-                        records: DataFrame, raw: DataFrame, transport: sync.Transport, work: str,
+                        payloads: DataFrame, raw: DataFrame, transport: sync.Transport, work: str,
                         links: bool) -> DataFrame:
-    """Send line items then their links; per-row (row_no, entity_id, error)."""
-    valid = gated.filter(F.col("outcome") == "VALID").select("row_no")
-    li_changes = sync.line_item_outbox(records.join(valid, "row_no", "left_semi"), sheet_name)
+    """Send line items then their links; per-row (row_no, entity_id, error).
+
+    VALID rows whose line-item id can't be read are rejected, never sent as creates.
+    """
+    rejects = gated.filter((F.col("outcome") == "VALID") & ~readable_id())
+    rejects.select(*raw.columns).write.mode("overwrite").parquet(os.path.join(work, f"{sheet_name}_rejects"))
+    li_changes = sync.line_item_outbox(payloads, sheet_name)
     li_out = _publish(li_changes, transport, work)
     per_row = sync.outcomes_by_row(li_changes, li_out).drop("sheet", "failed")
     if links:
@@ -96,7 +101,7 @@ def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
         link_rows = (sheets.creative_links(raw, sheet_name).join(ok, "row_no")
                      .withColumn("line_item_id", F.coalesce("line_item_id", "_li")).drop("_li"))
         link_changes = sync.link_outbox(link_rows, sheet_name)
-        link_out = _publish(link_changes, transport, work)
+        link_out = _publish(link_changes, transport, work, in_order=True)
         sync.store_links(link_changes, link_out, os.path.join(work, "creative_links"))
         link_errors = (sync.outcomes_by_row(link_changes, link_out)
                        .select("row_no", F.col("error").alias("_link_error")))
@@ -107,7 +112,9 @@ def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
                            F.coalesce("error", "_link_error", "_bad_link").alias("error")))
     invalid = gated.filter(F.col("outcome") == "INVALID").select(
         "row_no", F.lit(None).cast("long").alias("entity_id"), "error")
-    return per_row.unionByName(invalid)
+    unreadable = rejects.select("row_no", F.lit(None).cast("long").alias("entity_id"),
+                                F.lit("BAD_LINE_ITEM_ID").alias("error"))
+    return per_row.unionByName(invalid).unionByName(unreadable)
 
 
 def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
@@ -128,13 +135,15 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
                                               resolve.geo_dim(t.geo_places), t.presets,
                                               use_given_order_id=use_given_order_id))
     gated = LI.regular_gate(checked, as_of, lead_days)
-    records = LI.regular_records(checked)
-    per_row = _line_item_outcomes(spark, "regular", gated, records, raw, transport, work, True)
-    built = records.select("row_no", F.col("order_id").cast("string").alias("_order"))
-    sheet = (raw.join(built, "row_no", "left")
-             .withColumn("order_id", F.coalesce("_order", "order_id")).drop("_order")
-             .withColumn("line_item_type", line_item_type("line_item_type"))
-             .withColumn("goal", F.replace(F.col("goal"), F.lit(","), F.lit(""))))
+    payloads = regular_payloads(t, checked, gated)
+    per_row = _line_item_outcomes(spark, "regular", gated, payloads, raw, transport, work, True)
+    # Only rows that were sent get their order, type and goal as they went out.
+    sent = payloads.select("row_no", F.col("orderId").cast("string").alias("_order"))
+    went = F.col("_order").isNotNull()
+    sheet = (raw.join(sent, "row_no", "left").withColumns({
+        "order_id": F.coalesce("_order", "order_id"),
+        "line_item_type": F.when(went, line_item_type("line_item_type")).otherwise(F.col("line_item_type")),
+        "goal": F.when(went, F.replace(F.col("goal"), F.lit(","), F.lit(""))).otherwise(F.col("goal"))}).drop("_order"))
     written = sync.record_outcomes(sheet, per_row, as_of.date(), D.LINE_ITEM_URL,
                                    id_column="line_item_id", url_column="line_item_url")
     sync.write_sheet(written, list(REGULAR_SHEET_COLUMNS), os.path.join(work, "regular_sheet"))
@@ -142,15 +151,17 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
 
 
 def upload_events(spark: SparkSession, root: str, transport: sync.Transport,
-                  as_of: dt.datetime = D.SHEET_AS_OF, lead_days: int = D.LEAD_DAYS,
+                  as_of: dt.datetime = D.SHEET_AS_OF, lead_days: int | None = None,
                   out_dir: str | None = None, orders: DataFrame | None = None,
                   legacy: bool = False) -> DataFrame:
     """Sync the event sheet; returns the written-back sheet.
 
     ``legacy`` applies the older rules: unknown channels are dropped instead
     of failing the row, a given order id is ignored (the order is found by
-    name), and no creative links are sent.
+    name), rows are due 3 days ahead, and no creative links are sent.
     """
+    if lead_days is None:
+        lead_days = D.LEGACY_LEAD_DAYS if legacy else D.LEAD_DAYS
     t = Tables(spark, root)
     work = work_dir(spark, out_dir)
     raw = t.event_sheet
@@ -161,8 +172,8 @@ def upload_events(spark: SparkSession, root: str, transport: sync.Transport,
         table._cache["ad_orders"] = orders
     checked = checkpointed(checked_events(table, **options))
     gated = LI.event_gate(checked, as_of, lead_days)
-    records = LI.event_records(checked)
-    per_row = _line_item_outcomes(spark, "events", gated, records, raw, transport, work,
+    payloads = event_payloads(t, checked, gated)
+    per_row = _line_item_outcomes(spark, "events", gated, payloads, raw, transport, work,
                                   links=not legacy)
     names = checked.select("row_no", "refreshed_name")
     sheet = (raw.join(names, "row_no", "left")

@@ -57,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
         ctx_dir = spark.sparkContext.getCheckpointDir()
         if ctx_dir:
             return ctx_dir.rsplit("/", 1)[0]
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf_dir = tempfile.mkdtemp(prefix="adcast-checkpoints-")
         spark.sparkContext.setCheckpointDir(conf_dir)
     elif not spark.sparkContext.getCheckpointDir():

@@ -13,21 +13,18 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adcast.functions.text import fold_key
 
-# Bits of monotonically_increasing_id holding the row index inside a partition.
-_ROW_BITS = (1 << 33) - 1
-
 
 def read_config_table(spark: SparkSession, path: str) -> DataFrame:
     """A sheet export as strings plus ``row_no`` (sheet row; data from 3).
 
-    Files are read whole (multi-line CSV is not split), so each file is one
-    partition and the row index inside it is the row's position in the
+    ``path`` may hold many exports.  Files are read whole (multi-line CSV is not
+    split), so a row's place after its file's first row is its position in the
     sheet.  The description row is dropped.  The CSV reader gives null for
     an empty cell; a cell is restored to '' when a later cell of its row
     holds a value, because only trailing cells of a sheet row are truly
@@ -36,8 +33,10 @@ def read_config_table(spark: SparkSession, path: str) -> DataFrame:
     raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
            .csv(path))
     cols = raw.columns
-    pos = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS))
-    rows = raw.select(*cols, (pos + 2).alias("row_no")).filter(F.col("row_no") >= 3)
+    # Small files can share a partition, so rows are counted from the first one of their file.
+    placed = raw.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"))
+    first = F.min("_at").over(Window.partitionBy("_file"))
+    rows = placed.select(*cols, (F.col("_at") - first + 2).alias("row_no")).filter(F.col("row_no") >= 3)
     restored = []
     for i, c in enumerate(cols):
         later = [F.col(x).isNotNull() for x in cols[i + 1:]]
@@ -96,9 +95,10 @@ def read_report(spark: SparkSession, path: str, keep_metric: bool = False) -> Da
 
 
 def read_ad_units(spark: SparkSession, path: str) -> DataFrame:
-    """The ad-unit export: path, id text and impressions text, all strings."""
+    """The ad-unit export: path, id text and impressions text, all strings, and ``file_order``."""
     raw = spark.read.option("header", True).option("escape", '"').csv(path)
-    return raw.toDF("ad_unit", "ad_unit_code", "total_impressions")
+    order = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("row"))
+    return raw.select("*", order.alias("file_order")).toDF("ad_unit", "ad_unit_code", "total_impressions", "file_order")
 
 
 _PLACE = T.StructType([T.StructField("id", T.LongType()), T.StructField("type", T.StringType()),

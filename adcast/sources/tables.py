@@ -157,13 +157,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def file_position() -> Column:
+def file_position(export: DataFrame) -> Column:
     """Position of a row in its export: file, then row inside the file.
 
     Exports such as the ad-unit list carry no row number, yet "the row latest
     in the file wins" is part of their meaning; Parquet's row index keeps
-    that order without a single-partition scan.
+    that order without a single-partition scan.  Readers of other formats add
+    it as the column ``file_order``.
     """
+    if "file_order" in export.columns:
+        return F.col("file_order")
     return F.struct(F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.row_index").alias("row"))
 
@@ -180,13 +183,14 @@ class Tables:
     def settled(self) -> DataFrame:
         """Settled delivery.
 
-        When the session names a published settled table
-        (``adcast.settled.path``, written by ``ingest_delivery``), its latest
-        version is read, so date-ranged reports prune day partitions;
+        When the session names a published settled table for this folder
+        (``adcast.settled.path``, written by ``ingest_delivery``, with the folder
+        in ``adcast.settled.root``), its latest version is read, so date-ranged
+        reports prune day partitions;
         otherwise the raw rows are settled on the fly.
         """
         path = self.spark.conf.get("adcast.settled.path", None)
-        if path:
+        if path and self.spark.conf.get("adcast.settled.root", None) == self.root:
             from adcast.sources import versioned
             published = versioned.read_latest(self.spark, path, DELIVERY)
             if published is not None:

@@ -31,16 +31,24 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from adcast.operators.settle import GRAIN, SETTLED_COLUMNS, settle, valid_rows
-from adcast.sources.tables import DELIVERY
+from adcast.session import checkpointed
+from adcast.sources.tables import DELIVERY, table_path
 
 
 def read_delivery_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None
                          ) -> DataFrame:
-    """The delivery table of ``root`` as a stream of new files."""
-    reader = spark.readStream.schema(DELIVERY).option("pathGlobFilter", "delivery*.parquet")
+    """The delivery table of ``root`` as a stream of new files.
+
+    The table may be a folder of part files (``delivery.parquet/``) or files
+    named ``delivery*.parquet`` that land in ``root``.
+    """
+    reader = spark.readStream.schema(DELIVERY)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, "delivery"))
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).isDirectory(folder):
+        return reader.parquet(table_path(root, "delivery"))
+    return reader.option("pathGlobFilter", "delivery*.parquet").parquet(root)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -123,12 +131,13 @@ def settle_stream(stream: DataFrame, out_dir: str, buckets: int = 1) -> str:
     return table
 
 
-def accepted_before_close(lateness_days: int) -> F.Column:
-    """A row counts for its day when reported by the day's end plus the allowed lateness."""
-    close = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1 + lateness_days))
-    return F.col("reported_at") <= close
+def closing(lateness_days: int) -> F.Column:
+    """When a day closes: its end plus the allowed lateness."""
+    return F.col("day").cast("timestamp_ntz") + F.make_dt_interval(F.lit(1 + lateness_days))
 
 
+LAST_REPORT_SCHEMA = T.StructType([T.StructField("reported_at", DELIVERY["reported_at"].dataType),
+                                   T.StructField("batch", T.LongType())])
 TOTALS_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                               T.StructField("line_item_id", T.LongType()),
                               T.StructField("impressions", T.LongType())])
@@ -139,29 +148,53 @@ def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3,
     """Daily impressions per line item from rows reported before their day closed.
 
     Rows reported after the day closed are not counted (the late-row audit
-    covers them).  Accepted rows are settled among themselves, then the
-    touched days' totals are rewritten.  Returns the totals table path.
+    covers them).  Accepted rows are settled among themselves.  A day's totals
+    are published once a row reported after its closing has been read, or when
+    the input ends; an accepted row read later corrects them.  Returns the
+    totals table path.
     """
     accepted = os.path.join(out_dir, "accepted")
     totals = os.path.join(out_dir, "totals")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = valid_rows(batch).filter(accepted_before_close(lateness_days)).select(*SETTLED_COLUMNS)
-        keys = _settled_rows_upsert(rows, accepted, os.path.join(out_dir, "_staging_rows"),
-                                    batch_id, buckets)
-        days = keys.select("day").distinct()
-        touched = spark.read.schema(SETTLED_TABLE_SCHEMA).parquet(accepted).join(
-            days, "day", "left_semi")
-        daily = (touched.groupBy("day", "line_item_id")
-                 .agg(F.sum("impressions").alias("impressions")))
-        stage = os.path.join(out_dir, "_staging_totals", f"batch={batch_id}")
+    reports = os.path.join(out_dir, "last_report")
+
+    def last_report(spark: SparkSession, before: int | None = None) -> dt.datetime | None:
+        """The latest report time read so far, or by the batches before one."""
+        seen = read_table(spark, reports, LAST_REPORT_SCHEMA)
+        if seen is None:
+            return None
+        return (seen if before is None else seen.filter(F.col("batch") < before)).agg(F.max("reported_at")).first()[0]
+
+    def publish(days: DataFrame, name: str) -> None:
+        spark = days.sparkSession
+        daily = (spark.read.schema(SETTLED_TABLE_SCHEMA).parquet(accepted).join(days, "day", "left_semi")
+                 .groupBy("day", "line_item_id").agg(F.sum("impressions").alias("impressions")))
+        stage = os.path.join(out_dir, "_staging_totals", name)
         daily.write.mode("overwrite").parquet(stage)
         (spark.read.parquet(stage).select("day", "line_item_id", "impressions")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(totals))
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        (batch.agg(F.max("reported_at").alias("reported_at")).withColumn("batch", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(reports))
+        rows = (valid_rows(batch).filter(F.col("reported_at") <= closing(lateness_days)).select(*SETTLED_COLUMNS))
+        touched = checkpointed(_settled_rows_upsert(rows, accepted, os.path.join(out_dir, "_staging_rows"),
+                                                    batch_id, buckets).select("day").distinct())
+        now, earlier = last_report(spark), last_report(spark, batch_id)
+        if now is None:
+            return
+        days = spark.read.schema(SETTLED_TABLE_SCHEMA).parquet(accepted).select("day").distinct()
+        closed = days.filter(closing(lateness_days) < F.lit(now).cast("timestamp_ntz"))
+        newly = closed if earlier is None else closed.filter(
+            closing(lateness_days) >= F.lit(earlier).cast("timestamp_ntz"))
+        publish(newly.unionByName(closed.join(touched, "day", "left_semi")).distinct(), f"batch={batch_id}")
+
     run_stream(stream, handle, os.path.join(out_dir, "_checkpoint"))
+    spark = stream.sparkSession
+    if (now := last_report(spark)) is not None:  # the input has ended, so the days still open are published too
+        days = spark.read.schema(SETTLED_TABLE_SCHEMA).parquet(accepted).select("day").distinct()
+        publish(days.filter(closing(lateness_days) >= F.lit(now).cast("timestamp_ntz")), "end")
     return totals
 
 

@@ -43,6 +43,7 @@ def test_reports_read_published_settled_table(spark, small_root, scratch):
     import os
     J.ingest_delivery(spark, small_root, out_dir=scratch)
     spark.conf.set("adcast.settled.path", os.path.join(scratch, "settled"))
+    spark.conf.set("adcast.settled.root", small_root)
     try:
         start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 31)
         df = J.delivery_report(spark, small_root, start, end)

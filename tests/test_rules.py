@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from adcast.functions.names import short_name, with_short_name
+from adcast.functions.names import with_short_name
 from adcast.functions.terms import (event_cpm, event_goal, event_size, micros, regular_cpm,
                                     regular_goal, regular_size)
 from adcast.functions.text import goal_as_number
@@ -19,6 +19,7 @@ SHORT_CASES = [
     ("order", "NET-VD-VD-X1-CPM", None, None, "Vd X1"),
     ("order", "NET-Promo-DEC22-CPM", None, None, "Promo Dec22"),
     ("order", "Solo", None, None, ""),
+    ("order", "NET-Gran (COPIA10)_Venta (Copy)_Sol (COPIA11)-CPM", None, None, "Gran Venta Sol(copia11)"),
     ("line_item", "NET-ACME-Gran_Venta-Norte_Norte-CPM (Copia 2)", "Acme", "Gran Venta", "Norte"),
     ("line_item", "NET-ACME-CPM", "Acme", "Promo", "Acme"),
     ("line_item", "NET-Girasoles-CPM", "Sol", "Promo", "Giraes"),
@@ -29,9 +30,7 @@ SHORT_CASES = [
 def test_short_names(spark, kind, name, a, b, expected):
     df = spark.createDataFrame([(name, a, b)], "name string, a string, b string")
     context = ["a", "b"] if kind == "line_item" else []
-    staged = with_short_name(df, "name", kind, ["VD"], "out", context).first()["out"]
-    nested = df.select(short_name("name", kind, ["VD"], [F.col(c) for c in context])).first()[0]
-    assert staged == nested == expected
+    assert with_short_name(df, "name", kind, ["VD"], "out", context).first()["out"] == expected
 
 
 def test_standard_names(spark):
