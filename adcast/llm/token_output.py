@@ -65,10 +65,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     Filter on ``doc_id`` to read only the stripes that may hold a document.
     """
     files = spark.read.schema(TOKENS).orc(path)
-    # One row for each written part, so the running total is over a few rows.
+    # One short row for each task that wrote, so the running total is over a few rows and fits a broadcast.
     parts = (files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
              .withColumn("before", F.sum("total").over(Window.orderBy("part")) - F.col("total")))
-    return (files.join(parts.select("part", "before"), "part")
+    return (files.join(F.broadcast(parts.select("part", "before")), "part")
             .select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids"))
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -40,22 +41,44 @@ class PieceEncoder:
         self.keeps_space = keeps_space
         self.known: dict[bytes, bytes] = {}
         self.size = 0
+        # Both vocabularies write a byte as one character, besides the mark at a word's end.
+        vocabulary = self.tokenizer.get_vocab()
+        self.bytes_of = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, k in vocabulary.items():
+            self.bytes_of[k] = len(token.removesuffix("</w>"))
 
     def _library(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode("utf-8", "replace") for t in texts],
                                                  add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _in_one_call(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each of ``pieces``, encoded as one text and told apart by the bytes that each id stands for."""
+        sizes = [len(p) if self.keeps_space or p.isascii() else
+                 len(unicodedata.normalize("NFC", p.decode("utf-8", "replace")).lower().encode()) for p in pieces]
+        ids = self._library([(b"" if self.keeps_space else b" ").join(pieces)])[0]
+        reach, ends = np.cumsum(self.bytes_of[np.frombuffer(ids, dtype="<u4")]), np.cumsum(sizes)
+        last = np.searchsorted(reach, ends)
+        if not len(reach) or reach[-1] != ends[-1] or (reach[last] != ends).any():
+            return self._library(pieces)
+        cuts = [0, *(4 * last + 4).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def _learn(self, pieces: set[bytes]) -> None:
         """Add the ids of ``pieces``; a full stop or comma after a letter is a piece of its own."""
-        ended = [p for p in pieces if ENDS_PLAIN.search(p)]
+        ended = [p for p in pieces if p[-1:] in b".," and ENDS_PLAIN.search(p)]
         stems = (pieces.difference(ended) | {p[:-1] for p in ended} | {p[-1:] for p in ended}) - self.known.keys()
-        stems = list(stems)
-        for start in range(0, len(stems), 20_000):
-            part = stems[start:start + 20_000]
-            self.known.update(zip(part, self._library(part)))
+        if self.keeps_space:
+            joined = [p for p in stems if p[:1] == b" " and not p.isspace()]
+        else:
+            joined = [p for p in stems if p.isascii() or not WIDE_SPACE.search(p)]
+        for start in range(0, len(joined), 2_000):
+            part = joined[start:start + 2_000]
+            self.known.update(zip(part, self._in_one_call(part)))
+        alone = list(stems.difference(joined))
+        self.known.update(zip(alone, self._library(alone)))
         self.known.update((p, self.known[p[:-1]] + self.known[p[-1:]]) for p in ended)
-        self.size += sum(len(p) + len(self.known[p]) + 180 for p in pieces)
+        self.size += 5 * sum(map(len, pieces)) + 150 * len(pieces)  # at most an id of four bytes for each byte
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of every text, four bytes each."""
