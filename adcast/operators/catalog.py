@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from adcast.functions.names import with_short_name
 from adcast.functions.text import cut_date
+from adcast.operators.delivery import in_range
 from adcast.session import checkpointed
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -97,7 +98,7 @@ def earliest_start(tab: DataFrame, min_date: dt.date) -> dt.date:
 # Reports: what delivered in a day range
 
 def delivered_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
-                   start: dt.date, end: dt.date, order_ids: DataFrame | None = None,
+                   start: dt.date | None, end: dt.date | None, order_ids: DataFrame | None = None,
                    blocked_order_ids: Sequence[int] = ()) -> DataFrame:
     """Distinct keys with delivery rows in [start, end], test orders left out.
 
@@ -106,7 +107,7 @@ def delivered_keys(delivery: DataFrame, orders: DataFrame, keys: Sequence[str],
     ``blocked_order_ids`` are always left out.  The day range is a literal
     filter, so a day-partitioned fact table is pruned at the scan.
     """
-    rows = delivery.filter(F.col("day").between(F.lit(start), F.lit(end)))
+    rows = delivery.filter(in_range(start, end))
     if blocked_order_ids:
         rows = rows.filter(~F.col("order_id").isin(list(blocked_order_ids)))
     real = orders.filter(~F.lower("order_name").contains("test")).select("order_id")

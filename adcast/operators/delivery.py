@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from adcast.functions.text import cut_date, iso_date, digits_to_long
 
 
-def _in_range(start: dt.date | None, end: dt.date | None):
-    cond = F.lit(True)
+def in_range(start: dt.date | None, end: dt.date | None):
+    """Whether ``day`` is in [start, end]; a null bound leaves that side open."""
+    cond = F.col("day").isNotNull()
     if start is not None:
         cond = cond & (F.col("day") >= F.lit(start))
     if end is not None:
@@ -40,7 +41,7 @@ def report(facts: DataFrame, dimensions: list[str], metrics: list[str],
     aggregate so lookups meet one row per group; ``where`` is an optional
     filter applied before aggregating.
     """
-    rows = facts.filter(_in_range(start, end))
+    rows = facts.filter(in_range(start, end))
     if where is not None:
         rows = rows.filter(where)
     out = rows.groupBy(*dimensions).agg(*[F.sum(m).alias(m) for m in metrics])
@@ -52,7 +53,7 @@ def report(facts: DataFrame, dimensions: list[str], metrics: list[str],
 def delivery_report(settled: DataFrame, orders: DataFrame, line_items: DataFrame,
                     creatives: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Impressions by order, line item and creative over [start, end], with names."""
-    totals = (settled.filter(_in_range(start, end))
+    totals = (settled.filter(in_range(start, end))
               .groupBy("order_id", "line_item_id", "creative_id")
               .agg(F.sum("impressions").alias("impressions")))
     return (totals
@@ -66,7 +67,7 @@ def delivery_report(settled: DataFrame, orders: DataFrame, line_items: DataFrame
 def active_entities(settled: DataFrame, as_of: dt.date, days: int = 8) -> DataFrame:
     """Order, line item and creative triples that delivered in [as_of - days, as_of]."""
     start = as_of - dt.timedelta(days=days)
-    return (settled.filter(_in_range(start, as_of))
+    return (settled.filter(in_range(start, as_of))
             .groupBy("order_id", "line_item_id", "creative_id")
             .agg(F.sum("impressions").alias("impressions_in_window")))
 
@@ -110,7 +111,7 @@ def state_of_place(geo_places: DataFrame) -> DataFrame:
 def delivery_by_state_device(settled: DataFrame, geo_places: DataFrame,
                              start: dt.date, end: dt.date) -> DataFrame:
     """Impressions by state and device over [start, end]; cities counted in their state."""
-    by_place = (settled.filter(_in_range(start, end))
+    by_place = (settled.filter(in_range(start, end))
                 .groupBy("location_id", "device_category_id")
                 .agg(F.sum("impressions").alias("impressions")))
     places = geo_places.dropDuplicates(["location_id"])

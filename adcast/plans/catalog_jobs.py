@@ -103,18 +103,18 @@ def refresh_scope(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,
 # --------------------------------------------------------------------------
 # reports
 
-def rollup_order_goals(spark: SparkSession, root: str, start: dt.date = D.REPORT_START,
-                       end: dt.date = D.REPORT_END) -> DataFrame:
+def rollup_order_goals(spark: SparkSession, root: str, start: dt.date | None = None,
+                       end: dt.date | None = None) -> DataFrame:
     """Goals of the line items that delivered in range, summed up to their order."""
     t = Tables(spark, root)
     return (C.order_report(t.delivery, t.ad_orders, t.ad_line_items, start, end)
             .select("order_name", "order_id", "order_start_date", "order_end_date", "goal_total"))
 
 
-def clean_line_item_report(spark: SparkSession, root: str, start: dt.date = D.REPORT_START,
-                           end: dt.date = D.REPORT_END,
+def clean_line_item_report(spark: SparkSession, root: str, start: dt.date | None = None,
+                           end: dt.date | None = None,
                            blocked_order_ids: Sequence[int] = ()) -> DataFrame:
-    """Cleaned line-item report over [start, end], test and blocked orders removed."""
+    """Cleaned line-item report over [start, end] (by default all days), test and blocked orders removed."""
     t = Tables(spark, root)
     return C.clean_line_item_report(t.delivery, t.ad_orders, t.ad_line_items, t.directory,
                                     start, end, blocked_order_ids=blocked_order_ids)

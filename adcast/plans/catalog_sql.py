@@ -133,14 +133,15 @@ SELECT order_id, s AS range_start, DATE '{D.AS_OF}' AS range_end FROM scope_ids,
 _REAL_ORDERS = "SELECT order_id FROM ad_orders WHERE NOT contains(lower(order_name), 'test')"
 
 
-def _keys(cols: str, start: str, end: str, orders: str | None = None) -> str:
+def _keys(cols: str, start: str | None = None, end: str | None = None, orders: str | None = None) -> str:
     limit = f" AND order_id IN ({orders})" if orders else ""
-    return (f"SELECT DISTINCT {cols} FROM delivery WHERE day BETWEEN {start} AND {end}"
+    days = f"BETWEEN {start} AND {end}" if start else "IS NOT NULL"
+    return (f"SELECT DISTINCT {cols} FROM delivery WHERE day {days}"
             f" AND order_id IN ({_REAL_ORDERS}){limit}")
 
 
 ROLLUP_ORDER_GOALS_SQL = f"""
-WITH k AS ({_keys("order_id, line_item_id", f"DATE '{D.REPORT_START}'", f"DATE '{D.REPORT_END}'")})
+WITH k AS ({_keys("order_id, line_item_id")})
 SELECT o.order_name, o.order_id, split_part(o.order_start, 'T', 1) AS order_start_date,
        split_part(o.order_end, 'T', 1) AS order_end_date,
        sum(CASE WHEN l.goal_quantity IS NULL THEN 0 WHEN l.goal_quantity = 'Unlimited' THEN -1
@@ -167,8 +168,7 @@ def _line_item_rows(keys: str) -> str:
 
 
 CLEAN_LINE_ITEM_REPORT_SQL = f"""
-SELECT * FROM {_line_item_rows(_keys("order_id, line_item_id", f"DATE '{D.REPORT_START}'",
-                                      f"DATE '{D.REPORT_END}'"))}
+SELECT * FROM {_line_item_rows(_keys("order_id, line_item_id"))}
 """
 
 

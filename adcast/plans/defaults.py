@@ -1,14 +1,7 @@
-"""Default parameters of the scheduled jobs.
-
-Delivery in the shared tables spans 2023-01-01 to 2024-06-30; reports that
-take a date range default to that whole span so they cover every fact row.
-"""
+"""Default parameters of the scheduled jobs."""
 
 import datetime as dt
 
-REPORT_START = dt.date(2023, 1, 1)
-REPORT_END = dt.date(2024, 6, 30)
-
 # The "today" of catalog refreshes and delivery audits.
 AS_OF = dt.date(2024, 3, 31)
 # Earliest day a catalog refresh reads.

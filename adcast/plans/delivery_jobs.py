@@ -81,7 +81,7 @@ def ingest_delivery(spark: SparkSession, root: str, out_dir: str | None = None)
 DELIVERY_REPORT_SQL = f"""
 WITH {SETTLED_CTE},
 t AS (SELECT order_id, line_item_id, creative_id, sum(impressions)::BIGINT AS impressions
-      FROM settled WHERE day BETWEEN DATE '{D.REPORT_START}' AND DATE '{D.REPORT_END}'
+      FROM settled WHERE day IS NOT NULL
       GROUP BY ALL)
 SELECT t.order_id, t.line_item_id, t.creative_id, o.order_name, l.line_item_name,
        c.creative_name, t.impressions
@@ -91,9 +91,9 @@ FROM t LEFT JOIN ad_orders o USING (order_id)
 """
 
 
-def delivery_report(spark: SparkSession, root: str, start: dt.date = D.REPORT_START,
-                    end: dt.date = D.REPORT_END) -> DataFrame:
-    """Settled impressions by order, line item and creative over [start, end]."""
+def delivery_report(spark: SparkSession, root: str, start: dt.date | None = None,
+                    end: dt.date | None = None) -> DataFrame:
+    """Settled impressions by order, line item and creative over [start, end], by default all days."""
     t = Tables(spark, root)
     return delivery.delivery_report(t.settled, t.ad_orders, t.ad_line_items,
                                     t.ad_creatives, start, end)
@@ -155,7 +155,7 @@ r AS (
               WHEN g.location_type = 'CITY' THEN g.canonical_parent_id END AS state_id,
          s.device_category_id, s.impressions
   FROM settled s LEFT JOIN g USING (location_id)
-  WHERE s.day BETWEEN DATE '{D.REPORT_START}' AND DATE '{D.REPORT_END}'),
+  WHERE s.day IS NOT NULL),
 a AS (SELECT state_id, device_category_id, sum(impressions)::BIGINT AS impressions
       FROM r GROUP BY ALL)
 SELECT a.state_id, g.display_name AS state_name, a.device_category_id, a.impressions,
@@ -165,8 +165,8 @@ FROM a LEFT JOIN g ON g.location_id = a.state_id
 """
 
 
-def delivery_by_state_device(spark: SparkSession, root: str, start: dt.date = D.REPORT_START,
-                             end: dt.date = D.REPORT_END) -> DataFrame:
+def delivery_by_state_device(spark: SparkSession, root: str, start: dt.date | None = None,
+                             end: dt.date | None = None) -> DataFrame:
     """Impressions by state and device; cities count in their state."""
     t = Tables(spark, root)
     return delivery.delivery_by_state_device(t.settled, t.geo_places, start, end)

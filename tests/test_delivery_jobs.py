@@ -47,8 +47,7 @@ def test_reports_read_published_settled_table(spark, small_root, scratch):
     try:
         start, end = dt.date(2024, 1, 1), dt.date(2024, 1, 31)
         df = J.delivery_report(spark, small_root, start, end)
-        sql = J.DELIVERY_REPORT_SQL.replace(str(J.D.REPORT_START), str(start)).replace(
-            str(J.D.REPORT_END), str(end))
+        sql = J.DELIVERY_REPORT_SQL.replace("day IS NOT NULL", f"day BETWEEN DATE '{start}' AND DATE '{end}'")
         assert_same(df, small_root, sql)
         plan = io.StringIO()
         with contextlib.redirect_stdout(plan):
