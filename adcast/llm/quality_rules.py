@@ -9,6 +9,7 @@ language's model has at most 2^20 entries, however large the corpus.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,11 @@ class GramModel:
             wanted = wanted & ((1 << _BITS * (k - 1)) - 1)
         return out
 
+    @cached_property
+    def costs(self) -> np.ndarray:
+        """Negative log probabilities of all possible n-grams (4 MB), worked out on first use in a process."""
+        return -self.log_probabilities(np.arange(1 << _BITS * ORDER)).astype(np.float32)
+
 
 def log_perplexity(text: bytes, lang: str, models: dict[str, GramModel]) -> float:
     """Mean negative log probability of a text's characters in its language.
@@ -114,12 +120,12 @@ def log_perplexity(text: bytes, lang: str, models: dict[str, GramModel]) -> floa
     grams, own = packed_grams(text), models[lang]
     starts = np.arange(0, len(grams), BLOCK)
     sizes = np.diff(np.append(starts, len(grams)))
-    cost = -np.add.reduceat(own.log_probabilities(grams), starts)
+    cost = np.add.reduceat(own.costs[grams], starts, dtype=np.float64)
     odd = cost > 1.1 * own.usual * sizes
     if odd.any() and len(models) > 1:
         part = grams[np.repeat(odd, sizes)]
         begins = np.append(0, np.cumsum(sizes[odd])[:-1])
-        others = [-np.add.reduceat(m.log_probabilities(part), begins) * (own.usual / m.usual)
+        others = [np.add.reduceat(m.costs[part], begins, dtype=np.float64) * (own.usual / m.usual)
                   for k, m in models.items() if k != lang and m.usual]
         cost[odd] = np.minimum.reduce([cost[odd], *others])
     return float(cost.sum() / len(grams))
@@ -188,10 +194,12 @@ def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
-    models = language_models(texts)
+    shared = docs.sparkSession.sparkContext.broadcast(language_models(texts))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def make():
+        models = shared.value
+
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = text_bytes(batch["text"])
             counts = [pa.array(x, pa.int64()) for x in zip(*map(text_counts, found))]
