@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcast.llm.common import map_texts, staged, table, text_bytes
+from adcast.llm.common import broadcast_if_small, map_texts, staged, table, text_bytes
 
 ORDER = 4
 MIN_WORDS = 50
@@ -26,6 +26,8 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 3.0
 #: Characters that are judged together when a text may hold several languages.
 BLOCK = 256
+#: Bands of up to this many languages are broadcast (under 1 MB), so a language with most texts isn't one task's work.
+BROADCAST_LANGUAGES = 10_000
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SYMBOLS = b"#*$%&|<>"
 _BITS = 5
@@ -213,13 +215,14 @@ def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     scored = scored.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    usual = (scored.filter("not base_failed").groupBy("lang")
-             .agg(quartiles.alias("q"), F.percentile_approx("word_chars", 0.5, 10_000).alias("usual_chars")))
+    usual = staged(scored.filter("not base_failed").groupBy("lang")
+                   .agg(quartiles.alias("q"), F.percentile_approx("word_chars", 0.5, 10_000).alias("usual_chars")),
+                   "language-bands")
     # A mean over fewer characters strays further, by the root of their number.
     stray = F.greatest(F.lit(1.0), F.sqrt(F.col("usual_chars") / F.greatest("word_chars", F.lit(1))))
     width = band_width * (F.col("q")[1] - F.col("q")[0]) * stray + 1e-9
     inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
-    return (scored.join(usual, "lang", "left")
+    return (scored.join(broadcast_if_small(usual, usual.count(), BROADCAST_LANGUAGES), "lang", "left")
             .withColumns({"lowest": F.col("q")[0] - width, "highest": F.col("q")[1] + width})
             .select("doc_id", *names, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
                     "log_perplexity", "lowest", "highest"))
