@@ -9,6 +9,7 @@ of the nearest block that the first pass decided.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -38,6 +39,19 @@ ARTICLE = frozenset(("article", "main"))
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: HTML lets these elements go without an end tag; each start tag here ends the open elements behind it.
+_BODIES = ("tbody", "thead", "tfoot")
+ENDS = {"li": ("li",), "option": ("option",), "optgroup": ("option", "optgroup"), "dt": ("dt", "dd"), "dd": ("dt", "dd"),
+        "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th", "caption"),
+        **dict.fromkeys(_BODIES, (*_BODIES, "tr", "caption")),
+        **dict.fromkeys("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form "
+                        "h1 h2 h3 h4 h5 h6 header hgroup hr main menu nav ol p pre search section table ul".split(), ("p",))}
+#: A tag ends nothing outside the innermost of these, which hold a list, a table or a cell of their own.
+_CELL = ("table", "td", "th", "caption")
+FENCES = {"li": ("ul", "ol", "menu", *_CELL), "dt": ("dl", *_CELL), "dd": ("dl", *_CELL), "table": (),
+          **dict.fromkeys(("tr", "td", "th", "caption", *_BODIES), ("table",))}
+#: What can stand in a head; any other start tag ends it.
+HEAD = frozenset("head base link meta title style script noscript template".split())
 LONG_BLOCK = 70
 MIN_STOP_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
@@ -50,6 +64,7 @@ class BlockParser(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is left out, whether it is an article
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
         self.skipped = self.articles = self.links = 0
         self.blocks: list[list] = [[[], 0, False]]
 
@@ -57,7 +72,24 @@ class BlockParser(HTMLParser):
         if self.blocks[-1][0]:
             self.blocks.append([[], 0, False])
 
+    def _end(self, tags: tuple[str, ...], fences: tuple[str, ...]) -> None:
+        """End the innermost element of each of ``tags`` within the fences, with all that was left open inside."""
+        found = [self.places[t][-1] for t in tags if self.places[t]]
+        if not found:
+            return
+        fence = max((self.places[t][-1] for t in fences if self.places[t]), default=-1)
+        first = min((k for k in found if k >= fence), default=len(self.open))
+        while len(self.open) > first:
+            tag, skip, article = self.open.pop()
+            self.places[tag].pop()
+            self.skipped -= skip
+            self.articles -= article
+
     def handle_starttag(self, tag, attrs):
+        if self.places["head"] and tag not in HEAD and not self.places["noscript"] and not self.places["template"]:
+            self._end(("head",), ())
+        if tag in ENDS:
+            self._end(ENDS[tag], FENCES.get(tag, _CELL))
         if tag == "br":
             self.handle_data(" ")
         if tag == "a":
@@ -72,6 +104,7 @@ class BlockParser(HTMLParser):
             self._cut()
             self.links = 0
         if tag != "p" or skip:
+            self.places[tag].append(len(self.open))
             self.open.append((tag, skip, tag in ARTICLE))
             self.skipped += skip
             self.articles += tag in ARTICLE
@@ -81,13 +114,8 @@ class BlockParser(HTMLParser):
             self.links = 0
         if tag not in INLINE:
             self._cut()
-        for k in range(len(self.open) - 1, max(-1, len(self.open) - 50), -1):
-            if self.open[k][0] == tag:  # what was left open inside ends too
-                for _, skip, article in self.open[k:]:
-                    self.skipped -= skip
-                    self.articles -= article
-                del self.open[k:]
-                break
+        # The end of a left-out part counts even if a table in it was never closed, so the text after it isn't lost.
+        self._end((tag,), () if tag in SKIPPED else FENCES.get(tag, _CELL))
 
     def handle_data(self, data):
         if not self.skipped:

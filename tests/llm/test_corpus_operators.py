@@ -178,6 +178,22 @@ def test_main_text_of_a_page():
     assert html_text.main_text("") == html_text.main_text("<nav>a</nav>") == ""
 
 
+@pytest.mark.parametrize("left_out", [
+    "<nav><ul>" + "<li>Home" * 200 + "</ul></nav>", "<select>" + "<option>One" * 200 + "</select>",
+    "<aside><table>" + "<tr><td>a<td>b" * 100 + "</table></aside>", "<ul><li class=ad>Buy<li>", '<p class="ad">Buy<p>',
+    "<dl><dt class=ad>Buy<dd>", "<table><tr class=ad><td>Buy<tr><td>", "<head><title>Fox</title><body>",
+    "<nav>" + "<div>" * 200 + "</nav>", "<nav><table>" + "<tr><td>Home" * 60 + "</nav>"])
+def test_text_after_elements_without_end_tags(left_out):
+    story = "It is the story of a fox and the hound that was in the woods for all of the night."
+    assert html_text.main_text(f"{left_out}{story}") == story
+
+
+def test_tags_end_nothing_outside_their_list_or_cell():
+    story = "It is the story of a fox and the hound that was in the woods for all of the night."
+    assert html_text.main_text(f"<ul><li class=ad>Buy<ul><li>{story}</ul>{story}<li>{story}</ul>") == story
+    assert html_text.main_text(f"<div><table class=ad><tr><td></div>{story}</table>{story}</div>") == story
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for job in (simhash.near_duplicates, line_dedup.drop_repeated_lines, quality_rules.judge_texts, license_scan.scan_notices,
