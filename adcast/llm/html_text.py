@@ -1,7 +1,7 @@
 """Main text of web pages by two passes over their blocks.
 
-Markup that can't hold the article (menus, forms, adverts, comments and the
-like) is left out while parsing.  The first pass then judges each block by its
+Markup that isn't the article (menus, forms, adverts, comments and the like) is
+left out while parsing, unless it holds the article.  The first pass then judges each block by its
 links, length and share of stop words.  Short or unclear blocks take the label
 of the nearest block that the first pass decided.
 """
@@ -30,7 +30,9 @@ al como con del el en entre esta este fue ha las lo los más me mi muy no nos pa
 """.split())
 SKIPPED = frozenset("script style noscript template svg math iframe object head nav header footer aside form button select "
                     "textarea dialog menu".split())
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Left-out elements whose content isn't shown as part of the page, whatever it holds.
+HIDDEN = frozenset("script style noscript template svg math iframe object select textarea".split())
+#: Whole class names, ids and roles that mark an element as no part of the article.
 SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement sponsored promo banner cookie cookies consent gdpr notice popup "
                           "modal sidebar comment comments disqus menu nav navbar navigation breadcrumb breadcrumbs footer header "
                           "related share sharing social newsletter subscribe login search widget contentinfo complementary "
@@ -63,9 +65,10 @@ class BlockParser(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, whether it is left out, whether it is an article
+        self.open: list[str] = []  # tags
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
-        self.skipped = self.articles = self.links = 0
+        self.left_out: list[int] = []  # places of the elements that are left out
+        self.links = 0
         self.blocks: list[list] = [[[], 0, False]]
 
     def _cut(self) -> None:
@@ -80,10 +83,9 @@ class BlockParser(HTMLParser):
         fence = max((self.places[t][-1] for t in fences if self.places[t]), default=-1)
         first = min((k for k in found if k >= fence), default=len(self.open))
         while len(self.open) > first:
-            tag, skip, article = self.open.pop()
-            self.places[tag].pop()
-            self.skipped -= skip
-            self.articles -= article
+            self.places[self.open.pop()].pop()
+        while self.left_out and self.left_out[-1] >= first:
+            self.left_out.pop()
 
     def handle_starttag(self, tag, attrs):
         if self.places["head"] and tag not in HEAD and not self.places["noscript"] and not self.places["template"]:
@@ -99,15 +101,19 @@ class BlockParser(HTMLParser):
                 self._cut()
             return
         named = [v for k, v in attrs if v and k in ("class", "id", "role")] if attrs and tag not in ("html", "body") else ()
-        skip = tag in SKIPPED or any(x in SKIPPED_NAMES for v in named for x in re.split(r"[^a-z]+", v.lower()))
+        skip = tag in SKIPPED or any(x in SKIPPED_NAMES for v in named for x in v.lower().split())
+        if tag in ARTICLE and not self.places["article"] and not any(self.places[t] for t in HIDDEN):
+            # Only an article in another one, such as a reader's comment, can be left out.
+            skip = False
+            self.left_out.clear()
         if tag != "span":
             self._cut()
             self.links = 0
         if tag != "p" or skip:
             self.places[tag].append(len(self.open))
-            self.open.append((tag, skip, tag in ARTICLE))
-            self.skipped += skip
-            self.articles += tag in ARTICLE
+            if skip:
+                self.left_out.append(len(self.open))
+            self.open.append(tag)
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -118,11 +124,11 @@ class BlockParser(HTMLParser):
         self._end((tag,), () if tag in SKIPPED else FENCES.get(tag, _CELL))
 
     def handle_data(self, data):
-        if not self.skipped:
+        if not self.left_out:
             block = self.blocks[-1]
             block[0].append(data)
             block[1] += len(data) * self.links
-            block[2] = self.articles > 0
+            block[2] = any(self.places[t] for t in ARTICLE)
 
 
 def first_label(text: str, linked: int, inside: bool) -> bool | None:

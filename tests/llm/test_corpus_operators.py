@@ -194,6 +194,16 @@ def test_tags_end_nothing_outside_their_list_or_cell():
     assert html_text.main_text(f"<div><table class=ad><tr><td></div>{story}</table>{story}</div>") == story
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>{}</div>', '<article class="post comments-open"><p>{}</article>',
+    '<div class="sidebar"><article><p>{}</article></div>', '<form id="search"><main class="widget">{}</main></form>',
+    '<main><article class="related">{}<div class="comments"><article>{}</article></div></article></main>'])
+def test_names_never_leave_out_the_article(page):
+    story = "It is the story of a fox and the hound that was in the woods for all of the night."
+    assert html_text.main_text(page.replace("{}", story, 1).replace("{}", "Nice one, it is the best of all that was in the news.")
+                               ) == story
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for job in (simhash.near_duplicates, line_dedup.drop_repeated_lines, quality_rules.judge_texts, license_scan.scan_notices,
