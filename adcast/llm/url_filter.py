@@ -1,10 +1,11 @@
-"""URL filter: host and path rules, and for all other pages a tree of path templates learned from the ruled ones.
+"""URL filter: host and path rules, and for all other pages a tree of path templates learned from page contents.
 
 Variable path segments (numbers, ids, long slugs) become wildcards.  Under each
-host, templates form a tree; its nodes hold how many pages are known to be good
-or bad.  Branches whose shares don't differ significantly from their siblings'
+host, templates form a tree; its nodes hold how many pages have clearly good or bad
+text.  Branches whose shares don't differ significantly from their siblings'
 together are merged into the node above, and what remains is rejected if its
-smoothed share of good pages is low.
+smoothed share of good pages is low.  A template none of whose pages has a clear
+text isn't rejected: the rules say nothing about paths that they don't name.
 """
 
 from __future__ import annotations
@@ -26,18 +27,37 @@ DEPTH = 3
 #: Pages added to each node's counts at the share of the node above.
 PRIOR_PAGES = 10.0
 MIN_PURITY = 0.5
+#: The purity of a template that nothing is known about; it is allowed.
+NEUTRAL_PURITY = 0.5
+#: A page's text is clearly good or bad from this many letters on, by its signs such as # or % for each letter.
+MIN_LETTERS = 200
+GOOD_SIGNS, BAD_SIGNS = 0.02, 0.2
 #: A branch stays apart from its siblings beyond this many standard errors.
 APART = 2.0
 #: Templates may be broadcast up to this many (some 50 MB); beyond it they are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
+def with_label(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and ``good``: true for clean text, false for text full of signs, null if short or unclear."""
+    if "html" not in pages.columns:
+        return pages.select("page_id", "url", F.lit(None).cast("boolean").alias("good"))
+    shown = F.regexp_replace("html", r"(?is)<(script|style)\b.*?(?:</\1|\z)|<[^>]*>?|&#?\w+;", " ")
+    letters, signs = (F.length(F.regexp_replace("shown", other, "")) for other in (r"\P{L}+", "[^#*$%|]+"))
+    # A column for each step, so that each is worked out once.
+    counted = (pages.select("page_id", "url", shown.alias("shown"))
+               .select("page_id", "url", letters.alias("letters"), signs.alias("signs")))
+    clear = F.when(F.col("signs") <= GOOD_SIGNS * F.col("letters"), True).when(
+        F.col("signs") >= BAD_SIGNS * F.col("letters"), False)
+    return counted.select("page_id", "url", F.when(F.col("letters") >= MIN_LETTERS, clear).alias("good"))
+
+
 def with_parts(pages: DataFrame) -> DataFrame:
     """Add ``host`` (lower case) and ``path`` of ``url``; both empty for null or without '://'."""
     rest = F.when(F.instr("url", "://") > 0, F.expr("substring(url, instr(url, '://') + 3)")).otherwise(F.lit(""))
     rest = F.coalesce(rest, F.lit(""))
     host = F.regexp_extract(rest, r"^([^/?#]*)", 1)
-    return pages.select("page_id", "url", F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return pages.select("page_id", "url", "good", F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
                         .alias("host"), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1).alias("path"))
 
 
@@ -63,6 +83,8 @@ def _template(path: Column) -> list[Column]:
 def template_purity(templates: DataFrame) -> DataFrame:
     """The smoothed share of good pages for each full template, from counts ``good`` and ``n`` of known pages.
 
+    Templates without known pages of their own get ``NEUTRAL_PURITY``.
+
     From the root down, a node's share is drawn towards that of the node above.
     A branch that isn't significantly apart is merged: it takes the share above.
     """
@@ -75,22 +97,23 @@ def template_purity(templates: DataFrame) -> DataFrame:
         share, error = F.col("good") / F.col("n"), F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.col("n"))
         own = (F.col("good") + PRIOR_PAGES * F.col("purity")) / (F.col("n") + PRIOR_PAGES)
         apart = (F.col("n") > 0) & (F.abs(share - F.col("purity")) > APART * error)
-        above = nodes.select(*keys[:k], F.when(apart, own).otherwise(F.col("purity")).alias("purity"))
-    return above
+        above = nodes.select(*keys[:k], F.when(apart, own).otherwise(F.col("purity")).alias("purity"),
+                             *(["n"] if k == len(keys) else []))
+    return above.select(*keys, F.when(F.col("n") > 0, F.col("purity")).otherwise(NEUTRAL_PURITY).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule``, ``verdict`` ('allow' or 'block') and ``purity`` for every page.
 
     Where no rule fits, ``rule`` is null and the page's template decides by its
-    ``purity``, learned from the pages that rules decide.  Pages without a host
+    ``purity``, learned from the texts in ``html``, if there are any.  Pages without a host
     share one template.  Repeated rows each count and each give a row.
     """
-    parts = with_parts(pages)
+    parts = with_parts(with_label(pages))
     rule, says = rule_of(F.col("host"), F.col("path"), rules)
-    ruled = parts.select("page_id", "host", "path", rule.alias("rule"), says.alias("says"), *_template(F.col("path")))
+    ruled = parts.select("page_id", "host", "path", "good", rule.alias("rule"), says.alias("says"), *_template(F.col("path")))
     keys = ["host", *(f"t{k}" for k in range(DEPTH))]
-    templates = staged(ruled.groupBy(keys).agg(F.count_if(F.col("says") == "allow").alias("good"), F.count("says").alias("n")),
+    templates = staged(ruled.groupBy(keys).agg(F.count_if("good").alias("good"), F.count("good").alias("n")),
                        "url-templates")
     purity = template_purity(templates)
     return (ruled.join(broadcast_if_small(purity, templates.count(), BROADCAST_ROWS), keys)

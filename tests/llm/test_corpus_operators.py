@@ -168,6 +168,16 @@ def test_url_rules_and_templates(spark):
     assert {r["verdict"] for r in rows} <= {"allow", "block"}
 
 
+def test_page_texts_decide_where_no_rule_fits(spark):
+    clean, noise = "<p>" + "a clean text " * 40, "<p>" + "noise%%% of### signs*** " * 40  # both made up for the test
+    urls = ([("http://a.com/de/x", clean)] * 40 + [("http://a.com/en/x", clean), ("http://a.com/new/x", None)]
+            + [("http://a.com/spam/x", noise)] * 40 + [("http://b.net/en/x", clean)] * 3)
+    pages = spark.createDataFrame([(k, *u) for k, u in enumerate(urls)], "page_id long, url string, html string")
+    found = {(r["host"] + r["path"], r["verdict"]) for r in url_filter.judge_urls(pages).collect()}
+    assert found == {("a.com/de/x", "block"), ("a.com/en/x", "allow"), ("a.com/new/x", "allow"), ("a.com/spam/x", "block"),
+                     ("b.net/en/x", "allow")}
+
+
 def test_main_text_of_a_page():
     page = """<html><body class="has-menu"><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
       <article><h1>Title &amp; more</h1><p>It is the story of a fox and   the hound that was<br>in the woods for all of the night.
