@@ -13,6 +13,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,12 +165,26 @@ def language_models(docs: DataFrame) -> dict[str, GramModel]:
             for lang, rows in counted.groupby("lang")}
 
 
+def word_windows(words: list[bytes]) -> np.ndarray:
+    """Hashes of all three-word windows, the same in every process."""
+    h = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
+    return (h[:-2] * np.uint64(0x9E3779B97F4A7C15) + h[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:]
+
+
+def likeness(text: bytes) -> int:
+    """A number that copies of a text share, and most of its near copies: two min-hashes of its three-word windows."""
+    windows = word_windows(text.split())
+    if not len(windows):
+        return 0
+    least = windows.min(), (windows * np.uint64(0xD6E8FEB86659FD93)).min()
+    return xxhash.xxh64_intdigest(np.array(least).tobytes()) - (1 << 63)
+
+
 def repeated_words(words: list[bytes]) -> int:
     """How many words stand in three-word windows that the text has twice or more."""
     if len(words) < 4:
         return 0
-    h = np.fromiter(map(hash, words), dtype=np.int64, count=len(words)).view(np.uint64)
-    windows = (h[:-2] * np.uint64(0x9E3779B97F4A7C15) + h[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:]
+    windows = word_windows(words)
     _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
     again = np.flatnonzero(counts[which] > 1)
     inside = np.zeros(len(words), dtype=bool)
@@ -191,8 +206,9 @@ def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words or with over half of their
     words in repeated windows.  ``kept`` is false for them and for texts outside
-    their language's band.  Null texts count as empty; a null language is one of
-    its own; a language whose texts are all alike rejects none of these.
+    their language's band.  Copies and near copies count once for the band, and it
+    is at least as wide as that of the median text's language.  Null texts count as
+    empty; a null language is one of its own.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"))
@@ -206,23 +222,29 @@ def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
             found = text_bytes(batch["text"])
             counts = [pa.array(x, pa.int64()) for x in zip(*map(text_counts, found))]
             scores = [log_perplexity(t, k, models) if t else None for k, t in zip(batch["lang"].to_pylist(), found)]
-            return pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *counts, pa.array(scores, pa.float64())],
-                                              ["doc_id", "lang", *names, "log_perplexity"])
+            alike = pa.array(map(likeness, found), pa.int64())
+            return pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *counts, alike, pa.array(scores, pa.float64())],
+                                              ["doc_id", "lang", *names, "alike", "log_perplexity"])
         return work
     scored = staged(map_texts(texts, "doc_id long, lang string, " + "".join(f"{n} long, " for n in names)
-                              + "log_perplexity double", make), "text-counts")
+                              + "alike long, log_perplexity double", make), "text-counts")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     scored = scored.withColumn("base_failed", failed)
     quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    usual = staged(scored.filter("not base_failed").groupBy("lang")
-                   .agg(quartiles.alias("q"), F.percentile_approx("word_chars", 0.5, 10_000).alias("usual_chars")),
-                   "language-bands")
+    different = (scored.filter("not base_failed").groupBy("lang", "alike")
+                 .agg(F.min("log_perplexity").alias("log_perplexity"), F.min("word_chars").alias("word_chars")))
+    usual = staged(different.groupBy("lang")
+                   .agg(quartiles.alias("q"), F.percentile_approx("word_chars", 0.5, 10_000).alias("usual_chars"),
+                        F.count("*").alias("n")), "language-bands")
+    distance = F.col("q")[1] - F.col("q")[0]
+    least = usual.agg(F.percentile(distance, 0.5, F.col("n")).alias("least_distance"))
     # A mean over fewer characters strays further, by the root of their number.
     stray = F.greatest(F.lit(1.0), F.sqrt(F.col("usual_chars") / F.greatest("word_chars", F.lit(1))))
-    width = band_width * (F.col("q")[1] - F.col("q")[0]) * stray + 1e-9
+    width = band_width * F.greatest(distance, F.col("least_distance")) * stray + 1e-9
     inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
-    return (scored.join(broadcast_if_small(usual, usual.count(), BROADCAST_LANGUAGES), "lang", "left")
+    bands = usual.crossJoin(F.broadcast(least))  # one row
+    return (scored.join(broadcast_if_small(bands, usual.count(), BROADCAST_LANGUAGES), "lang", "left")
             .withColumns({"lowest": F.col("q")[0] - width, "highest": F.col("q")[1] + width})
             .select("doc_id", *names, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
                     "log_perplexity", "lowest", "highest"))

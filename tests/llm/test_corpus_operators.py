@@ -148,6 +148,19 @@ def test_rules_keep_a_row_for_each(spark):
     assert not any(found[k] for k in (1, 2, 3, 4, 50)) and all(found[k] for k in range(10, 40))
 
 
+@pytest.mark.parametrize("edits", [0, 2])
+def test_copies_do_not_narrow_the_band(spark, edits):
+    rng = random.Random(8)
+    texts, copied = [(k, words(rng, 120)) for k in range(60)], words(rng, 120).split()
+    for k in range(100, 500):
+        near = list(copied)
+        for at in rng.sample(range(len(near)), edits):
+            near[at] = words(rng, 1)
+        texts.append((k, " ".join(near)))
+    rows = quality_rules.judge_texts(documents(spark, texts)).collect()
+    assert sum(r["kept"] for r in rows if r["doc_id"] < 100) >= 58
+
+
 def test_notices_and_their_edits():
     search = license_scan.NoticeSearch()
     found = search.scan(b"Code Under the MIT-License. under the mit license")
