@@ -4,10 +4,16 @@ Spark counts the character n-grams of all texts.  From the counts, a language
 gets a modified Kneser-Ney model, stored in sorted arrays of packed n-grams.
 Characters fall into 32 symbols, so an n-gram of four packs into 20 bits, and a
 language's model has at most 2^20 entries, however large the corpus.
+
+That model judges spelling, for ASCII text at least.  Whether words exist and
+follow each other as they should is judged by word pairs, counted over the whole
+corpus.  Their counts grow with it, so they are joined to the texts, not sent to
+every worker.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,6 +31,10 @@ MAX_REPEATED_PERCENT = 50
 #: A text is rejected if its log perplexity is further than this many quartile distances from its language's quartiles;
 #: texts shorter than the median get more room.
 BAND_WIDTH = 3.0
+#: How many pairs of a word the frequency of the next word alone counts for.
+PRIOR_PAIRS = 5.0
+#: Word pairs that a worker gathers before it hands them on.
+PAIRS_AT_ONCE = 1_000_000
 #: Characters that are judged together when a text may hold several languages.
 BLOCK = 256
 #: Bands of up to this many languages are broadcast (under 1 MB), so a language with most texts isn't one task's work.
@@ -180,6 +190,43 @@ def likeness(text: bytes) -> int:
     return xxhash.xxh64_intdigest(np.array(least).tobytes()) - (1 << 63)
 
 
+def word_pairs(texts: DataFrame) -> DataFrame:
+    """The different pairs of adjacent words ``v``, ``w`` (hashed with the language) of each group of copies ``alike``."""
+    def find(batches):
+        found, size = [], 0
+        for batch in batches:
+            for lang, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"])):
+                words, seed = text.split(), zlib.crc32(lang.encode())
+                if len(words) < 2:
+                    continue
+                h = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), dtype=np.uint64, count=len(words))
+                at = np.unique(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:], return_index=True)[1]
+                found.append((np.full(len(at), likeness(text), dtype=np.int64), h[at].view(np.int64), h[at + 1].view(np.int64)))
+                size += len(at)
+                if size >= PAIRS_AT_ONCE:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["alike", "v", "w"])
+                    found, size = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["alike", "v", "w"])
+    return texts.select("lang", "text").mapInArrow(find, "alike long, v long, w long").distinct()
+
+
+def word_costs(texts: DataFrame) -> DataFrame:
+    """``alike`` and ``word_cost``: the mean negative log probability of a word after the one before it.
+
+    A group of copies is judged by the pairs of all other texts, so noise can't
+    vouch for itself.
+    """
+    pairs = staged(word_pairs(texts), "word-pairs")
+    counts = staged(pairs.groupBy("v", "w").agg(F.count("*").alias("n")), "pair-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    alone = (F.col("n_w") - 0.5) / total
+    p = (F.col("n") - 1 + PRIOR_PAIRS * alone) / (F.col("n_v") - 1 + PRIOR_PAIRS)
+    costs = (counts.join(counts.groupBy("w").agg(F.sum("n").alias("n_w")), "w")
+             .join(counts.groupBy("v").agg(F.sum("n").alias("n_v")), "v").select("v", "w", (-F.log(p)).alias("cost")))
+    return staged(pairs.join(costs, ["v", "w"]).groupBy("alike").agg(F.avg("cost").alias("word_cost")), "word-costs")
+
+
 def repeated_words(words: list[bytes]) -> int:
     """How many words stand in three-word windows that the text has twice or more."""
     if len(words) < 4:
@@ -202,11 +249,11 @@ def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
 
 
 def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
-    """The counts, ``log_perplexity``, its band and the verdicts for every row.
+    """The counts, ``log_perplexity`` and its band, ``word_cost`` and its limit, and the verdicts for every row.
 
     ``base_failed`` marks texts of under 50 words or with over half of their
     words in repeated windows.  ``kept`` is false for them and for texts outside
-    their language's band.  Copies and near copies count once for the band, and it
+    their language's band or above its limit for words.  Copies and near copies count once for the band, and it
     is at least as wide as that of the median text's language.  Null texts count as
     empty; a null language is one of its own.
     """
@@ -228,26 +275,33 @@ def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
         return work
     scored = staged(map_texts(texts, "doc_id long, lang string, " + "".join(f"{n} long, " for n in names)
                               + "alike long, log_perplexity double", make), "text-counts")
+    scored = scored.join(word_costs(texts), "alike", "left")
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     scored = scored.withColumn("base_failed", failed)
-    quartiles = F.percentile_approx("log_perplexity", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
+    quartiles, word_quartiles = (F.percentile_approx(c, F.array(F.lit(0.25), F.lit(0.75)), 10_000)
+                                 for c in ("log_perplexity", "word_cost"))
     different = (scored.filter("not base_failed").groupBy("lang", "alike")
-                 .agg(F.min("log_perplexity").alias("log_perplexity"), F.min("word_chars").alias("word_chars")))
+                 .agg(F.min("log_perplexity").alias("log_perplexity"), F.min("word_chars").alias("word_chars"),
+                      F.min("word_cost").alias("word_cost")))
     usual = staged(different.groupBy("lang")
-                   .agg(quartiles.alias("q"), F.percentile_approx("word_chars", 0.5, 10_000).alias("usual_chars"),
+                   .agg(quartiles.alias("q"), word_quartiles.alias("wq"), F.percentile_approx("word_chars", 0.5, 10_000).alias("usual_chars"),
                         F.count("*").alias("n")), "language-bands")
-    distance = F.col("q")[1] - F.col("q")[0]
-    least = usual.agg(F.percentile(distance, 0.5, F.col("n")).alias("least_distance"))
+    distance, word_distance = F.col("q")[1] - F.col("q")[0], F.col("wq")[1] - F.col("wq")[0]
+    least = usual.agg(F.percentile(distance, 0.5, F.col("n")).alias("least_distance"),
+                      F.percentile(word_distance, 0.5, F.col("n")).alias("least_word_distance"))
     # A mean over fewer characters strays further, by the root of their number.
     stray = F.greatest(F.lit(1.0), F.sqrt(F.col("usual_chars") / F.greatest("word_chars", F.lit(1))))
     width = band_width * F.greatest(distance, F.col("least_distance")) * stray + 1e-9
-    inside = F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+    word_width = band_width * F.greatest(word_distance, F.col("least_word_distance")) * stray + 1e-9
+    inside = (F.col("log_perplexity").between(F.col("lowest"), F.col("highest"))
+              & (F.col("word_cost") <= F.col("highest_word_cost")))
     bands = usual.crossJoin(F.broadcast(least))  # one row
     return (scored.join(broadcast_if_small(bands, usual.count(), BROADCAST_LANGUAGES), "lang", "left")
-            .withColumns({"lowest": F.col("q")[0] - width, "highest": F.col("q")[1] + width})
+            .withColumns({"lowest": F.col("q")[0] - width, "highest": F.col("q")[1] + width,
+                          "highest_word_cost": F.col("wq")[1] + word_width})
             .select("doc_id", *names, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
-                    "log_perplexity", "lowest", "highest"))
+                    "log_perplexity", "lowest", "highest", "word_cost", "highest_word_cost"))
 
 
 def document_rules(spark: SparkSession, tables: str) -> DataFrame:

@@ -161,6 +161,24 @@ def test_copies_do_not_narrow_the_band(spark, edits):
     assert sum(r["kept"] for r in rows if r["doc_id"] < 100) >= 58
 
 
+def test_noise_in_any_script_and_shuffled_words(spark):
+    rng, letters = random.Random(9), "абвгдежзиклмнопрст"  # all words are made up for the test
+    vocabulary = ["".join(rng.choice(letters) for _ in range(rng.randint(3, 8))) for _ in range(150)]
+    after = {w: rng.sample(vocabulary, 3) for w in vocabulary}
+
+    def prose():
+        out = [rng.choice(vocabulary)]
+        while len(out) < 150:
+            out.append(rng.choice(after[out[-1]]))
+        return out
+    shuffled = prose()
+    rng.shuffle(shuffled)
+    noise = ["".join(rng.choice(letters) for _ in w) for w in prose()]
+    docs = documents(spark, [(k, " ".join(prose())) for k in range(100)] + [(200, " ".join(shuffled)), (201, " ".join(noise))])
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.judge_texts(docs).collect()}
+    assert not kept[200] and not kept[201] and sum(kept.values()) >= 95
+
+
 def test_notices_and_their_edits():
     search = license_scan.NoticeSearch()
     found = search.scan(b"Code Under the MIT-License. under the mit license")
