@@ -41,6 +41,18 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+def balanced(sizes: list[int], limit: int) -> Iterator[slice]:
+    """Runs of neighbours whose sizes add up to ``limit`` at most, or single larger ones."""
+    start = total = 0
+    for k, size in enumerate(sizes):
+        if total + size > limit and k > start:
+            yield slice(start, k)
+            start, total = k, 0
+        total += size
+    if start < len(sizes):
+        yield slice(start, len(sizes))
+
+
 def map_texts(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
               ) -> DataFrame:
     """Run ``make()`` once per task and its result on every Arrow batch of ``df``."""
