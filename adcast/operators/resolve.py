@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adcast.functions.text import col, fold_key, remove_spaces, trim_ws, trimmed_digits_to_long
+from adcast.functions.text import col, digits_to_long, fold_key, remove_spaces, trim_ws, trimmed_digits_to_long
 from adcast.sources.tables import file_position
 
 # Device categories of the ad server by folded name.
@@ -195,12 +195,14 @@ def resolve_order_ids(rows: DataFrame, orders: DataFrame, keys: Sequence[str] =
 PARTIES = (("advertiser", "COMPANY"), ("salesperson", "USER"), ("trafficker", "USER"))
 
 
-def resolve_parties(sheet: DataFrame, directory: DataFrame) -> DataFrame:
+def resolve_parties(sheet: DataFrame, directory: DataFrame, trim_ids: bool = True) -> DataFrame:
     """Advertiser, salesperson and trafficker ids of each order row.
 
     A given all-digit id is used unchecked; otherwise the trimmed name must
     equal a directory name of the party's kind exactly, lowest id first.
+    Without ``trim_ids``, an id with white space around it doesn't count.
     """
+    given = trimmed_digits_to_long if trim_ids else digits_to_long
     out = sheet
     for party, kind in PARTIES:
         names = (directory.filter(F.col("kind") == kind)
@@ -209,7 +211,7 @@ def resolve_parties(sheet: DataFrame, directory: DataFrame) -> DataFrame:
         out = (out.withColumn(f"_{party}_name", trim_ws(f"{party}_name"))
                .join(names, f"_{party}_name", "left")
                .withColumn(f"{party}_resolved",
-                           F.coalesce(trimmed_digits_to_long(f"{party}_id"), F.col(f"_{party}_found")))
+                           F.coalesce(given(f"{party}_id"), F.col(f"_{party}_found")))
                .drop(f"_{party}_name", f"_{party}_found"))
     return out
 

@@ -32,7 +32,10 @@ from pyspark.sql import types as T
 
 from adcast.functions.text import (blank, digits_to_long, status_actionable, trim_ws,
                                    trimmed_digits_to_long)
+from adcast.operators import payloads as P
 from adcast.operators import resolve, sheets
+from adcast.session import checkpointed
+from adcast.sources import versioned
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("change_key", T.StringType()),
@@ -59,7 +62,7 @@ Transport = Callable[[pd.DataFrame], pd.DataFrame]
 def plan_orders(sheet: DataFrame, directory: DataFrame) -> DataFrame:
     """Action, error and resolved party ids of every order-sheet row."""
     loaded = sheets.load_order_sheet(sheet)
-    parties = resolve.resolve_parties(loaded, directory)
+    parties = resolve.resolve_parties(loaded, directory, trim_ids=False)
     unresolved = [(F.col(f"{p}_resolved").isNull(), f"{p.upper()}_NOT_FOUND")
                   for p, _ in resolve.PARTIES]
     action = F.when(~F.col("accepted"), F.lit("REJECT")) \
@@ -234,9 +237,10 @@ def publish_changes(changes: DataFrame, transport: Transport, root: str,
     else:
         sent = pending.repartition(parallelism, "change_key").mapInPandas(dispatch, OUTCOME_LOG_SCHEMA)
     sent.write.mode("append").parquet(path)
-    return (spark.read.schema(OUTCOME_LOG_SCHEMA).parquet(path).groupBy("change_key")
-            .agg(F.max_by(F.struct("entity_id", "error"), "sent_at").alias("last"))
-            .select("change_key", "last.entity_id", "last.error"))
+    # Fixed now: the folder grows with every call, and a plan that reads it twice may take the older listing for both.
+    return checkpointed(spark.read.schema(OUTCOME_LOG_SCHEMA).parquet(path).groupBy("change_key")
+                        .agg(F.max_by(F.struct("entity_id", "error"), "sent_at").alias("last"))
+                        .select("change_key", "last.entity_id", "last.error"))
 
 
 def store_links(link_changes: DataFrame, outcomes: DataFrame, table_root: str) -> DataFrame:
@@ -245,17 +249,19 @@ def store_links(link_changes: DataFrame, outcomes: DataFrame, table_root: str) -
     The table is versioned: the new version is the old pairs plus the new
     ones, distinct, and is published only after it is written.
     """
-    from adcast.sources import versioned
-    spark = link_changes.sparkSession
     link = F.from_json("payload", "pos int, line_item_id long, creative_id long")
     sent = (link_changes.drop("entity_id").join(outcomes, "change_key")
             .filter(F.col("error").isNull())
             .select(link["line_item_id"].alias("line_item_id"),
                     link["creative_id"].alias("creative_id")))
-    current = versioned.read_latest(spark, table_root)
-    pairs = sent if current is None else current.select("line_item_id", "creative_id").unionByName(sent)
-    path = versioned.publish(pairs.distinct(), table_root)
-    return spark.read.parquet(path)
+    return add_links(sent, table_root)
+
+
+def add_links(links: DataFrame, table_root: str) -> DataFrame:
+    """The link table after adding ``links``, each (line item, creative) pair once, as a new version."""
+    current = versioned.read_latest(links.sparkSession, table_root)
+    pairs = links if current is None else current.select("line_item_id", "creative_id").unionByName(links)
+    return links.sparkSession.read.parquet(versioned.publish(pairs.distinct(), table_root))
 
 
 def outcomes_by_row(changes: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -315,6 +321,42 @@ def write_sheet(df: DataFrame, columns: list[str], path: str) -> None:
 # --------------------------------------------------------------------------
 # upserts
 
+def line_item_rows(sent: DataFrame) -> DataFrame:
+    """The ad server's line-item rows as the sent records describe them.
+
+    ``sent`` holds the records with their ``line_item_id``.  Of several records
+    for one line item the last sent counts: regular rows go before event rows,
+    each in sheet order.
+    """
+    last = (sent.groupBy("line_item_id")
+            .agg(F.max_by(F.struct(*[c for c in sent.columns if c != "line_item_id"]),
+                          F.struct((F.col("sheet") == "events").alias("later"), "row_no")).alias("r"))
+            .select("line_item_id", "r.*"))
+    targeted = P.listed_ids("targeting")
+    return last.select(
+        "line_item_id", F.col("orderId").alias("order_id"), F.col("name").alias("line_item_name"),
+        F.col("lineItemType").alias("line_item_type"), P.server_time("startDateTime").alias("line_item_start"),
+        P.server_time("endDateTime").alias("line_item_end"), F.col("primaryGoal.units").cast("string").alias("goal_quantity"),
+        F.col("costType").alias("cost_type"), F.col("costPerUnit.microAmount").alias("cost_per_unit_micros"),
+        F.col("deliveryRateType").alias("delivery_rate_type"), targeted["ad_units"].alias("targeted_ad_unit_ids"),
+        targeted["devices"].cast("array<int>").alias("device_category_ids"), targeted["places"].alias("location_ids"))
+
+
+def apply_line_item_changes(line_items: DataFrame, sent: DataFrame) -> DataFrame:
+    """``line_items`` with the sent records put in: created ones added, updated ones replaced, none deleted.
+
+    ``id`` is null in a record that creates a line item.  An update of an unknown
+    line item does nothing.  The sponsorship percentage stays as it was, because
+    records don't carry it.
+    """
+    known = line_items.select("line_item_id", F.col("sponsorship_goal_pct").alias("_pct"), F.lit(True).alias("_known"))
+    creates = sent.groupBy("line_item_id").agg(F.bool_or(F.col("id").isNull()).alias("_created"))
+    changed = (line_item_rows(sent).join(creates, "line_item_id").join(known, "line_item_id", "left")
+               .filter(F.col("_created") | F.col("_known")).withColumnRenamed("_pct", "sponsorship_goal_pct"))
+    return (line_items.join(changed.select("line_item_id"), "line_item_id", "left_anti")
+            .unionByName(changed.select(*line_items.columns)))
+
+
 def apply_order_changes(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert changed orders: ``changes`` has order_id, order_name, row_no and ``created``.
 

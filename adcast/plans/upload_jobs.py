@@ -63,7 +63,7 @@ def upload_orders(spark: SparkSession, root: str, transport: sync.Transport,
              .withColumn("order_name", sheets.normalize_order_names("order_name")))
     for p, _ in resolve.PARTIES:
         sheet = sheet.withColumn(f"{p}_id", F.coalesce(f"_{p}_id", f"{p}_id")).drop(f"_{p}_id")
-    written = sync.record_outcomes(sheet, per_row, as_of, D.ORDER_URL)
+    written = checkpointed(sync.record_outcomes(sheet, per_row, as_of, D.ORDER_URL))
     sync.write_sheet(written, list(ORDER_SHEET_COLUMNS), os.path.join(work, "order_sheet"))
     return written, per_row.join(sent.select("row_no"), "row_no", "left_semi")
 
@@ -84,9 +84,21 @@ def apply_created_orders(orders: DataFrame, sheet: DataFrame, per_row: DataFrame
 # --------------------------------------------------------------------------
 # line items
 
+def store_line_items(line_items: DataFrame, sent: DataFrame, work: str) -> DataFrame:
+    """Publish the line-item table with the ``sent`` records in it; earlier uploads to ``work`` are kept.
+
+    ``line_items`` is the table to begin with, ``sent`` the accepted records with
+    their ``line_item_id``.
+    """
+    root = os.path.join(work, "ad_line_items")
+    current = versioned.read_latest(sent.sparkSession, root)
+    changed = sync.apply_line_item_changes(line_items if current is None else current, sent)
+    return sent.sparkSession.read.parquet(versioned.publish(changed, root))
+
+
 def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
-                        payloads: DataFrame, raw: DataFrame, transport: sync.Transport, work: str,
-                        links: bool) -> DataFrame:
+                        payloads: DataFrame, raw: DataFrame, line_items: DataFrame, transport: sync.Transport,
+                        work: str, links: bool) -> DataFrame:
     """Send line items then their links; per-row (row_no, entity_id, error).
 
     VALID rows whose line-item id can't be read are rejected, never sent as creates.
@@ -96,6 +108,8 @@ def _line_item_outcomes(spark: SparkSession, sheet_name: str, gated: DataFrame,
     li_changes = sync.line_item_outbox(payloads, sheet_name)
     li_out = _publish(li_changes, transport, work)
     per_row = sync.outcomes_by_row(li_changes, li_out).drop("sheet", "failed")
+    accepted = per_row.filter(F.col("error").isNull()).select("row_no", F.col("entity_id").alias("line_item_id"))
+    store_line_items(line_items, payloads.join(accepted, "row_no"), work)
     if links:
         ok = per_row.filter(F.col("error").isNull()).select("row_no", F.col("entity_id").alias("_li"))
         link_rows = (sheets.creative_links(raw, sheet_name).join(ok, "row_no")
@@ -135,8 +149,8 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
                                               resolve.geo_dim(t.geo_places), t.presets,
                                               use_given_order_id=use_given_order_id))
     gated = LI.regular_gate(checked, as_of, lead_days)
-    payloads = regular_payloads(t, checked, gated)
-    per_row = _line_item_outcomes(spark, "regular", gated, payloads, raw, transport, work, True)
+    payloads = checkpointed(regular_payloads(t, checked, gated))
+    per_row = _line_item_outcomes(spark, "regular", gated, payloads, raw, t.ad_line_items, transport, work, True)
     # Only rows that were sent get their order, type and goal as they went out.
     sent = payloads.select("row_no", F.col("orderId").cast("string").alias("_order"))
     went = F.col("_order").isNotNull()
@@ -144,8 +158,8 @@ def upload_regular(spark: SparkSession, root: str, transport: sync.Transport,
         "order_id": F.coalesce("_order", "order_id"),
         "line_item_type": F.when(went, line_item_type("line_item_type")).otherwise(F.col("line_item_type")),
         "goal": F.when(went, F.replace(F.col("goal"), F.lit(","), F.lit(""))).otherwise(F.col("goal"))}).drop("_order"))
-    written = sync.record_outcomes(sheet, per_row, as_of.date(), D.LINE_ITEM_URL,
-                                   id_column="line_item_id", url_column="line_item_url")
+    written = checkpointed(sync.record_outcomes(sheet, per_row, as_of.date(), D.LINE_ITEM_URL,
+                                   id_column="line_item_id", url_column="line_item_url"))
     sync.write_sheet(written, list(REGULAR_SHEET_COLUMNS), os.path.join(work, "regular_sheet"))
     return written
 
@@ -172,15 +186,15 @@ def upload_events(spark: SparkSession, root: str, transport: sync.Transport,
         table._cache["ad_orders"] = orders
     checked = checkpointed(checked_events(table, **options))
     gated = LI.event_gate(checked, as_of, lead_days)
-    payloads = event_payloads(t, checked, gated)
-    per_row = _line_item_outcomes(spark, "events", gated, payloads, raw, transport, work,
+    payloads = checkpointed(event_payloads(t, checked, gated))
+    per_row = _line_item_outcomes(spark, "events", gated, payloads, raw, t.ad_line_items, transport, work,
                                   links=not legacy)
     names = checked.select("row_no", "refreshed_name")
     sheet = (raw.join(names, "row_no", "left")
              .withColumn("line_item_name", F.col("refreshed_name")).drop("refreshed_name")
              .withColumn("line_item_type", line_item_type("line_item_type")))
-    written = sync.record_outcomes(sheet, per_row, as_of.date(), D.LINE_ITEM_URL,
-                                   id_column="line_item_id", url_column="line_item_url")
+    written = checkpointed(sync.record_outcomes(sheet, per_row, as_of.date(), D.LINE_ITEM_URL,
+                                   id_column="line_item_id", url_column="line_item_url"))
     sync.write_sheet(written, list(EVENT_SHEET_COLUMNS), os.path.join(work, "event_sheet"))
     return written
 

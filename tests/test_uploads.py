@@ -118,3 +118,33 @@ def test_deep_tree_totals(spark, levels):
     nodes = spark.createDataFrame([(k, k - 1 if k else None) for k in range(levels)], "node_id long, parent_id long")
     own = spark.createDataFrame([(levels - 1, 5)], "node_id long, own_impressions long")
     assert {r["total_impressions"] for r in rollup_tree(nodes, own).collect()} == {5}
+
+
+MOMENT = "struct<date: struct<year: int, month: int, day: int>, hour: int, minute: int, second: int, timeZoneId: string>"
+SENT = (f"sheet string, row_no long, id long, line_item_id long, orderId long, name string, startDateTime {MOMENT}, endDateTime {MOMENT}, "
+        "lineItemType string, costType string, costPerUnit struct<microAmount: long>, primaryGoal struct<units: long>, "
+        "deliveryRateType string, targeting string")
+
+
+def moment(year, month, day):
+    return ((year, month, day), 19, 0, 5, "America/Mexico_City")
+
+
+def test_line_item_table_by_hand(spark):
+    from adcast.sources.tables import AD_LINE_ITEMS
+    known = [(k, 1, "old", "STANDARD", "2020-01-01", "Unlimited", "5", "CPD", 9, "50", "EVENLY", [1], [2], [3]) for k in (10, 11)]
+    table = spark.createDataFrame(known, AD_LINE_ITEMS)
+    units = json.dumps({"inventoryTargeting": {"targetedAdUnits": [{"adUnitId": "7"}, {"adUnitId": "5"}, {"adUnitId": "7"}]}})
+
+    def sent(sheet, row, given, line_item, name, targeting=None):
+        return (sheet, row, given, line_item, 2, name, moment(2022, 7, 1), moment(2023, 7, 1), "BULK", "CPM", (1500,), (80,), None, targeting)
+    rows = [sent("events", 3, 10, 10, "event row"), sent("regular", 4, 10, 10, "regular row"), sent("regular", 5, None, 99, "new", units),
+            sent("regular", 6, 12, 12, "unknown")]
+    after = sync.apply_line_item_changes(table, spark.createDataFrame(rows, SENT))
+    expected = {
+        10: (10, 2, "event row", "BULK", "2022-07-01T19:00:05-05:00", "2023-07-01T19:00:05-06:00", "80", "CPM", 1500, "50", None, [], [], []),
+        11: known[1],
+        99: (99, 2, "new", "BULK", "2022-07-01T19:00:05-05:00", "2023-07-01T19:00:05-06:00", "80", "CPM", 1500, None, None, [7, 5, 7], [], [])}
+    assert {r[0]: tuple(r) for r in after.collect()} == expected
+    again = sync.apply_line_item_changes(after, spark.createDataFrame(rows, SENT))
+    assert {r[0]: tuple(r) for r in again.collect()} == expected
