@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adcast.functions.periods import named_range
 from adcast.operators import approx, audit, delivery, hierarchy
 from adcast.operators.settle import (SETTLED_COLUMNS, quarantined_rows, settle,
                                      settle_for_day_files)
@@ -92,9 +93,15 @@ FROM t LEFT JOIN ad_orders o USING (order_id)
 
 
 def delivery_report(spark: SparkSession, root: str, start: dt.date | None = None,
-                    end: dt.date | None = None) -> DataFrame:
-    """Settled impressions by order, line item and creative over [start, end], by default all days."""
+                    end: dt.date | None = None, period: str | None = None, as_of: dt.date = D.AS_OF) -> DataFrame:
+    """Settled impressions by order, line item and creative over [start, end], by default all days.
+
+    ``period`` instead names a range seen from ``as_of``, such as LAST_MONTH
+    (see :mod:`adcast.functions.periods`).
+    """
     t = Tables(spark, root)
+    if period:
+        start, end = named_range(period, as_of)
     return delivery.delivery_report(t.settled, t.ad_orders, t.ad_line_items,
                                     t.ad_creatives, start, end)
 
