@@ -415,6 +415,52 @@ def sort_catalog(df: DataFrame, tab: str) -> DataFrame:
     return df.orderBy(*[F.desc_nulls_last(c) for c in SORT_KEYS[tab]])
 
 
+def sort_workbook(book: DataFrame) -> DataFrame:
+    """Stacked tabs, one after the other, each in its sheet order."""
+    longest = max(map(len, SORT_KEYS.values()))
+    keys = []
+    for k in range(longest):
+        own = [F.when(F.col("tab") == tab, F.col(names[k])) for tab, names in SORT_KEYS.items() if k < len(names)]
+        keys.append(F.desc_nulls_last(F.coalesce(*own)))
+    return book.orderBy("tab", *keys)
+
+
+KEY_COLUMNS = {"OrderData": ("order_id",), "LineItems": ("line_item_id",), "CreativeTab": ("line_item_id", "creative_id")}
+
+
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A value as text, numbers as plain decimals without trailing zeros."""
+    if df.schema[name].dataType.typeName() != "double":
+        return F.col(name).cast("string")
+    return F.regexp_replace(F.col(name).cast("decimal(38,9)").cast("string"), r"\.?0+$", "")
+
+
+def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows added, removed or changed between two versions of the workbook, matched by each tab's key.
+
+    Both versions are stacked and each key's rows meet in one aggregate, so
+    neither version is joined with the other.  A changed row gives one row per
+    column that differs.  Rows with a null in their key are left out.
+    """
+    def keyed(book: DataFrame, version: str) -> DataFrame:
+        ids = sorted({c for key in KEY_COLUMNS.values() for c in key})
+        own = {c: F.when(F.col("tab").isin(*[t for t, key in KEY_COLUMNS.items() if c in key]), F.col(c)) for c in ids}
+        whole = [F.when(F.col("tab") == t, F.array_size(F.array_compact(F.array(*key))) == len(key)) for t, key in KEY_COLUMNS.items()]
+        fields = [F.struct(F.lit(c).alias("field"), F.when(own[c].isNull(), _as_text(book, c)).alias("value") if c in own
+                           else _as_text(book, c).alias("value")) for c in book.columns if c != "tab"]
+        return book.filter(F.coalesce(*whole)).select("tab", *[own[c].alias(c) for c in ids], F.lit(version).alias("version"),
+                                                      F.array(*fields).alias("values"))
+    keys = ["tab", "order_id", "line_item_id", "creative_id"]
+    met = (keyed(old, "old").unionByName(keyed(new, "new")).groupBy(*keys)
+           .agg(*[F.max(F.when(F.col("version") == v, F.col("values"))).alias(v) for v in ("old", "new")]))
+    differing = F.filter(F.zip_with("old", "new", lambda a, b: F.struct(a["field"].alias("field"), a["value"].alias("old"), b["value"].alias("new"))),
+                         lambda x: ~x["old"].eqNullSafe(x["new"]))
+    nothing = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("field", "old", "new")]))
+    change = F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "REMOVED").otherwise("CHANGED")
+    return (met.select(*keys, change.alias("change"), F.explode(F.when(change == "CHANGED", differing).otherwise(nothing)).alias("d"))
+            .select(*keys, "change", "d.field", F.col("d.old").alias("old_value"), F.col("d.new").alias("new_value")))
+
+
 def dedupe_catalog_rows(catalog_tabs: DataFrame) -> DataFrame:
     """One whole row per key and tab, the one with the lowest row_no."""
     key = (F.when(F.col("tab") == "OrderData", F.col("order_id"))

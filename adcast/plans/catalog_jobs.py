@@ -228,7 +228,20 @@ def refresh_all_catalogs(spark: SparkSession, root: str, as_of: dt.date = D.AS_O
         book = part if book is None else book.unionByName(part)
     path = versioned.publish(book, _catalog_root(spark, out_dir, "Workbook"),
                              partition_by=["tab"], label=str(as_of))
-    return spark.read.parquet(path).select(*ALL_COLUMNS)
+    return C.sort_workbook(spark.read.parquet(path).select(*ALL_COLUMNS))
+
+
+def catalog_version_changes(spark: SparkSession, root: str, new_as_of: dt.date | None = None, old_as_of: dt.date | None = None,
+                            min_date: dt.date = D.MIN_DATE, stop_codes: Sequence[str] = D.STOP_CODES,
+                            out_dir: str | None = None) -> DataFrame:
+    """What a refresh changes in the workbook since an earlier date, by default 30 days before the latest delivery.
+
+    Both versions are stored as workbook versions of their own.
+    """
+    new_as_of = new_as_of or Tables(spark, root).delivery.agg(F.max("day")).first()[0]
+    old_as_of = old_as_of or new_as_of - dt.timedelta(days=30)
+    old, new = (refresh_all_catalogs(spark, root, as_of, min_date, stop_codes, out_dir) for as_of in (old_as_of, new_as_of))
+    return C.version_changes(old, new)
 
 
 class RefreshStopped(RuntimeError):
@@ -295,7 +308,7 @@ def restartable_refresh(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF
         book = part if book is None else book.unionByName(part)
     path = versioned.publish(book, base, version=f"run-{key}", partition_by=["tab"],
                              label=str(as_of))
-    return spark.read.parquet(path).select(*ALL_COLUMNS)
+    return C.sort_workbook(spark.read.parquet(path).select(*ALL_COLUMNS))
 
 
 def catalog_refresh_restart(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
