@@ -2,7 +2,8 @@
 
 Markup that isn't the article (menus, forms, adverts, comments and the like) is
 left out while parsing, unless it holds the article.  The first pass then judges each block by its
-links, length and share of stop words.  Short or unclear blocks take the label
+links, length and share of stop words; on pages in a language without a list of
+stop words, by links and length alone.  Short or unclear blocks take the label
 of the nearest block that the first pass decided.
 """
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from adcast.llm.common import map_texts, table, text_bytes
 
-#: Common function words of English, German, French and Spanish.
+#: Common function words of English, German, French, Spanish, Portuguese, Italian and Dutch.
 STOP_WORDS = frozenset("""
 a an and are as at be but by for from had has have he her his in is it not of on or she that the their they this to was
 were which will with you
@@ -27,6 +28,9 @@ und von war wie zu zum zur
 au aux avec ce ces dans de du elle est et il ils je la le les leur mais ne nous ou par pas plus pour que qui sa se ses
 son sur un une vous
 al como con del el en entre esta este fue ha las lo los más me mi muy no nos para pero por su sus también una y ya
+ao aos às com da das do dos e ela ele em essa esse eu foi isso mais mas muito na não nas o os ou pela pelo seu sua também um uma à é
+alla anche che chi ci da dal dalla dei della delle di gli ha hanno i il io la le ma nel nella non perché più se si sono suo tra uno
+aan dat de een en het hij ik in is je maar met naar niet nog of om ook op te uit van voor was wat we werd wij ze zijn
 """.split())
 SKIPPED = frozenset("script style noscript template svg math iframe object head nav header footer aside form button select "
                     "textarea dialog menu".split())
@@ -37,6 +41,9 @@ SKIPPED_NAMES = frozenset("ad ads advert adverts advertisement sponsored promo b
                           "modal sidebar comment comments disqus menu nav navbar navigation breadcrumb breadcrumbs footer header "
                           "related share sharing social newsletter subscribe login search widget contentinfo complementary "
                           "alert".split())
+#: Words that may stand beside those in a compound name such as comment-list or site-footer.
+PLAIN_PARTS = frozenset("area bar block bottom box button buttons container content form holder inner item items left links list message "
+                        "outer overlay panel policy right row section signup site slot text thread top unit wrap wrapper".split())
 ARTICLE = frozenset(("article", "main"))
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -58,22 +65,27 @@ LONG_BLOCK = 70
 MIN_STOP_SHARE = 0.15
 MAX_LINK_SHARE = 0.5
 _SPACE = re.compile(r"\s+")
+_JOINT = re.compile(r"[-_]+")
 
 
 class BlockParser(HTMLParser):
-    """Cuts a page into ``blocks``: [text parts, linked characters, whether inside an article]."""
+    """Cuts a page into ``blocks``: [text parts, linked characters, whether inside an article, whether in a doubtful element].
+
+    An element is doubtful if a compound name says that it isn't part of the article.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open: list[str] = []  # tags
         self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag in ``open``
         self.left_out: list[int] = []  # places of the elements that are left out
+        self.doubtful: list[int] = []
         self.links = 0
-        self.blocks: list[list] = [[[], 0, False]]
+        self.blocks: list[list] = [[[], 0, False, False]]
 
     def _cut(self) -> None:
         if self.blocks[-1][0]:
-            self.blocks.append([[], 0, False])
+            self.blocks.append([[], 0, False, False])
 
     def _end(self, tags: tuple[str, ...], fences: tuple[str, ...]) -> None:
         """End the innermost element of each of ``tags`` within the fences, with all that was left open inside."""
@@ -84,8 +96,9 @@ class BlockParser(HTMLParser):
         first = min((k for k in found if k >= fence), default=len(self.open))
         while len(self.open) > first:
             self.places[self.open.pop()].pop()
-        while self.left_out and self.left_out[-1] >= first:
-            self.left_out.pop()
+        for places in (self.left_out, self.doubtful):
+            while places and places[-1] >= first:
+                places.pop()
 
     def handle_starttag(self, tag, attrs):
         if self.places["head"] and tag not in HEAD and not self.places["noscript"] and not self.places["template"]:
@@ -101,18 +114,22 @@ class BlockParser(HTMLParser):
                 self._cut()
             return
         named = [v for k, v in attrs if v and k in ("class", "id", "role")] if attrs and tag not in ("html", "body") else ()
-        skip = tag in SKIPPED or any(x in SKIPPED_NAMES for v in named for x in v.lower().split())
+        names = [x for v in named for x in v.lower().split()]
+        skip, doubt = tag in SKIPPED or any(x in SKIPPED_NAMES for x in names), any(map(compound_name, names))
         if tag in ARTICLE and not self.places["article"] and not any(self.places[t] for t in HIDDEN):
             # Only an article in another one, such as a reader's comment, can be left out.
-            skip = False
+            skip = doubt = False
             self.left_out.clear()
+            self.doubtful.clear()
         if tag != "span":
             self._cut()
             self.links = 0
-        if tag != "p" or skip:
+        if tag != "p" or skip or doubt:
             self.places[tag].append(len(self.open))
             if skip:
                 self.left_out.append(len(self.open))
+            elif doubt:
+                self.doubtful.append(len(self.open))
             self.open.append(tag)
 
     def handle_endtag(self, tag):
@@ -129,18 +146,44 @@ class BlockParser(HTMLParser):
             block[0].append(data)
             block[1] += len(data) * self.links
             block[2] = any(self.places[t] for t in ARTICLE)
+            block[3] = bool(self.doubtful)
+
+
+def compound_name(name: str) -> bool:
+    """Whether a name's parts all speak of something beside the article: comment-list does, has-sidebar doesn't."""
+    parts = _JOINT.split(name)
+    return len(parts) > 1 and any(p in SKIPPED_NAMES for p in parts) and all(p in SKIPPED_NAMES or p in PLAIN_PARTS for p in parts)
+
+
+Block = tuple[str, int, bool, bool]
+
 
+def running(block: Block) -> bool:
+    """Whether a block is long and holds few links."""
+    return len(block[0]) >= LONG_BLOCK and block[1] <= MAX_LINK_SHARE * len(block[0])
 
-def first_label(text: str, linked: int, inside: bool) -> bool | None:
-    """True for article text, False for other text, None if it isn't clear."""
-    if linked > MAX_LINK_SHARE * len(text):
-        return False
-    if len(text) < LONG_BLOCK:
-        return None
+
+def has_stop_words(text: str) -> bool:
     words = text.lower().split()
-    if sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words):
-        return True
-    return None if inside else False
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) >= MIN_STOP_SHARE * len(words)
+
+
+def first_labels(blocks: list[Block]) -> list[bool | None]:
+    """For each block: True for article text, False for other text, None if it isn't clear."""
+    prose = [running(b) and has_stop_words(b[0]) for b in blocks]
+    if not any(prose):  # no list has the page's language
+        prose = list(map(running, blocks))
+    return [True if good else False if b[1] > MAX_LINK_SHARE * len(b[0]) else None if len(b[0]) < LONG_BLOCK or b[2] else False
+            for b, good in zip(blocks, prose)]
+
+
+def larger_part(blocks: list[Block], field: int, wanted: bool) -> list[Block]:
+    """The blocks whose ``field`` is ``wanted``, or all if the others hold more running text."""
+    size = {wanted: 0, not wanted: 0}
+    for b in blocks:
+        size[b[field]] += len(b[0]) * running(b)
+    chosen = [b for b in blocks if b[field] == wanted]
+    return chosen if chosen and size[wanted] >= size[not wanted] else blocks
 
 
 def inherited(labels: list[bool | None]) -> list[bool]:
@@ -166,11 +209,10 @@ def main_text(html: str) -> str:
     parser = BlockParser()
     parser.feed(html)
     parser.close()
-    blocks = [(_SPACE.sub(" ", "".join(parts)).strip(), linked, inside) for parts, linked, inside in parser.blocks]
-    blocks = [b for b in blocks if b[0]]
-    if any(inside for _, _, inside in blocks):
-        blocks = [b for b in blocks if b[2]]
-    return "\n".join(b[0] for b, good in zip(blocks, inherited([first_label(*b) for b in blocks])) if good)
+    blocks = [(_SPACE.sub(" ", "".join(parts)).strip(), *marks) for parts, *marks in parser.blocks]
+    # A doubtful name may wrap the story, and an <article> may be a teaser beside it.
+    blocks = larger_part(larger_part([b for b in blocks if b[0]], 3, False), 2, True)
+    return "\n".join(b[0] for b, good in zip(blocks, inherited(first_labels(blocks))) if good)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

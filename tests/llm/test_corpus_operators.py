@@ -188,6 +188,29 @@ def test_notices_and_their_edits():
     assert search.scan(b"")["labels"] == "" and search.scan(b"under the bus")["score"] == 0
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("released under the MPL license", "mpl"), ("under the git license", ""), ("Apache License, Version 1.1", ""),
+    ("licensed under the Apache License, Version 1.1", "apache"), ("Apache Licence Version 2.0", "apache-2"),
+    ("Licensed under the Apache License, Version 2.0", "apache-2"), ("SPDX-License-Identifier: MIT", "mit"),
+    ("SPDX-Licence-Identifier: Apache-2.0", "apache-2"), ("the GNU Lesser General Public License", "lgpl"), ("GNU General Public Licence", "gpl")])
+def test_edits_never_change_the_license(text, labels):
+    assert license_scan.NoticeSearch().scan(text.encode())["labels"] == labels
+
+
+def test_base_phrases_equal_a_search_by_words():
+    rng, search = random.Random(9), license_scan.NoticeSearch()
+    for _ in range(300):
+        text = "".join(rng.choice(["under", "the", "MIT", "license", "apache", "version", "2", "cc", "by", "nc", "é", "x"]) + rng.choice(" -.\n")
+                       for _ in range(rng.randint(0, 60)))
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        places = [(k, label) for phrase, label in license_scan.EXACT.items() for k in range(len(words))
+                  if words[k:k + len(phrase.split())] == phrase.split()]
+        found = search.scan(text.encode())
+        assert (found["n_words"], found["n_base"], found["base_labels"]) == (len(words), len(places), ",".join(sorted({x for _, x in places})))
+        assert (found["first_word"], found["last_word"]) == (min(places)[0] if places else None, max(places)[0] if places else None)
+        assert all(words[x["first_word"]] and x["first_word"] + x["n_words"] <= len(words) for x in found["spans"])
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no scheme", "http://A.Example.org/es/1", "http://example.org/en/15?x", "http://x.org", "https://b.com/de/2",
             "http://b.com/de2/7"]
@@ -245,6 +268,30 @@ def test_names_never_leave_out_the_article(page):
                                ) == story
 
 
+STORIES = {
+    "ru": "Лиса долго шла по лесу и увидела собаку, которая спала под старым деревом у самой реки всю ночь.",
+    "pt": "A raposa andou muito tempo pela floresta e viu um cachorro que dormia debaixo de uma árvore velha perto do rio.",
+    "fi": "Kettu kulki kauan metsässä ja näki koiran, joka nukkui vanhan puun alla aivan joen rannalla koko yön ajan."}
+
+
+@pytest.mark.parametrize("story", STORIES.values(), ids=list(STORIES))
+def test_articles_in_other_languages(story):
+    assert html_text.main_text(f"<nav><a href=/>Home</a></nav><div>{story}</div><div><a href=/x>{story}</a></div>") == story
+
+
+def test_a_short_article_element_does_not_hide_the_story():
+    story = "It is the story of a fox and the hound that was in the woods for all of the night. " * 5
+    assert story.strip() in html_text.main_text(f"<article><p>Read the next one</article><div>{story}</div>").split("\n")
+
+
+@pytest.mark.parametrize("name", ["cookie-notice", "comment-list", "site_footer", "ad-slot"])
+def test_compound_names(name):
+    story = "It is the story of a fox and the hound that was in the woods for all of the night."
+    other = "We are of the view that it is as good as the one that was on in the town."
+    assert html_text.main_text(f"<div>{story}</div><div class={name}><p>{other}</div>") == story
+    assert html_text.main_text(f"<div class={name}><p>{story}</div>") == story  # nothing else is there
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [])
     for job in (simhash.near_duplicates, line_dedup.drop_repeated_lines, quality_rules.judge_texts, license_scan.scan_notices,
