@@ -4,6 +4,9 @@ A seed is the hash of a few words at fixed distances; the positions between
 them are ignored, so a passage with substituted words still shares seeds with
 its source.  Seeds of texts and benchmark items are joined, and each shared seed
 fixes an alignment of the two, whose words are then compared one by one.
+
+Short items leave little room for such seeds.  They are cut into one run of words
+more than the substitutions allowed, so one run at least is unchanged in any leak.
 """
 
 from __future__ import annotations
@@ -15,6 +18,11 @@ from adcast.llm.common import broadcast_if_small, staged, table
 
 #: Word positions that each seed takes, from its start.
 SEEDS = ((0, 1, 2, 3, 5), (0, 1, 4, 6, 7))
+#: Items of fewer words are searched by runs of words, each at most so long.
+SHORT_ITEM = 16
+LONGEST_RUN = 3
+#: Items of fewer words are too common in any text to be evidence of a leak.
+MIN_ITEM_WORDS = 3
 #: A stretch of an item this long, or all of a shorter item, is a leak if enough of its words agree.
 MIN_WORDS = 20
 MIN_SIMILARITY = 0.8
@@ -27,22 +35,38 @@ def _words(text: Column) -> Column:
     return F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda x: F.xxhash64(x))
 
 
-def _seeds(words: str) -> str:
-    """SQL for the seeds of an array of word hashes, kind by kind; the kind is hashed with the words."""
+def _seeds(words: str, masks: list[tuple[int, ...]]) -> str:
+    """SQL for the seeds of an array of word hashes, mask by mask; the mask is hashed with the words."""
     kinds = []
-    for kind, (_, *others) in enumerate(SEEDS):
-        at = ", ".join(f"{words}[i + {k}]" for k in others)
-        kinds.append(f"transform(slice({words}, 1, greatest(size({words}) - {others[-1]}, 0)), "
-                     f"(x, i) -> xxhash64({kind}, x, {at}))")
+    for mask in masks:
+        at = ", ".join(f"{words}[i + {k}]" for k in mask[1:])
+        kinds.append(f"transform(slice({words}, 1, greatest(size({words}) - {mask[-1]}, 0)), "
+                     f"(x, i) -> xxhash64({10 * mask[-1] + len(mask)}, x, {at}))")
     return f"array({', '.join(kinds)})"
 
 
-def _with_seeds(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _with_seeds(rows: DataFrame, keys: list[str], masks: list[tuple[int, ...]]) -> DataFrame:
     """A row for each seed of ``words``: ``seed`` and its first word's position ``at``."""
-    kinds = rows.select(*keys, F.explode(F.expr(_seeds("words"))).alias("seeds"))
+    kinds = rows.select(*keys, F.explode(F.expr(_seeds("words", masks))).alias("seeds"))
     return kinds.select(*keys, F.posexplode("seeds").alias("at", "seed"))
 
 
+def _item_seeds(items: DataFrame, min_similarity: float) -> tuple[DataFrame, list[tuple[int, ...]]]:
+    """``item_id``, ``seed`` and ``item_at`` of all items, and the masks that texts need to meet them."""
+    size = F.size("words")
+    seeds = _with_seeds(items.filter(size >= SHORT_ITEM), ["item_id"], list(SEEDS))
+    runs = F.floor(size * (1 - min_similarity) + 1e-9).cast("int") + 1
+    short = (items.filter(size.between(MIN_ITEM_WORDS, SHORT_ITEM - 1)).withColumn("apart", F.floor(size / runs).cast("int"))
+             .withColumn("starts", F.transform(F.sequence(F.lit(0), runs - 1), lambda k: k * F.col("apart"))))
+    # Which lengths occur is at most LONGEST_RUN numbers.
+    lengths = [r[0] for r in short.select(F.least("apart", F.lit(LONGEST_RUN))).distinct().collect()]
+    masks = {n: tuple(range(n)) for n in lengths}
+    for n, mask in masks.items():
+        own = _with_seeds(short.filter(F.least("apart", F.lit(LONGEST_RUN)) == n), ["item_id", "starts"], [mask])
+        seeds = seeds.unionByName(own.filter(F.array_contains("starts", F.col("at"))).drop("starts"))
+    return seeds.withColumnRenamed("at", "item_at"), [*SEEDS, *masks.values()]
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS,
                min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Benchmark items found in documents: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``similarity``.
@@ -51,16 +75,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_WORDS
     the whole item, if shorter) agree with the document in a share of at least
     ``min_similarity``.  ``first_word`` is the word of the document where that
     stretch begins, ``similarity`` its share.  The best alignment is given, the
-    first on ties.  Null and empty texts and items never match; items shorter
-    than a seed can't be found.  Repeated rows give one result.
+    first on ties.  Null and empty texts and items never match, nor do items of
+    fewer than ``MIN_ITEM_WORDS`` words.  Repeated rows give one result.
     """
     doc = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     items = staged(benchmark.select(F.col("item_id").cast("long").alias("item_id"),
                                     _words(F.regexp_replace("text", r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")).alias("words"))
                    .filter("words is not null").distinct(), "benchmark-words")
-    seeds = staged(_with_seeds(items, ["item_id"]).withColumnRenamed("at", "item_at"), "benchmark-seeds")
+    seeds, masks = _item_seeds(items, min_similarity)
+    seeds = staged(seeds, "benchmark-seeds")
     texts = doc.withColumn("row", F.xxhash64("text"))
-    hits = (_with_seeds(texts.select("doc_id", "row", _words(F.col("text")).alias("words")), ["doc_id", "row"])
+    hits = (_with_seeds(texts.select("doc_id", "row", _words(F.col("text")).alias("words")), ["doc_id", "row"], masks)
             .join(broadcast_if_small(seeds, seeds.count(), BROADCAST_ROWS), "seed")
             .select("doc_id", "row", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct())
     hits = staged(hits, "seed-hits")

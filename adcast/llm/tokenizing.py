@@ -50,7 +50,7 @@ class PieceEncoder:
 
     ``keeps_space`` tells whether the vocabulary encodes white space (byte-level
     BPE) or drops it (BPE with word ends, lower case).  Special-token strings in
-    a text are ordinary text.
+    a text get the ids that the library gives them.
     """
 
     def __init__(self, path: str, keeps_space: bool):
@@ -58,8 +58,12 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.keeps_space = keeps_space
+        # Texts that need the library's own rules: those with special-token strings and, where white space counts, wide spaces.
+        special = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = re.compile(b"|".join([*special, *([WIDE_SPACE.pattern] if keeps_space else [])]) or rb"(?!)")
+        # All other texts go in pieces, which may look like a special token once they are in lower case.
+        self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
         self.size = 0
         # Both vocabularies write a byte as one character, besides the mark at a word's end.
@@ -73,6 +77,13 @@ class PieceEncoder:
                                                  add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
+    def _whole(self, text: bytes) -> bytes:
+        self.tokenizer.encode_special_tokens = False
+        try:
+            return self._library([text])[0]
+        finally:
+            self.tokenizer.encode_special_tokens = True
+
     def _in_one_call(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each of ``pieces``, encoded as one text and told apart by the bytes that each id stands for."""
         if self.keeps_space:
@@ -117,14 +128,11 @@ class PieceEncoder:
         if self.size > CACHE_BYTES:
             self.known.clear()
             self.size = 0
-        if self.keeps_space:
-            whole = {k for k, t in enumerate(texts) if WIDE_SPACE.search(t)}
-            cut = [b"" if k in whole else t for k, t in enumerate(texts)]
-        else:
-            whole, cut = set(), [b" " + t.translate(PLAIN) for t in texts]
+        whole = {k for k, t in enumerate(texts) if self.unusual.search(t)}
+        cut = [b"" if k in whole else t if self.keeps_space else b" " + t.translate(PLAIN) for k, t in enumerate(texts)]
         data, lengths = b"".join(cut), np.array(list(map(len, cut)), dtype=np.int64)
         if not data:
-            return [self._library([t])[0] if t else b"" for t in texts]
+            return [self._whole(t) if t else b"" for t in texts]
         starts = piece_starts(np.frombuffer(data, dtype=np.uint8), lengths)
         pieces = pa.Array.from_buffers(pa.binary(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
@@ -134,7 +142,7 @@ class PieceEncoder:
         _, places, joined = ids.buffers()
         edges = np.frombuffer(places, dtype=np.int64)[np.searchsorted(starts, np.append(0, np.cumsum(lengths)))].tolist()
         joined = memoryview(joined)
-        return [self._library([texts[k]])[0] if k in whole else bytes(joined[a:b])
+        return [self._whole(texts[k]) if k in whole else bytes(joined[a:b])
                 for k, (a, b) in enumerate(zip(edges, edges[1:]))]
 
 

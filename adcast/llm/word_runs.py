@@ -177,15 +177,15 @@ def mark_runs(docs: DataFrame, min_words: int = MIN_WORDS, min_periods: int = MI
     """
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = text_bytes(batch["text"])
-            texts, runs = [t.split() for t in found], []
+            found, lengths, runs, collapsed = text_bytes(batch["text"]), [], [], []
             for some in balanced(list(map(len, found)), BATCH_BYTES):
-                runs += find_runs(texts[some], min_words, min_periods)
-            collapsed = [b" ".join(without_repeats(w, r)).decode("utf-8", "replace") for w, r in zip(texts, runs)]
-            return pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, texts), pa.int64()),
-                 pa.array([[dict(zip(("start", "length", "period"), r)) for r in rs] for rs in runs], RUNS), pa.array(collapsed, pa.string())],
-                ["doc_id", "n_words", "runs", "collapsed"])
+                words = [t.split() for t in found[some]]
+                now = find_runs(words, min_words, min_periods)
+                lengths += map(len, words)
+                runs += [[dict(zip(("start", "length", "period"), r)) for r in rs] for rs in now]
+                collapsed += [b" ".join(without_repeats(w, r)).decode("utf-8", "replace") for w, r in zip(words, now)]
+            return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(lengths, pa.int64()), pa.array(runs, RUNS), pa.array(collapsed, pa.string())],
+                                              ["doc_id", "n_words", "runs", "collapsed"])
         return work
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return map_texts(texts, "doc_id long, n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed string",

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from adcast.llm import (decontaminate, html_text, license_scan, line_dedup, packing, quality_model, quality_rules, simhash,
                         token_output, url_filter)
@@ -33,9 +34,10 @@ ODD = [(1, None), (2, ""), (3, " \n\t "), (4, "a"), (5, "x" * 100_000), (6, "sam
 @pytest.mark.parametrize("name,keeps", [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)])
 def test_pieces_encode_like_whole_texts(name, keeps):
     encoder, rng = piece_encoder(vocabulary(name), keeps), random.Random(1)
-    parts = [" ", "  ", "\n", "\t", "\xa0", "a", "B", "'s", ".", ",", "!", "9", "é", "　", "\x1c", "foo", "<|endoftext|>"]
-    texts = ["".join(rng.choice(parts) for _ in range(12)) for _ in range(500)]
-    whole = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    parts = [" ", "  ", "\n", "\t", "\xa0", "a", "B", "'s", ".", ",", "!", "9", "é", "　", "\x1c", "foo", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(rng.choice(parts) for _ in range(12)) for _ in range(1500)] + ["", "plain words here"]
+    library = Tokenizer.from_file(vocabulary(name))
+    whole = [library.encode(t, add_special_tokens=False).ids for t in texts]
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode([t.encode() for t in texts])] == whole
 
 
@@ -45,7 +47,7 @@ def test_token_files_round_trip(spark, tmp_path):
     rows = sorted(token_output.read_tokens(spark, path).collect(), key=lambda r: r["start"])
     assert [r["start"] for r in rows] == np.cumsum([0] + [r["n_tokens"] for r in rows])[:-1].tolist()
     assert [r["doc_id"] for r in rows] == sorted((k for k, _ in ODD), key=lambda k: -1 if k is None else k)
-    tokenizer, texts = piece_encoder(vocabulary("byte_bpe_50k.json"), True).tokenizer, dict(ODD)
+    tokenizer, texts = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), dict(ODD)
     for r in rows:
         assert r["ids"] == tokenizer.encode(texts[r["doc_id"]] or "", add_special_tokens=False).ids + [2]
 
@@ -125,6 +127,26 @@ def test_leaks_despite_substitutions(spark):
     assert set(found) == {20, 21} and found[20]["first_word"] == 50 and found[20]["similarity"] == 1
 
 
+def test_short_items_are_found_with_all_edits_allowed(spark):
+    """A fifth of an item's words may differ; shorter items than three words are no evidence."""
+    rng, items, texts, want = random.Random(11), [], [], set()
+    for n in range(2, 20):
+        for copy in range(6):
+            item, key = words(rng, n).split(), n * 10 + copy
+            items.append((key, " ".join(item)))
+            for other in rng.sample(range(n), n // 5):
+                item[other] = f"other{other}"
+            texts.append((key, " ".join([words(rng, 30), *item, words(rng, 30)])))
+            want |= {key} if n > 2 else set()
+            wrong = [w if k > n // 5 else "wrong" for k, w in enumerate(items[-1][1].split())]
+            texts.append((1000 + key, " ".join(wrong)))
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.find_leaks(documents(spark, texts), spark.createDataFrame(
+        items, "item_id long, text string")).collect()}
+    assert all(d == i for d, i in found)
+    short = {k for k in want if k < 160}
+    assert short <= {d for d, _ in found} and len(found) >= 0.9 * len(want)
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     texts = [(k, words(rng, 80) if k % 2 else " | ".join(words(rng, 60).upper().split())) for k in range(200)]
