@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adcast.functions.text import cut_date, iso_date, trim_ws
+from adcast.functions.text import cut_date, trim_ws
 from adcast.operators.settle import GRAIN
 
 
@@ -144,7 +144,3 @@ def catalog_drift(catalog_tabs: DataFrame, line_items: DataFrame, orders: DataFr
         F.when(F.col("_known").isNull(), missing)
         .otherwise(F.filter(diffs, lambda d: d.isNotNull()))).alias("d"))
         .select("line_item_id", "d.field", "d.catalog_value", "d.server_value"))
-
-
-def flight_end_date(c: str):
-    return iso_date(cut_date(c))

@@ -158,15 +158,6 @@ def order_report(delivery: DataFrame, orders: DataFrame, line_items: DataFrame,
                     "goal_total"))
 
 
-def line_item_report(delivery: DataFrame, orders: DataFrame, line_items: DataFrame,
-                     directory: DataFrame, start: dt.date, end: dt.date,
-                     stop_codes: Sequence[str], order_ids: DataFrame | None = None) -> DataFrame:
-    """Cleaned line-item report rows, with short campaign and segment names."""
-    cleaned = clean_line_item_report(delivery, orders, line_items, directory, start, end,
-                                     order_ids=order_ids)
-    return with_short_names(cleaned, stop_codes, segment_context=("advertiser_name",))
-
-
 def clean_line_item_report(delivery: DataFrame, orders: DataFrame, line_items: DataFrame,
                            directory: DataFrame, start: dt.date, end: dt.date,
                            order_ids: DataFrame | None = None,
@@ -187,13 +178,16 @@ def _flags(keys: DataFrame) -> list[str]:
 
 def line_item_rows(keys: DataFrame, orders: DataFrame, line_items: DataFrame,
                    directory: DataFrame) -> DataFrame:
-    """Cleaned report values of (order_id, line_item_id) keys; window flags kept."""
+    """Cleaned report values of (order_id, line_item_id) keys; window flags kept.
+
+    A key that the ad server's tables lack keeps its row.
+    """
     rows = (keys.join(orders.select("order_id", "order_name", "advertiser_id", "order_start",
                                     "order_end"), "order_id")
             .join(line_items.select("line_item_id", "line_item_name", "line_item_start",
                                     "line_item_end", "goal_quantity", "cost_type",
                                     "cost_per_unit_micros", "sponsorship_goal_pct"),
-                  "line_item_id")
+                  "line_item_id", "left")
             .join(directory.select(F.col("party_id").alias("advertiser_id"),
                                    F.col("name").alias("advertiser_name")),
                   "advertiser_id", "left"))
@@ -213,23 +207,14 @@ def line_item_rows(keys: DataFrame, orders: DataFrame, line_items: DataFrame,
     return cleaned
 
 
-def creative_report(delivery: DataFrame, orders: DataFrame, line_items: DataFrame,
-                    creatives: DataFrame, start: dt.date, end: dt.date,
-                    stop_codes: Sequence[str], order_ids: DataFrame | None = None) -> DataFrame:
-    """Report rows at line-item and creative grain, with all three short names."""
-    keys = delivered_keys(delivery, orders, ["order_id", "line_item_id", "creative_id"],
-                          start, end, order_ids)
-    return creative_rows(keys, orders, line_items, creatives, stop_codes)
-
-
 def creative_rows(keys: DataFrame, orders: DataFrame, line_items: DataFrame,
                   creatives: DataFrame, stop_codes: Sequence[str]) -> DataFrame:
-    """Report values and short names of (order, line item, creative) keys; flags kept."""
+    """Report values and short names of (order, line item, creative) keys; flags and unknown keys kept."""
     rows = (keys.join(orders.select("order_id", "order_name", "order_start", "order_end"),
                       "order_id")
             .join(line_items.select("line_item_id", "line_item_name", "line_item_start",
-                                    "line_item_end"), "line_item_id")
-            .join(creatives.select("creative_id", "creative_name"), "creative_id"))
+                                    "line_item_end"), "line_item_id", "left")
+            .join(creatives.select("creative_id", "creative_name"), "creative_id", "left"))
     cleaned = rows.select(
         "line_item_id", "creative_id", "order_id", "order_name", "line_item_name",
         "creative_name",

@@ -235,7 +235,7 @@ def line_item_pacing(settled: DataFrame, line_items: DataFrame, as_of: dt.date)
     elapsed = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(run.cast("double"), span)))
     return (flights.join(delivered, "line_item_id", "left")
             .withColumn("delivered", F.coalesce("delivered", F.lit(0)))
-            .withColumn("elapsed", F.when(F.col("end_date").isNotNull(), elapsed))
+            .withColumn("elapsed", F.when(F.col("start_date").isNotNull() & F.col("end_date").isNotNull(), elapsed))
             .select("line_item_id", "order_id", "delivered", "goal", "start_date", "end_date",
                     "elapsed",
                     F.try_divide(F.col("delivered").cast("double"),

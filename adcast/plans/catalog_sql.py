@@ -163,7 +163,7 @@ def _line_item_rows(keys: str) -> str:
          l.cost_per_unit_micros / 1000000.0 AS line_item_cost_per_unit,
          CASE WHEN l.sponsorship_goal_pct = '-' THEN '0' ELSE l.sponsorship_goal_pct END
            AS line_item_sponsorship_goal_percentage
-  FROM ({keys}) k JOIN ad_orders o USING (order_id) JOIN ad_line_items l USING (line_item_id)
+  FROM ({keys}) k JOIN ad_orders o USING (order_id) LEFT JOIN ad_line_items l USING (line_item_id)
   LEFT JOIN directory d ON d.party_id = o.advertiser_id)"""
 
 
@@ -186,8 +186,8 @@ def _named_creatives(keys: str) -> str:
          split_part(o.order_end, 'T', 1) AS order_end_date,
          split_part(l.line_item_start, 'T', 1) AS line_item_start_date,
          split_part(l.line_item_end, 'T', 1) AS line_item_end_date
-  FROM ({keys}) k JOIN ad_orders o USING (order_id) JOIN ad_line_items l USING (line_item_id)
-  JOIN ad_creatives c USING (creative_id))"""
+  FROM ({keys}) k JOIN ad_orders o USING (order_id) LEFT JOIN ad_line_items l USING (line_item_id)
+  LEFT JOIN ad_creatives c USING (creative_id))"""
     q = short_name_stages(rows, "order_name", "order", "short_campaign_name")
     q = short_name_stages(q, "line_item_name", "line_item", "short_segment_name",
                           ["short_campaign_name"])

@@ -282,7 +282,7 @@ f AS (SELECT line_item_id, order_id,
              try_cast(split_part(line_item_end, 'T', 1) AS DATE) AS end_date
       FROM ad_line_items),
 e AS (SELECT f.*, coalesce(d.delivered, 0) AS delivered,
-             CASE WHEN end_date IS NULL THEN NULL
+             CASE WHEN end_date IS NULL OR start_date IS NULL THEN NULL
                   WHEN end_date - start_date + 1 = 0 THEN NULL
                   ELSE greatest(0.0, least(1.0,
                        (least(DATE '{D.AS_OF}', end_date) - start_date + 1)::DOUBLE

@@ -58,12 +58,18 @@ def stream_settle_delivery(spark: SparkSession, root: str, out_dir: str | None =
 def stream_daily_line_item_totals(spark: SparkSession, root: str, out_dir: str | None = None,
                                   lateness_days: int = 3,
                                   max_files_per_trigger: int | None = None,
-                                  buckets: int = 1) -> DataFrame:
-    """Daily impressions per line item from rows reported before their day closed."""
+                                  buckets: int = 1, ended: bool = True) -> DataFrame:
+    """Daily impressions per line item from rows reported before their day closed.
+
+    Scheduled runs over a table that still grows pass ``ended=False``, so that no
+    open day is published.
+    """
     out = _out(spark, out_dir, "stream_daily_line_item_totals")
     table = S.daily_totals_stream(S.read_delivery_stream(spark, root, max_files_per_trigger),
-                                  out, lateness_days, buckets)
-    return spark.read.schema(S.TOTALS_SCHEMA).parquet(table).select(
+                                  out, lateness_days, buckets, ended)
+    totals = S.read_table(spark, table, S.TOTALS_SCHEMA)
+    totals = totals if totals is not None else spark.createDataFrame([], S.TOTALS_SCHEMA)  # no day has closed yet
+    return totals.select(
         "day", "line_item_id", "impressions")
 
 

@@ -144,14 +144,14 @@ TOTALS_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
 
 
 def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3,
-                        buckets: int = 1) -> str:
+                        buckets: int = 1, ended: bool = False) -> str:
     """Daily impressions per line item from rows reported before their day closed.
 
     Rows reported after the day closed are not counted (the late-row audit
     covers them).  Accepted rows are settled among themselves.  A day's totals
-    are published once a row reported after its closing has been read, or when
-    the input ends; an accepted row read later corrects them.  Returns the
-    totals table path.
+    are published once a row reported after its closing has been read; an
+    accepted row read later corrects them.  ``ended`` tells that no more rows will
+    come, so days still open are published too.  Returns the totals table path.
     """
     accepted = os.path.join(out_dir, "accepted")
     totals = os.path.join(out_dir, "totals")
@@ -192,7 +192,7 @@ def daily_totals_stream(stream: DataFrame, out_dir: str, lateness_days: int = 3,
 
     run_stream(stream, handle, os.path.join(out_dir, "_checkpoint"))
     spark = stream.sparkSession
-    if (now := last_report(spark)) is not None:  # the input has ended, so the days still open are published too
+    if ended and (now := last_report(spark)) is not None:
         days = spark.read.schema(SETTLED_TABLE_SCHEMA).parquet(accepted).select("day").distinct()
         publish(days.filter(closing(lateness_days) >= F.lit(now).cast("timestamp_ntz")), "end")
     return totals

@@ -107,3 +107,29 @@ def test_workbook_changes_and_order(spark, small_root, scratch):
     for tab in catalog_jobs.TABS:
         own = [s or "" for t, s in starts if t == tab]
         assert own and own == sorted(own, reverse=True)
+
+
+def test_unknown_line_items_and_creatives_keep_their_catalog_rows(spark):
+    keys = spark.createDataFrame([(1, 7, 8), (1, 70, 80)], "order_id long, line_item_id long, creative_id long")
+    orders = rows_of(spark, AD_ORDERS, [dict(order_id=1, order_name="A")])
+    items = rows_of(spark, AD_LINE_ITEMS, [dict(line_item_id=7, line_item_name="L")])
+    creatives = rows_of(spark, AD_CREATIVES, [dict(creative_id=8, creative_name="C")])
+    found = catalog.creative_rows(keys, orders, items, creatives, ()).collect()
+    assert {(r["line_item_id"], r["creative_id"], r["line_item_name"], r["creative_name"]) for r in found} == {(7, 8, "L", "C"), (70, 80, None, None)}
+
+
+def test_pacing_of_a_flight_without_a_start(spark):
+    from adcast.operators.delivery import line_item_pacing
+    items = rows_of(spark, AD_LINE_ITEMS, [dict(line_item_id=1, goal_quantity="5", line_item_end="2024-01-31T00:00:00-06:00")])
+    row = line_item_pacing(rows_of(spark, DELIVERY, []), items, dt.date(2024, 1, 10)).first()
+    assert (row["elapsed"], row["pacing"]) == (None, None)
+
+
+def test_open_days_wait_until_the_table_ends(spark, scratch):
+    from adcast.plans.stream_jobs import stream_daily_line_item_totals
+    rows = [dict(day=dt.date(2024, 1, d), order_id=1, line_item_id=2, creative_id=3, ad_unit_id=4, device_category_id=5, impressions=d,
+                 reported_at=dt.datetime(2024, 1, d + 1)) for d in (1, 9)]
+    rows_of(spark, DELIVERY, rows).write.parquet(os.path.join(scratch, "in", "delivery.parquet"))
+    for ended, days in ((False, {1}), (True, {1, 9})):
+        found = stream_daily_line_item_totals(spark, os.path.join(scratch, "in"), os.path.join(scratch, "out"), ended=ended)
+        assert {r["impressions"] for r in found.collect()} == days
