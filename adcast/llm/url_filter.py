@@ -1,16 +1,17 @@
 """URL filter: host and path rules, and for all other pages a tree of path templates learned from page contents.
 
-Variable path segments (numbers, ids, long slugs) become wildcards.  Under each
-host, templates form a tree; its nodes hold how many pages have clearly good or bad
-text.  Branches whose shares don't differ significantly from their siblings'
-together are merged into the node above, and what remains is rejected if its
-smoothed share of good pages is low.  A template none of whose pages has a clear
+A path segment that few pages of its host have at that depth varies, like an id or
+a slug, and becomes a wildcard.  Under each host, templates form a tree as deep as
+the paths; its nodes hold how many pages have clearly good or bad text.  Branches
+whose shares don't differ significantly from their siblings' together are merged
+into the node above, and what remains is rejected if its smoothed share of good
+pages is low.  A template none of whose pages has a clear
 text isn't rejected: the rules say nothing about paths that they don't name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcast.llm.common import broadcast_if_small, staged, table
@@ -23,7 +24,9 @@ RULES = (
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-DEPTH = 3
+#: A segment is a fixed part of its host's paths from so many pages and this share of the host's pages on.
+FIXED_PAGES = 5
+FIXED_SHARE = 0.01
 #: Pages added to each node's counts at the share of the node above.
 PRIOR_PAGES = 10.0
 MIN_PURITY = 0.5
@@ -36,6 +39,8 @@ GOOD_SIGNS, BAD_SIGNS = 0.02, 0.2
 APART = 2.0
 #: Templates may be broadcast up to this many (some 50 MB); beyond it they are joined by a shuffle.
 BROADCAST_ROWS = 500_000
+#: Hosts whose fixed segments may be broadcast: a few kilobytes each.
+BROADCAST_HOSTS = 20_000
 
 
 def with_label(pages: DataFrame) -> DataFrame:
@@ -70,36 +75,50 @@ def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
     return rule, verdict
 
 
-def _template(path: Column) -> list[Column]:
-    """The first segments of a path, '*' for those that vary: any with a digit or over 24 characters."""
-    segments = F.split(F.regexp_replace(path, "^/+", ""), "/+")
-    out = []
-    for k in range(DEPTH):
-        one = F.coalesce(F.get(segments, F.lit(k)), F.lit(""))
-        out.append(F.when(one.rlike("[0-9]") | (F.length(one) > 24), "*").otherwise(one).alias(f"t{k}"))
-    return out
+def fixed_segments(paths: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``: its segments (with their depth) that don't vary, at most 100 for each depth."""
+    whole = Window.partitionBy("host")
+    return (paths.select("host", F.posexplode_outer("segments").alias("depth", "segment"))
+            .groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
+            .withColumn("pages", F.sum(F.when(F.coalesce("depth", F.lit(0)) == 0, F.col("n"))).over(whole))
+            .filter((F.col("n") >= FIXED_PAGES) & (F.col("n") >= FIXED_SHARE * F.col("pages")) & F.col("depth").isNotNull())
+            .groupBy("host").agg(F.collect_list(F.struct("depth", "segment")).alias("fixed")))
 
 
-def template_purity(templates: DataFrame) -> DataFrame:
-    """The smoothed share of good pages for each full template, from counts ``good`` and ``n`` of known pages.
+def template_nodes() -> Column:
+    """Hashes of the nodes on the way to a page's template: the root, its host, then segment by segment."""
+    def known(segment: Column, depth: Column) -> Column:
+        return F.array_contains(F.coalesce("fixed", F.array().cast("array<struct<depth:int,segment:string>>")),
+                                F.struct(depth.alias("depth"), segment.alias("segment")))
+    parts = F.transform("segments", lambda x, k: F.when(known(x, k), x).otherwise("*"))
+    return F.aggregate(parts, F.array(F.lit(0).cast("long"), F.xxhash64("host")),
+                       lambda above, part: F.array_append(above, F.xxhash64(F.element_at(above, -1), part)))
+
 
-    Templates without known pages of their own get ``NEUTRAL_PURITY``.
+def template_purity(templates: DataFrame) -> DataFrame:
+    """The smoothed share of good pages of each template, from counts ``good`` and ``n`` of known pages.
 
-    From the root down, a node's share is drawn towards that of the node above.
-    A branch that isn't significantly apart is merged: it takes the share above.
+    ``nodes`` lead from the root to the template.  From the root down, a node's
+    share is drawn towards that of the node above.  A branch that isn't significantly
+    apart is merged: it takes the share above.  So does an only branch, which knows
+    nothing that the node above doesn't.  Templates without known pages of their own get
+    ``NEUTRAL_PURITY``.
     """
-    keys = ["host", *(f"t{k}" for k in range(DEPTH))]
-    total = F.sum("n")
-    above = templates.agg(((F.coalesce(F.sum("good"), F.lit(0)) + 1) / (F.coalesce(total, F.lit(0)) + 2)).alias("purity"))
-    for k in range(1, len(keys) + 1):
-        nodes = templates.groupBy(keys[:k]).agg(F.sum("good").alias("good"), total.alias("n"))
-        nodes = nodes.join(above, keys[:k - 1]) if k > 1 else nodes.crossJoin(F.broadcast(above))  # one row: the root
-        share, error = F.col("good") / F.col("n"), F.sqrt(F.col("purity") * (1 - F.col("purity")) / F.col("n"))
-        own = (F.col("good") + PRIOR_PAGES * F.col("purity")) / (F.col("n") + PRIOR_PAGES)
-        apart = (F.col("n") > 0) & (F.abs(share - F.col("purity")) > APART * error)
-        above = nodes.select(*keys[:k], F.when(apart, own).otherwise(F.col("purity")).alias("purity"),
-                             *(["n"] if k == len(keys) else []))
-    return above.select(*keys, F.when(F.col("n") > 0, F.col("purity")).otherwise(NEUTRAL_PURITY).alias("purity"))
+    known = templates.filter("n > 0")
+    steps = known.select("nodes", "good", "n", F.posexplode("nodes").alias("depth", "node"))
+    counts = steps.groupBy("node").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
+    ways = (steps.select("nodes", "depth", "node").join(counts, "node").groupBy("nodes")
+            .agg(F.array_sort(F.collect_list(F.struct("depth", "good", "n"))).alias("way")))
+
+    def down(above: Column, node: Column) -> Column:
+        purity, good, n = above["purity"], node["good"], node["n"]
+        apart = F.abs(good / n - purity) > APART * F.sqrt(purity * (1 - purity) / n)
+        own = (good + PRIOR_PAGES * purity) / (n + PRIOR_PAGES)
+        return F.struct(F.when(apart & (n < above["n"]), own).otherwise(purity).alias("purity"), n.alias("n"))
+    root = F.col("way")[0]
+    start = F.struct(((root["good"] + 1) / (root["n"] + 2)).alias("purity"), root["n"].alias("n"))
+    found = ways.select("nodes", F.aggregate("way", start, down)["purity"].alias("purity"))
+    return templates.select("nodes").join(found, "nodes", "left").select("nodes", F.coalesce("purity", F.lit(NEUTRAL_PURITY)).alias("purity"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
@@ -109,14 +128,17 @@ def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
     ``purity``, learned from the texts in ``html``, if there are any.  Pages without a host
     share one template.  Repeated rows each count and each give a row.
     """
-    parts = with_parts(with_label(pages))
+    # The texts are judged once; what stays of them is one flag.
+    parts = staged(with_parts(with_label(pages)), "url-parts")
     rule, says = rule_of(F.col("host"), F.col("path"), rules)
-    ruled = parts.select("page_id", "host", "path", "good", rule.alias("rule"), says.alias("says"), *_template(F.col("path")))
-    keys = ["host", *(f"t{k}" for k in range(DEPTH))]
-    templates = staged(ruled.groupBy(keys).agg(F.count_if("good").alias("good"), F.count("good").alias("n")),
-                       "url-templates")
-    purity = template_purity(templates)
-    return (ruled.join(broadcast_if_small(purity, templates.count(), BROADCAST_ROWS), keys)
+    segments = F.filter(F.split("path", "/+"), lambda x: x != "")
+    ruled = parts.select("page_id", "host", "path", "good", rule.alias("rule"), says.alias("says"), segments.alias("segments"))
+    fixed = staged(fixed_segments(ruled), "url-segments")
+    ruled = (ruled.join(broadcast_if_small(fixed, fixed.count(), BROADCAST_HOSTS), "host", "left")
+             .withColumn("nodes", template_nodes()).drop("fixed", "segments"))
+    templates = staged(ruled.groupBy("nodes").agg(F.count_if("good").alias("good"), F.count("good").alias("n")), "url-templates")
+    purity = staged(template_purity(templates), "url-purity")
+    return (ruled.join(broadcast_if_small(purity, purity.count(), BROADCAST_ROWS), "nodes")
             .select("page_id", "host", "path", "rule",
                     F.coalesce("says", F.when(F.col("purity") < MIN_PURITY, "block").otherwise("allow")).alias("verdict"),
                     "purity"))

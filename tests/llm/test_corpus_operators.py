@@ -254,6 +254,16 @@ def test_page_texts_decide_where_no_rule_fits(spark):
                      ("b.net/en/x", "allow")}
 
 
+def test_templates_are_as_deep_as_the_paths(spark):
+    clean, noise = "<p>" + "a clean text " * 40, "<p>" + "noise%%% of### signs*** " * 40  # both made up for the test
+    urls = [(f"http://a.net/x/{k}/y/{k % 7}/{part}/{k}", text) for k in range(200) for part, text in (("news", clean), ("spam", noise))]
+    new = [("http://a.net/x/new/y/other/spam/1", None), ("http://a.net/x/new/y/other/news/1", None), ("http://a.net/" + "a/" * 500, None)]
+    pages = spark.createDataFrame([(k, *u) for k, u in enumerate(urls + new)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages).collect()}
+    assert all(found[k] == ("block" if "/spam/" in url else "allow") for k, (url, _) in enumerate(urls))
+    assert found[len(urls) + 1] == found[len(urls) + 2] == "allow" and len(found) == len(urls + new)
+
+
 def test_main_text_of_a_page():
     page = """<html><body class="has-menu"><nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies</div>
       <article><h1>Title &amp; more</h1><p>It is the story of a fox and   the hound that was<br>in the woods for all of the night.
