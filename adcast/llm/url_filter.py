@@ -11,7 +11,7 @@ text isn't rejected: the rules say nothing about paths that they don't name.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.llm.common import broadcast_if_small, staged, table
@@ -77,11 +77,10 @@ def rule_of(host: Column, path: Column, rules=RULES) -> tuple[Column, Column]:
 
 def fixed_segments(paths: DataFrame) -> DataFrame:
     """``host`` and ``fixed``: its segments (with their depth) that don't vary, at most 100 for each depth."""
-    whole = Window.partitionBy("host")
-    return (paths.select("host", F.posexplode_outer("segments").alias("depth", "segment"))
-            .groupBy("host", "depth", "segment").agg(F.count("*").alias("n"))
-            .withColumn("pages", F.sum(F.when(F.coalesce("depth", F.lit(0)) == 0, F.col("n"))).over(whole))
-            .filter((F.col("n") >= FIXED_PAGES) & (F.col("n") >= FIXED_SHARE * F.col("pages")) & F.col("depth").isNotNull())
+    often = (paths.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment")
+             .agg(F.count("*").alias("n")).filter(F.col("n") >= FIXED_PAGES))
+    pages = paths.groupBy("host").agg(F.count("*").alias("pages"))
+    return (often.join(pages, "host").filter(F.col("n") >= FIXED_SHARE * F.col("pages"))
             .groupBy("host").agg(F.collect_list(F.struct("depth", "segment")).alias("fixed")))
 
 
