@@ -69,3 +69,23 @@ def creative_rotation_skew(settled: DataFrame, min_skew: float = 0.3) -> DataFra
             .withColumn("skew", F.col("moved") / F.col("impressions")).filter(F.col("skew") >= min_skew)
             .select("line_item_id", "creatives", "impressions", "skew", F.col("top.creative_id").alias("top_creative_id"),
                     F.col("top.actual").alias("top_impressions"), F.col("top.expected").alias("top_expected")))
+
+
+def campaign_delivery_report(settled: DataFrame, creative_tab: DataFrame, as_of: dt.date) -> DataFrame:
+    """Monthly delivery by the catalog's short names, with subtotals by segment, campaign and month.
+
+    Delivery is first summed to one row per month, order, line item and creative,
+    and only then named and grouped at all four levels.  Pairs that the catalog
+    lacks have no names; a missing name is a group of its own on its level.
+    """
+    names = ["short_campaign_name", "short_segment_name", "short_creative_name"]
+    items = (settled.filter(F.col("day") <= F.lit(as_of))
+             .groupBy(F.trunc("day", "month").alias("month"), "order_id", "line_item_id", "creative_id")
+             .agg(F.sum("impressions").alias("impressions"))
+             .join(creative_tab.select("line_item_id", "creative_id", *names), ["line_item_id", "creative_id"], "left"))
+    level = (F.when(F.grouping(names[0]) == 1, "TOTAL").when(F.grouping(names[1]) == 1, "CAMPAIGN")
+             .when(F.grouping(names[2]) == 1, "SEGMENT").otherwise("CREATIVE"))
+    return (items.groupingSets([["month", *names[:k]] for k in range(4)], "month", *names)
+            .agg(level.alias("level"), F.sum("impressions").alias("impressions"), F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct("line_item_id").alias("line_items"), F.count_distinct("creative_id").alias("creatives"))
+            .select("month", "level", *names, "impressions", "orders", "line_items", "creatives"))

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adcast.plans.sheet_sql import digits
 from adcast.session import job_dir
+from adcast.sources.tables import Tables
 from adcast.streaming import delivery_stream as S
+from adcast.streaming import milestones as M
 
 DAILY_LINE_ITEM_TOTALS_SQL = """
 WITH acc AS (
@@ -39,6 +42,21 @@ FROM d JOIN p ON p.day BETWEEN d.day - INTERVAL 8 DAY AND d.day
 GROUP BY 1
 """
 
+# The total at each report time, added up from the reports that were the last ones of their grains then.
+GOAL_MILESTONES_SQL = f"""
+WITH v AS (
+  SELECT day, order_id, line_item_id, creative_id, ad_unit_id, device_category_id, location_id, reported_at, max(impressions) AS n
+  FROM delivery WHERE day IS NOT NULL AND order_id IS NOT NULL AND line_item_id IS NOT NULL AND creative_id IS NOT NULL
+    AND ad_unit_id IS NOT NULL AND device_category_id IS NOT NULL AND reported_at IS NOT NULL AND impressions >= 0 GROUP BY ALL),
+e AS (SELECT *, lead(reported_at) OVER (PARTITION BY day, order_id, line_item_id, creative_id, ad_unit_id, device_category_id, location_id
+                                        ORDER BY reported_at) AS until FROM v),
+x AS (SELECT line_item_id, reported_at AS ts, n FROM e UNION ALL SELECT line_item_id, until, -n FROM e WHERE until IS NOT NULL),
+t AS (SELECT DISTINCT line_item_id, ts, sum(n) OVER (PARTITION BY line_item_id ORDER BY ts) AS total FROM x),
+g AS (SELECT line_item_id, {digits("goal_quantity")} AS goal, unnest([25, 50, 75, 100])::INT AS milestone FROM ad_line_items)
+SELECT line_item_id, milestone, goal, min(ts) AS reached_at, arg_min(total, ts)::BIGINT AS impressions
+FROM t JOIN g USING (line_item_id) WHERE goal > 0 AND total * 100 >= goal::HUGEINT * milestone GROUP BY ALL
+"""
+
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or job_dir(spark, name)
@@ -81,3 +99,12 @@ def stream_active_line_items(spark: SparkSession, root: str, out_dir: str | None
                                        out)
     return spark.read.schema(S.ACTIVE_SCHEMA).parquet(table).select(
         "day", "active_line_items", "active_orders")
+
+
+def stream_goal_milestones(spark: SparkSession, root: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """When each line item reached a quarter, half, three quarters and all of its goal."""
+    out = _out(spark, out_dir, "stream_goal_milestones")
+    log = M.goal_milestones_stream(S.read_delivery_stream(spark, root, max_files_per_trigger), Tables(spark, root).ad_line_items, out)
+    alerts = S.read_table(spark, log, M.ALERTS_SCHEMA)
+    return M.standing_alerts(alerts if alerts is not None else spark.createDataFrame([], M.ALERTS_SCHEMA))
