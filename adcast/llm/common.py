@@ -6,17 +6,32 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.session import shared_dir
 
 
+#: A key with more than one in this many rows is common.  So there are fewer common keys than this, however many rows.
+COMMON_ONE_IN = 2000
+#: Tasks that the rows of a common key are dealt to.
+PARTS = 32
+
+
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in the folder ``tables``."""
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+#: Name of the column that holds :func:`row_key`.
+ROW_KEY = "_row"
+
+
+def row_key() -> Column:
+    """A number that tells a document's row from others, also where ``doc_id`` is null or repeated; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path for files of this run in the shared folder; removed when the session's JVM ends."""
     path = f"{shared_dir(spark).rstrip('/')}/corpus/{purpose}-{uuid.uuid4().hex}"
@@ -67,3 +82,20 @@ def map_texts(df: DataFrame, schema: str, make: Callable[[], Callable[[pa.Record
 def broadcast_if_small(df: DataFrame, rows: int, most: int) -> DataFrame:
     """``df`` marked for broadcast when its counted ``rows`` are at most ``most``; else left to a shuffled join."""
     return F.broadcast(df) if rows <= most else df
+
+
+def join_in_parts(rows: DataFrame, found: DataFrame, keys: list[str], spread: Column) -> DataFrame:
+    """Inner join of many ``rows`` with ``found``, which has one row for each key, so that no key is one task's work.
+
+    ``found.n`` says how many rows have the key; it is left out of the result.
+    Common keys are broadcast, being few.  Their rows are dealt to parts by the
+    hash ``spread``, and what was found for them is repeated for each part.
+    ``found`` is read several times, so pass a stored table.
+    """
+    total = found.agg(F.sum("n")).first()[0] or 0
+    is_common = F.col("n") > total // COMMON_ONE_IN + 1
+    common = found.filter(is_common).select(*keys, F.lit(PARTS).alias("parts"))
+    dealt = (rows.join(F.broadcast(common), keys, "left")
+             .withColumn("part", F.pmod(spread, F.coalesce("parts", F.lit(1))).cast("int")).drop("parts"))
+    parts = F.when(is_common, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return dealt.join(found.withColumn("part", F.explode(parts)).drop("n"), [*keys, "part"]).drop("part")

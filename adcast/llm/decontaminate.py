@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcast.llm.common import broadcast_if_small, staged, table
+from adcast.llm.common import ROW_KEY, broadcast_if_small, row_key, staged, table
 
 #: Word positions that each seed takes, from its start.
 SEEDS = ((0, 1, 2, 3, 5), (0, 1, 4, 6, 7))
@@ -115,5 +115,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without a doc_id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the documents that hold a benchmark item, whether or not they have a doc_id of their own."""
+    keyed = docs.withColumn(ROW_KEY, row_key())
+    leaks = find_leaks(keyed.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return keyed.join(leaks, ROW_KEY, "left_anti").select(docs.columns)

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adcast.llm.common import staged, table
+from adcast.llm.common import join_in_parts, staged, table
 
 MIN_WORDS = 50
 #: A line with the blank lines after it: cut at each line end before a line that isn't blank.
@@ -46,9 +46,9 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
     lines = (keyed.select(*ROW, F.posexplode(F.split("text", LINE_END)).alias("at", "line"))
              .select(*ROW, "at", F.xxhash64(line).alias("p"), F.xxhash64(F.lit(7), line).alias("q"),
                      F.regexp_count("line", F.lit(r"\S+")).alias("words")).filter("words > 0"))
-    often = lines.groupBy("p", "q").agg(F.count("*").alias("n")).filter("n > 1").select("p", "q")
+    often = staged(lines.groupBy("p", "q").agg(F.count("*").alias("n")).filter("n > 1"), "repeated-lines")
     order = Window.partitionBy(*ROW).orderBy("at")
-    return (lines.join(often, ["p", "q"]).repartition(*ROW).dropDuplicates([*ROW, "at"])
+    return (join_in_parts(lines, often, ["p", "q"], F.xxhash64(*ROW)).repartition(*ROW).dropDuplicates([*ROW, "at"])
             .withColumn("segment", F.col("at") - F.row_number().over(order)))
 
 
@@ -98,12 +98,12 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     head, tail = F.get("head", "level"), F.get("tail", "level")
     named = staged(halves.select(*ROW, "at", "n", F.xxhash64("n", head["p"], tail["p"]).alias("p"),
                                  F.xxhash64(F.lit(7), "n", head["q"], tail["q"]).alias("q")), "line-stretches")
-    first = (named.groupBy("p", "q").agg(F.min(F.struct(*ROW, "at")).alias("first"), F.count("*").alias("copies"))
-             .filter("copies > 1").drop("copies"))
+    first = staged(named.groupBy("p", "q").agg(F.min(F.struct(*ROW, "at")).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1"), "first-copies")
     same = (F.col("first.doc") == F.col("doc")) & (F.col("first.row") == F.col("row"))
     start = F.when(same, F.greatest("at", F.col("first.at") + F.col("n"))).otherwise(F.col("at"))
     last = F.col("at") + F.col("n") - 1
-    ranges = (named.join(first, ["p", "q"]).select(*ROW, start.alias("a"), last.alias("b")).filter("a <= b"))
+    ranges = (join_in_parts(named, first, ["p", "q"], F.xxhash64(*ROW)).select(*ROW, start.alias("a"), last.alias("b")).filter("a <= b"))
     order = Window.partitionBy(*ROW).orderBy("a", "b")
     reach = F.max("b").over(order.rowsBetween(Window.unboundedPreceding, -1))
     islands = (ranges.withColumn("new", F.when(F.col("a") <= reach + 1, 0).otherwise(1))

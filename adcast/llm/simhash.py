@@ -10,13 +10,15 @@ two fingerprints share a bucket of that table for certain, not just probably.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcast.llm.common import broadcast_if_small, map_texts, staged, table, text_bytes
+from adcast.llm.common import ROW_KEY, broadcast_if_small, join_in_parts, map_texts, row_key, staged, table, text_bytes
 from adcast.llm.components import connected_components
 from adcast.session import checkpointed
 
@@ -48,15 +50,15 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return sum(1 << int(k) for k in np.flatnonzero(2 * votes > n))
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed long, for every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The ``keys`` (longs) and ``fp``, the fingerprint as a signed long, for every row; a null text counts as empty."""
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch["text"])], dtype=np.uint64)
-            return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            return pa.RecordBatch.from_arrays([*[batch[k] for k in keys], pa.array(found.view(np.int64))], [*keys, "fp"])
         return work
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_texts(texts, "doc_id long, fp long", make)
+    texts = docs.select(*[F.col(k).cast("long").alias(k) for k in keys], F.col("text").cast("string").alias("text"))
+    return map_texts(texts, "".join(f"{k} long, " for k in keys) + "fp long", make)
 
 
 def covering_masks(radius: int, bits: int = BITS) -> list[int]:
@@ -110,6 +112,17 @@ def similar_fingerprints(distinct: DataFrame, radius: int = RADIUS) -> DataFrame
     return links.distinct()
 
 
+def _with_first(found: DataFrame, radius: int, order: Column) -> DataFrame:
+    """``found`` with ``first``: the least ``order`` in the group of each row's fingerprint ``fp``."""
+    distinct = staged(found.groupBy("fp").agg(F.min(order).alias("first"), F.count("*").alias("n")), "distinct-fingerprints")
+    linked = connected_components(similar_fingerprints(distinct, radius)).withColumnRenamed("node", "fp")
+    least = staged(linked.join(distinct.drop("n"), "fp").groupBy("component")
+                   .agg(F.min("first").alias("least"), F.count("*").alias("n")), "least-of-groups")
+    labels = staged(distinct.join(join_in_parts(linked, least, ["component"], F.xxhash64("fp")).select("fp", "least"), "fp", "left")
+                    .select("fp", "n", F.coalesce("least", "first").alias("first")), "fingerprint-groups")
+    return join_in_parts(found, labels, ["fp"], F.xxhash64("doc_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the least doc_id reachable by links.
 
@@ -118,13 +131,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     each give a row; a null ``doc_id`` never names a component that has others.
     """
     found = staged(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = staged(found.groupBy("fp").agg(F.min("doc_id").alias("first_doc")), "distinct-fingerprints")
-    linked = connected_components(similar_fingerprints(distinct, radius)).withColumnRenamed("node", "fp")
-    least = (linked.join(distinct, "fp").groupBy("component").agg(F.min("first_doc").alias("least_doc")))
-    labels = (distinct.join(linked.join(least, "component").select("fp", "least_doc"), "fp", "left")
-              .select("fp", F.coalesce("least_doc", "first_doc").alias("component_id")))
-    return (found.join(labels, "fp")
-            .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
+    return (_with_first(found, radius, F.col("doc_id"))
+            .select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), F.col("first").alias("component_id")))
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -135,8 +143,17 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``docs`` with one row of each near-duplicate group: that of the least ``doc_id``.
 
-    ``doc_id`` must tell rows apart; rows without one are kept.
+    A row without ``doc_id`` stays only if its whole group has none.  Rows that
+    share a ``doc_id`` are told apart by their texts; of equal rows one stays.
     """
-    groups = near_duplicates(docs, shingle_words, radius)
-    gone = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn(ROW_KEY, row_key())
+    found = staged(fingerprints(keyed, shingle_words, ["doc_id", ROW_KEY]), "fingerprints")
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW_KEY)
+    judged = staged(_with_first(found, radius, order).select(ROW_KEY, (F.col(ROW_KEY) == F.col(f"first.{ROW_KEY}")).alias("stays")),
+                    "rows-of-groups")
+    kept = keyed.join(judged.filter("not stays").select(ROW_KEY), ROW_KEY, "left_anti")
+    repeated = staged(judged.filter("stays").groupBy(ROW_KEY).agg(F.count("*").alias("n")).filter("n > 1").select(ROW_KEY), "equal-rows")
+    if not repeated.isEmpty():
+        kept = (kept.join(repeated, ROW_KEY, "left_anti")
+                .unionByName(kept.join(repeated, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY])))
+    return kept.select(docs.columns)
