@@ -31,11 +31,12 @@ def billing_adjustments(delivery: DataFrame, line_items: DataFrame, closing_days
     prices = line_items.filter("cost_type = 'CPM'").select("line_item_id", price.alias("price"))
 
     def amount(count: str):
-        return F.coalesce(F.sum(F.col(count).cast("decimal(18,0)") * F.col("price")), F.lit(0)).cast("decimal(38,9)")
+        return F.coalesce(F.sum(F.col(count).cast("decimal(18,0)") * F.col("price")), F.lit(0)).cast("decimal(37,9)")  # a digit less, so that differences keep all decimals
     return (items.join(prices, "line_item_id", "left").groupBy("month", "order_id")
             .agg(F.sum("invoiced").alias("invoiced_impressions"), F.sum("current").alias("current_impressions"),
                  amount("invoiced").alias("invoiced_amount"), amount("current").alias("current_amount"),
                  F.bool_or(F.col("invoiced") != F.col("current")).alias("changed"))
             .filter("changed")
-            .select("month", "order_id", "invoiced_impressions", "current_impressions", "invoiced_amount",
+            .select("month", "order_id", "invoiced_impressions", "current_impressions",
+                    F.col("invoiced_amount").cast("decimal(38,9)").alias("invoiced_amount"),
                     (F.col("current_amount") - F.col("invoiced_amount")).cast("decimal(38,9)").alias("adjustment")))
