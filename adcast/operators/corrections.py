@@ -65,17 +65,33 @@ def shortened(name: str, most: int) -> Column:
     return F.transform(forms, lambda s: F.xxhash64(s))
 
 
+def _forms(names: DataFrame, name: str, most: int, key: str) -> DataFrame:
+    """``form`` and ``key``, the hash of kind and ``name``, for every shortened form of the distinct ``names``.
+
+    A name has hundreds of forms, so few names are much work: they are dealt to
+    all tasks, and a form carries numbers only.
+    """
+    parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (names.withColumn(key, F.xxhash64("kind", name)).repartition(parts, key)
+            .select(key, "kind", F.explode(shortened(name, most)).alias("form"))
+            .select(key, F.xxhash64("kind", "form").alias("form")))
+
+
 def nearest_names(unknown: DataFrame, known: DataFrame, max_distance: int = 2) -> DataFrame:
     """``kind``, ``name``, ``suggestion`` and ``distance``: the known names nearest to each unknown one, within ``max_distance``.
 
     Two names within that distance become equal after at most as many deletions in
     each, so names are joined on their shortened forms, and only those pairs are measured.
+    The forms are far larger than the names that they are made from, so their join is
+    never a broadcast.
     """
     folded = known.withColumn("folded", fold_key("suggestion"))
-    index = folded.select("kind", "folded").distinct().select("kind", "folded", F.explode(shortened("folded", max_distance)).alias("form"))
-    asked = unknown.select("kind", "name").distinct().select("kind", "name", F.explode(shortened("name", max_distance)).alias("form"))
-    pairs = (asked.join(index, ["kind", "form"]).select("kind", "name", "folded").distinct()
-             .withColumn("distance", F.levenshtein("name", "folded")).filter(F.col("distance") <= max_distance))
+    index, asked = folded.select("kind", "folded").distinct(), unknown.select("kind", "name").distinct()
+    near = (_forms(asked, "name", max_distance, "asked").join(_forms(index, "folded", max_distance, "found").hint("merge"), "form")
+            .select("asked", "found").distinct())
+    pairs = (near.join(asked.withColumn("asked", F.xxhash64("kind", "name")), "asked")
+             .join(index.withColumn("found", F.xxhash64("kind", "folded")), ["found", "kind"])
+             .select("kind", "name", "folded", F.levenshtein("name", "folded").alias("distance")).filter(F.col("distance") <= max_distance))
     nearest = F.min("distance").over(Window.partitionBy("kind", "name"))
     return (pairs.withColumn("nearest", nearest).filter("distance = nearest")
             .join(folded, ["kind", "folded"]).select("kind", "name", "suggestion", "distance"))

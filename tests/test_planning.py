@@ -8,6 +8,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from adcast.functions.periods import named_range
 from adcast.operators import corrections, inventory, performance
@@ -62,6 +63,15 @@ def test_nearest_names_equal_all_pairs(spark):
     assert {tuple(r) for r in found.collect()} == want
 
 
+def test_shortened_forms_are_never_broadcast(spark):
+    # Few and short names look small enough for a broadcast, but each has hundreds of forms.
+    names = spark.range(50).select(F.lit("K").alias("kind"), F.concat(F.lit("campaign"), "id").alias("name"))
+    found = corrections.nearest_names(names, names.withColumnRenamed("name", "suggestion"))
+    assert {r["distance"] for r in found.collect()} == {0}
+    joins = [line for line in plan_of(found).splitlines() if "Join" in line and "form#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 # --------------------------------------------------------------------------
 # periods
 
