@@ -34,22 +34,29 @@ def reached_milestones(reports: DataFrame, line_items: DataFrame, milestones: Se
     """When each line item's known total first reached each part (in percent) of its goal.
 
     A report changes the total by its difference from the one before it of the
-    same grain.  The changes are summed by report time before they are added up
-    in order, so a line item with many rows is a short list by then.
+    same grain.  The changes are summed by report time, then added up within each
+    hour, and the hours one after the other.  So a line item with a large share of
+    all reports is spread over many tasks.
     """
     goals = line_items.select("line_item_id", digits_to_long("goal_quantity").alias("goal")).filter("goal > 0")
+    # Never null, so that no filter on it keeps Spark from using one shuffle of the changes twice.
+    hour = F.coalesce(F.unix_date(F.col("reported_at").cast("date")) * 24 + F.hour("reported_at"), F.lit(0))
     last = F.lag("impressions", 1, 0).over(Window.partitionBy(*GRAIN).orderBy("reported_at"))
-    changes = (reports.groupBy(*GRAIN, "reported_at").agg(F.max("impressions").alias("impressions"))
+    changes = (reports.repartition(*GRAIN).groupBy(*GRAIN, "reported_at").agg(F.max("impressions").alias("impressions"))
                .withColumn("change", F.col("impressions") - last)
-               .groupBy("line_item_id", "reported_at").agg(F.sum("change").alias("change")))
-    totals = changes.withColumn("total", F.sum("change").over(Window.partitionBy("line_item_id").orderBy("reported_at")))
+               .groupBy("line_item_id", "reported_at").agg(F.sum("change").alias("change"))
+               .withColumn("hour", hour))
+    earlier = Window.partitionBy("line_item_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = (changes.groupBy("line_item_id", "hour").agg(F.sum("change").alias("change")).join(goals, "line_item_id")
+             .select("line_item_id", "hour", "goal", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before")))
+    within = F.sum("change").over(Window.partitionBy("line_item_id", "hour").orderBy("reported_at"))
+    totals = (changes.withColumn("within", within).join(hours, ["line_item_id", "hour"])
+              .withColumn("total", F.col("before") + F.col("within")))
     part = F.col("milestone").cast("decimal(10,0)") * F.col("goal")
-    return (totals.join(goals, "line_item_id")
-            .withColumn("milestone", F.explode(F.array(*[F.lit(m) for m in milestones])))
+    return (totals.withColumn("milestone", F.explode(F.array(*[F.lit(m) for m in milestones])))
             .filter(F.col("total").cast("decimal(20,0)") * 100 >= part)
-            .groupBy("line_item_id", "milestone", "goal").agg(F.min(F.struct("reported_at", "total")).alias("first"))
-            .select("line_item_id", "milestone", "goal", F.col("first.reported_at").alias("reached_at"),
-                    F.col("first.total").alias("impressions")))
+            .groupBy("line_item_id", "milestone", "goal")
+            .agg(F.min("reported_at").alias("reached_at"), F.min_by("total", "reported_at").alias("impressions")))
 
 
 def standing_alerts(log: DataFrame) -> DataFrame:
@@ -69,8 +76,9 @@ def goal_milestones_stream(stream: DataFrame, line_items: DataFrame, out_dir: st
         (valid_rows(batch).select(*SETTLED_COLUMNS).distinct().sortWithinPartitions("line_item_id")
          .write.mode("overwrite").parquet(os.path.join(reports, f"batch={batch_id}")))
         seen = spark.read.schema(REPORTS_SCHEMA).parquet(reports).filter(F.col("batch") <= batch_id)
-        touched = seen.filter(F.col("batch") == batch_id).select("line_item_id").distinct()
-        now = reached_milestones(seen.join(touched, "line_item_id", "left_semi"), line_items, milestones)
+        new, earlier = seen.filter(F.col("batch") == batch_id), seen.filter(F.col("batch") < batch_id)
+        touched = new.select("line_item_id").distinct()
+        now = reached_milestones(new.unionByName(earlier.join(touched, "line_item_id", "left_semi")), line_items, milestones)
         log = read_table(spark, alerts, ALERTS_SCHEMA)
         if log is not None:
             before = standing_alerts(log.filter(F.col("batch") < batch_id)).join(touched, "line_item_id", "left_semi")

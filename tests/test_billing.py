@@ -111,3 +111,16 @@ def test_alerts_do_not_depend_on_the_order_of_reading(spark, tmp_path, order):
     assert got == {(1, 25, 100, first, 60), (1, 50, 100, first, 60)}
     if order == (0, 1, 2):  # alerts of 75 and 100 percent were raised, then withdrawn
         assert counts == [2, 4, 2] and alerts.filter("reached_at is null").count() == 2
+
+
+def test_totals_of_a_large_line_item_are_spread_over_hours(spark):
+    rows = [report(DAY_1, 1, 1, TIME(2024, 1, 2 + k // 24, k % 24, m), creative=60 * k + m) for k in range(48) for m in range(0, 60, 20)]
+    rows.append(report(DAY_1, 1, 0, TIME(2024, 1, 2, 12, 10), creative=0))  # restated to nothing: one less from then on
+    items = spark.createDataFrame([(1, "100")], "line_item_id long, goal_quantity string")
+    found = milestones.reached_milestones(delivery(spark, rows), items)
+    assert {tuple(r) for r in found.collect()} == {
+        (1, 25, 100, TIME(2024, 1, 2, 8), 25), (1, 50, 100, TIME(2024, 1, 2, 16, 40), 50),
+        (1, 75, 100, TIME(2024, 1, 3, 1), 75), (1, 100, 100, TIME(2024, 1, 3, 9, 20), 100)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    in_order = [line for line in plan.splitlines() if "Window [sum(change" in line and "reported_at" in line]
+    assert in_order and all("hour#" in line for line in in_order)
