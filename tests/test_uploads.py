@@ -7,6 +7,7 @@ import json
 import pytest
 
 from adcast.operators import payloads, sync
+from adcast.plans import upload_jobs
 
 CHANGE = "change_key string, sheet string, row_no long, entity string, action string, entity_id long, payload string"
 
@@ -148,3 +149,22 @@ def test_line_item_table_by_hand(spark):
     assert {r[0]: tuple(r) for r in after.collect()} == expected
     again = sync.apply_line_item_changes(after, spark.createDataFrame(rows, SENT))
     assert {r[0]: tuple(r) for r in again.collect()} == expected
+
+
+def test_only_small_tables_are_broadcast_in_uploads(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    seen = []
+
+    def transport(batch):
+        return batch.assign(error=None)[["change_key", "entity_id", "error"]]
+
+    def noted(*args, **kwargs):
+        seen.append(int(spark.conf.get(name)))
+        raise InterruptedError
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(upload_jobs, "Tables", noted)
+        for upload in (upload_jobs.upload_regular, upload_jobs.upload_events, upload_jobs.upload_all):
+            with pytest.raises(InterruptedError):
+                upload(spark, "unused", transport)
+    assert len(seen) == 3 and max(seen) < 1 << 20 and spark.conf.get(name) == before
