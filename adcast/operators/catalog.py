@@ -270,11 +270,18 @@ def with_creative_short_names(rows: DataFrame, stop_codes: Sequence[str]) -> Dat
 # --------------------------------------------------------------------------
 # Merge
 
-def merge_sources(sources: Sequence[tuple[DataFrame, int]], key: Sequence[str],
+def report_ranks() -> tuple[Column, Column]:
+    """Ranks of a report row that may be in the recent report (0), in the history report (1) or in both."""
+    return F.when(F.col("_in_recent"), 0).otherwise(1), F.when(F.col("_in_history"), 1).otherwise(0)
+
+
+def merge_sources(sources: Sequence[tuple[DataFrame, int | tuple[Column, Column]]], key: Sequence[str],
                   frozen: Sequence[str], updatable: Sequence[str]) -> DataFrame:
     """One row per key from ranked sources.
 
-    ``sources`` pairs each DataFrame with its freshness rank (0 = freshest).
+    ``sources`` pairs each DataFrame with its freshness rank (0 = freshest), or,
+    where a row stands for equal rows of several sources, with the columns of its
+    freshest and its stalest rank.
     Updatable columns come whole from the freshest source holding the key
     (its lowest row_no when a source repeats a key); frozen columns come
     whole from the stalest source (its highest row_no).  A null in the
@@ -283,14 +290,15 @@ def merge_sources(sources: Sequence[tuple[DataFrame, int]], key: Sequence[str],
     cols = [*key, *frozen, *updatable]
     stacked = None
     for df, rank in sources:
+        freshest, stalest = rank if isinstance(rank, tuple) else (F.lit(rank), F.lit(rank))
         part = df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols],
-                         F.lit(rank).alias("_rank"),
+                         freshest.alias("_rank"), stalest.alias("_stalest"),
                          (F.col("row_no") if "row_no" in df.columns else F.lit(0).cast("long"))
                          .alias("_row"))
         stacked = part if stacked is None else stacked.unionByName(part)
     merged = stacked.groupBy(*key).agg(
         F.min_by(F.struct(*updatable), F.struct("_rank", "_row")).alias("_u"),
-        F.min_by(F.struct(*frozen), F.struct(F.negative("_rank"), F.negative("_row"))).alias("_f"))
+        F.min_by(F.struct(*frozen), F.struct(F.negative("_stalest"), F.negative("_row"))).alias("_f"))
     return merged.select(*key, *[F.col(f"_f.{c}").alias(c) for c in frozen],
                          *[F.col(f"_u.{c}").alias(c) for c in updatable])
 
@@ -368,8 +376,7 @@ def refresh_line_items(catalog_tabs: DataFrame, delivery: DataFrame, orders: Dat
                          (start, as_of), ids)
     rows = with_short_names(line_item_rows(keys, orders, line_items, directory), stop_codes,
                             segment_context=("advertiser_name",))
-    return merge_sources([(rows.filter("_in_recent"), 0), (rows.filter("_in_history"), 1),
-                          (existing, 2)],
+    return merge_sources([(rows, report_ranks()), (existing, 2)],
                          ["line_item_id"], LINE_ITEM_FROZEN, LINE_ITEM_UPDATABLE)
 
 
@@ -383,8 +390,7 @@ def refresh_creatives(catalog_tabs: DataFrame, delivery: DataFrame, orders: Data
     keys = windowed_keys(delivery, orders, ["order_id", "line_item_id", "creative_id"],
                          _recent(as_of), (start, as_of), _existing_ids(existing))
     rows = creative_rows(keys, orders, line_items, creatives, stop_codes)
-    return merge_sources([(rows.filter("_in_recent"), 0), (rows.filter("_in_history"), 1),
-                          (existing, 2)],
+    return merge_sources([(rows, report_ranks()), (existing, 2)],
                          ["line_item_id", "creative_id"], CREATIVE_FROZEN, CREATIVE_UPDATABLE)
 
 
@@ -431,15 +437,16 @@ def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         ids = sorted({c for key in KEY_COLUMNS.values() for c in key})
         own = {c: F.when(F.col("tab").isin(*[t for t, key in KEY_COLUMNS.items() if c in key]), F.col(c)) for c in ids}
         whole = [F.when(F.col("tab") == t, F.array_size(F.array_compact(F.array(*key))) == len(key)) for t, key in KEY_COLUMNS.items()]
-        fields = [F.struct(F.lit(c).alias("field"), F.when(own[c].isNull(), _as_text(book, c)).alias("value") if c in own
-                           else _as_text(book, c).alias("value")) for c in book.columns if c != "tab"]
+        values = [F.when(own[c].isNull(), _as_text(book, c)) if c in own else _as_text(book, c) for c in fields]
         return book.filter(F.coalesce(*whole)).select("tab", *[own[c].alias(c) for c in ids], F.lit(version).alias("version"),
-                                                      F.array(*fields).alias("values"))
+                                                      F.array(*values).alias("values"))
+    fields = [c for c in old.columns if c != "tab"]
     keys = ["tab", "order_id", "line_item_id", "creative_id"]
     met = (keyed(old, "old").unionByName(keyed(new, "new")).groupBy(*keys)
            .agg(*[F.max(F.when(F.col("version") == v, F.col("values"))).alias(v) for v in ("old", "new")]))
-    differing = F.filter(F.zip_with("old", "new", lambda a, b: F.struct(a["field"].alias("field"), a["value"].alias("old"), b["value"].alias("new"))),
-                         lambda x: ~x["old"].eqNullSafe(x["new"]))
+    both = F.zip_with("old", "new", lambda a, b: F.struct(a.alias("old"), b.alias("new")))
+    named = F.transform(both, lambda x, k: F.struct(F.get(F.lit(fields), k).alias("field"), x["old"].alias("old"), x["new"].alias("new")))
+    differing = F.filter(named, lambda x: ~x["old"].eqNullSafe(x["new"]))
     nothing = F.array(F.struct(*[F.lit(None).cast("string").alias(c) for c in ("field", "old", "new")]))
     change = F.when(F.col("old").isNull(), "ADDED").when(F.col("new").isNull(), "REMOVED").otherwise("CHANGED")
     return (met.select(*keys, change.alias("change"), F.explode(F.when(change == "CHANGED", differing).otherwise(nothing)).alias("d"))

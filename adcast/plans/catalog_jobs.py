@@ -217,10 +217,9 @@ def _as_workbook_rows(df: DataFrame, tab: str) -> DataFrame:
         for c in ALL_COLUMNS])
 
 
-def refresh_all_catalogs(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,
-                         min_date: dt.date = D.MIN_DATE, stop_codes: Sequence[str] = D.STOP_CODES,
-                         out_dir: str | None = None) -> DataFrame:
-    """Refresh all three tabs with one as_of and publish them as one workbook version."""
+def publish_workbook(spark: SparkSession, root: str, as_of: dt.date, min_date: dt.date, stop_codes: Sequence[str],
+                     out_dir: str | None = None) -> DataFrame:
+    """Refresh all three tabs with one as_of and publish them as one workbook version; its rows in no order."""
     tabs = _refreshed_tabs(spark, root, as_of, min_date, stop_codes)
     book = None
     for name in TABS:
@@ -228,7 +227,14 @@ def refresh_all_catalogs(spark: SparkSession, root: str, as_of: dt.date = D.AS_O
         book = part if book is None else book.unionByName(part)
     path = versioned.publish(book, _catalog_root(spark, out_dir, "Workbook"),
                              partition_by=["tab"], label=str(as_of))
-    return C.sort_workbook(spark.read.parquet(path).select(*ALL_COLUMNS))
+    return spark.read.parquet(path).select(*ALL_COLUMNS)
+
+
+def refresh_all_catalogs(spark: SparkSession, root: str, as_of: dt.date = D.AS_OF,
+                         min_date: dt.date = D.MIN_DATE, stop_codes: Sequence[str] = D.STOP_CODES,
+                         out_dir: str | None = None) -> DataFrame:
+    """Refresh and publish the workbook; returns its rows in sheet order."""
+    return C.sort_workbook(publish_workbook(spark, root, as_of, min_date, stop_codes, out_dir))
 
 
 def catalog_version_changes(spark: SparkSession, root: str, new_as_of: dt.date | None = None, old_as_of: dt.date | None = None,
@@ -240,7 +246,7 @@ def catalog_version_changes(spark: SparkSession, root: str, new_as_of: dt.date |
     """
     new_as_of = new_as_of or Tables(spark, root).delivery.agg(F.max("day")).first()[0]
     old_as_of = old_as_of or new_as_of - dt.timedelta(days=30)
-    old, new = (refresh_all_catalogs(spark, root, as_of, min_date, stop_codes, out_dir) for as_of in (old_as_of, new_as_of))
+    old, new = (publish_workbook(spark, root, as_of, min_date, stop_codes, out_dir) for as_of in (old_as_of, new_as_of))
     return C.version_changes(old, new)
 
 

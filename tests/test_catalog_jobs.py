@@ -59,3 +59,9 @@ def test_restart_resumes_without_rewriting(spark, small_root, scratch):
     resumed = J.restartable_refresh(spark, small_root, out_dir=scratch)
     once = J.refresh_all_catalogs(spark, small_root, out_dir=scratch + "/once")
     assert resumed.exceptAll(once).isEmpty() and once.exceptAll(resumed).isEmpty()
+
+
+def test_versions_are_compared_unsorted(spark, small_root, scratch):
+    changes = J.catalog_version_changes(spark, small_root, out_dir=scratch)
+    plan = changes._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [tab" in plan and "Sort [" not in plan
