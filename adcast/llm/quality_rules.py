@@ -7,23 +7,27 @@ language's model has at most 2^20 entries, however large the corpus.
 
 That model judges spelling, for ASCII text at least.  Whether words exist and
 follow each other as they should is judged by word pairs, counted over the whole
-corpus.  Their counts grow with it, so they are joined to the texts, not sent to
-every worker.
+corpus.  Their counts grow with it, so each block of texts gets those of its own
+pairs only.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.llm.common import broadcast_if_small, map_texts, staged, table, text_bytes
+from adcast.llm.key_totals import KEY_BITS, combined, mixed, short, unpacked
 
 ORDER = 4
 MIN_WORDS = 50
@@ -33,8 +37,8 @@ MAX_REPEATED_PERCENT = 50
 BAND_WIDTH = 3.0
 #: How many pairs of a word the frequency of the next word alone counts for.
 PRIOR_PAIRS = 5.0
-#: Word pairs that a worker gathers before it hands them on.
-PAIRS_AT_ONCE = 1_000_000
+#: Bytes of text whose word pairs a worker counts at once.
+BLOCK_BYTES = 8 << 20
 #: Characters that are judged together when a text may hold several languages.
 BLOCK = 256
 #: Bands of up to this many languages are broadcast (under 1 MB), so a language with most texts isn't one task's work.
@@ -49,6 +53,8 @@ _SYMBOL_OF[list(range(48, 58))] = 27
 _SYMBOL_OF[list(WHITE_SPACE)] = 28
 _SYMBOL_OF[list(b".,;:!?'\"-()")] = 29
 _SYMBOL_OF[128:] = 31
+_IN_WORD = ~np.isin(np.arange(256), list(WHITE_SPACE))
+_LETTERS = np.where(_IN_WORD, mixed(np.arange(1, 257, dtype=np.uint64), 3), np.uint64(0))
 
 
 def packed_grams(text: bytes) -> np.ndarray:
@@ -181,71 +187,163 @@ def word_windows(words: list[bytes]) -> np.ndarray:
     return (h[:-2] * np.uint64(0x9E3779B97F4A7C15) + h[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + h[2:]
 
 
-def likeness(text: bytes) -> int:
+def likeness(windows: np.ndarray) -> int:
     """A number that copies of a text share, and most of its near copies: two min-hashes of its three-word windows."""
-    windows = word_windows(text.split())
     if not len(windows):
         return 0
     least = windows.min(), (windows * np.uint64(0xD6E8FEB86659FD93)).min()
     return xxhash.xxh64_intdigest(np.array(least).tobytes()) - (1 << 63)
 
 
-def word_pairs(texts: DataFrame) -> DataFrame:
-    """The different pairs of adjacent words ``v``, ``w`` (hashed with the language) of each group of copies ``alike``."""
-    def find(batches):
+def text_blocks(texts: DataFrame) -> RDD:
+    """The texts in lists, each with a number for its language; a list ends when it holds ``BLOCK_BYTES``."""
+    def fill(rows: Iterator) -> Iterator:
         found, size = [], 0
-        for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"])):
-                words, seed = text.split(), zlib.crc32(lang.encode())
-                if len(words) < 2:
-                    continue
-                h = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), dtype=np.uint64, count=len(words))
-                at = np.unique(h[:-1] * np.uint64(0x9E3779B97F4A7C15) + h[1:], return_index=True)[1]
-                found.append((np.full(len(at), likeness(text), dtype=np.int64), h[at].view(np.int64), h[at + 1].view(np.int64)))
-                size += len(at)
-                if size >= PAIRS_AT_ONCE:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["alike", "v", "w"])
-                    found, size = [], 0
-        if found:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["alike", "v", "w"])
-    return texts.select("lang", "text").mapInArrow(find, "alike long, v long, w long").distinct()
+        for lang, text in rows:
+            if text:
+                found.append((zlib.crc32(lang.encode()), bytes(text)))
+                size += len(text)
+            if size >= BLOCK_BYTES:
+                yield found
+                found, size = [], 0
+        yield found
+    spark, rows = texts.sparkSession, texts.select("lang", F.col("text").cast("binary")).rdd
+    missing = int(spark.conf.get("spark.sql.shuffle.partitions")) - rows.getNumPartitions()
+    if missing > 0:  # few large files: totals are still added up in as many tasks as other shuffles have
+        rows = spark.sparkContext.union([rows, spark.sparkContext.parallelize([], missing)])
+    return rows.mapPartitions(fill)
+
+
+@dataclass
+class WordPairs:
+    """The different pairs of adjacent words ``v``, ``w`` (hashed with the language) of each group of copies ``alike``."""
+
+    key: np.ndarray  # sorted; tells a group's pair from all others
+    alike: np.ndarray
+    v: np.ndarray
+    w: np.ndarray
+
+    def where(self, chosen: np.ndarray) -> WordPairs:
+        return WordPairs(self.key[chosen], self.alike[chosen], self.v[chosen], self.w[chosen])
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
+        """Keys of the different pairs, first words, second words and of everything; how often each occurs; which ones each pair has."""
+        which, keys = zip(*(pd.factorize(short(mixed(a, b))) for a, b in ((self.v, self.w), (self.v, 1), (self.w, 2))))
+        counts = [np.bincount(x, minlength=len(k)) for x, k in zip(which, keys)]
+        return np.concatenate([*keys, [1 << KEY_BITS]]), np.concatenate([*counts, [len(self.key)]]), which
+
+
+def word_hashes(texts: list[bytes]) -> Iterator[np.ndarray]:
+    """Hashes of each text's words: sums of a number for each byte, times a factor for its place in the word."""
+    longest, factor = max(map(len, texts), default=0), 0x9E3779B97F4A7C15
+    up, down = (np.cumprod(np.full(longest, x, dtype=np.uint64)) for x in (factor, pow(factor, -1, 1 << 64)))
+    for text in texts:
+        letters = np.frombuffer(text, dtype=np.uint8)
+        inside = _IN_WORD[letters]
+        starts = np.flatnonzero(inside & ~np.append(False, inside[:-1])) if len(text) else []
+        yield np.add.reduceat(_LETTERS[letters] * up[:len(text)], starts) * down[starts] if len(starts) else np.zeros(0, dtype=np.uint64)
+
+
+def word_pairs(texts: list[tuple[int, bytes]], alike: np.ndarray, chosen: np.ndarray) -> WordPairs:
+    """The pairs of the ``chosen`` texts, of which ``alike`` says the groups."""
+    chosen = np.flatnonzero(chosen)
+    hashes = [np.zeros(0, dtype=np.uint64), *word_hashes([texts[k][1] for k in chosen])]
+    text_of = np.repeat(chosen.astype(np.int32), [len(h) for h in hashes[1:]])
+    h = mixed(np.concatenate(hashes), np.array([seed for seed, _ in texts], dtype=np.uint64)[text_of])
+    del hashes
+    at = np.flatnonzero(text_of[1:] == text_of[:-1])
+    key = mixed(mixed(h[at], h[at + 1]), alike[text_of[at]].view(np.uint64))
+    order = np.argsort(key)
+    key, at = key[order], at[order]
+    new = np.append(True, key[1:] != key[:-1])[:len(key)]
+    key, at = key[new], at[new]
+    return WordPairs(key, alike[text_of[at]], h[at], h[at + 1])
+
+
+def unsorted(values: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """What ``values`` was before ``order`` sorted it."""
+    out = np.empty_like(values)
+    out[order] = values
+    return out
 
 
 def word_costs(texts: DataFrame) -> DataFrame:
     """``alike`` and ``word_cost``: the mean negative log probability of a word after the one before it.
 
     A group of copies is judged by the pairs of all other texts, so noise can't
-    vouch for itself.
+    vouch for itself.  Of the blocks that have a group's pair, the first counts it.
     """
-    pairs = staged(word_pairs(texts), "word-pairs")
-    counts = staged(pairs.groupBy("v", "w").agg(F.count("*").alias("n")), "pair-counts")
-    total = counts.agg(F.sum("n")).first()[0] or 1
-    alone = (F.col("n_w") - 0.5) / total
-    p = (F.col("n") - 1 + PRIOR_PAIRS * alone) / (F.col("n_v") - 1 + PRIOR_PAIRS)
-    costs = (counts.join(counts.groupBy("w").agg(F.sum("n").alias("n_w")), "w")
-             .join(counts.groupBy("v").agg(F.sum("n").alias("n_v")), "v").select("v", "w", (-F.log(p)).alias("cost")))
-    return staged(pairs.join(costs, ["v", "w"]).groupBy("alike").agg(F.avg("cost").alias("word_cost")), "word-costs")
-
-
-def repeated_words(words: list[bytes]) -> int:
+    def each(blocks, work):
+        return blocks.mapPartitionsWithIndex(lambda k, elements: (work((k << 32) + n, x) for n, x in enumerate(elements)))
+
+    def ask_groups(number, block):
+        """A group's first and last block, and the lowest and highest hash of its texts."""
+        alike = np.array([likeness(word_windows(text.split())) for _, text in block], dtype=np.int64)
+        text = np.array([xxhash.xxh64_intdigest(text, seed) >> 1 for seed, text in block], dtype=np.int64)
+        here = np.full(len(block), number)
+        keys = np.concatenate([short(mixed(alike.view(np.uint64), k)) for k in range(4)])
+        order = np.argsort(keys, kind="stable")
+        return keys[order], np.concatenate([here, -here, text, -text])[order], (alike, order)
+
+    def ask_owners(number, element):
+        block, (found, (alike, order)) = element
+        first, last, low, high = unsorted(unpacked(found), order).reshape(4, -1) * np.array([[1], [-1], [1], [-1]])
+        split = (first < last) & (low < high)  # different texts in several blocks
+        keys = short(word_pairs(block, alike, split).key)
+        return keys, np.full(len(keys), number), (alike, split, split | (first == number))
+
+    def own_pairs(block, mine, alike, split, chosen):
+        pairs = word_pairs(block, alike, chosen)
+        own = ~np.isin(pairs.alike, alike[split])
+        own[~own] = mine
+        return pairs.where(own)
+
+    def ask_totals(number, element):
+        block, (owners, groups) = element
+        mine = unpacked(owners) == number
+        keys, counts, _ = own_pairs(block, mine, *groups).keys()
+        order = np.argsort(keys)
+        return keys[order], counts[order], (mine, groups)
+
+    def costs(_, element):
+        block, (totals, (mine, groups)) = element
+        pairs = own_pairs(block, mine, *groups)
+        keys, _, which = pairs.keys()
+        *totals, total = np.split(unsorted(unpacked(totals), np.argsort(keys)), np.cumsum([x.max(initial=-1) + 1 for x in which]))
+        n, n_v, n_w = (t[x] for t, x in zip(totals, which))
+        cost = -np.log((n - 1 + PRIOR_PAIRS * (n_w - 0.5) / total) / (n_v - 1 + PRIOR_PAIRS))
+        which, groups = pd.factorize(pairs.alike)
+        return list(zip(groups.tolist(), np.bincount(which, cost).tolist(), np.bincount(which).tolist()))
+
+    blocks = text_blocks(texts)
+    groups = combined(each(blocks, ask_groups), np.minimum)
+    owners = combined(each(blocks.zip(groups), ask_owners), np.minimum)
+    totals = combined(each(blocks.zip(owners), ask_totals), np.add)
+    found = texts.sparkSession.createDataFrame(each(blocks.zip(totals), costs).flatMap(lambda x: x), "alike long, cost double, n long")
+    found = staged(found.groupBy("alike").agg((F.sum("cost") / F.sum("n")).alias("word_cost")), "word-costs")
+    for answers in (groups, owners, totals):
+        answers.unpersist()
+    return found
+
+
+def repeated_words(windows: np.ndarray) -> int:
     """How many words stand in three-word windows that the text has twice or more."""
-    if len(words) < 4:
+    if len(windows) < 2:
         return 0
-    windows = word_windows(words)
     _, which, counts = np.unique(windows, return_inverse=True, return_counts=True)
     again = np.flatnonzero(counts[which] > 1)
-    inside = np.zeros(len(words), dtype=bool)
+    inside = np.zeros(len(windows) + 2, dtype=bool)
     for k in range(3):
         inside[again + k] = True
     return int(np.count_nonzero(inside))
 
 
-def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
+def text_counts(text: bytes, windows: np.ndarray | None = None) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, lines that repeat an earlier one, words in repeated three-word windows."""
     words = text.split()
     lines = [x for x in text.split(b"\n") if x.strip()]
     return (len(words), len(text.translate(None, WHITE_SPACE + bytes(range(0x80, 0xC0)))),
-            len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words))
+            len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(word_windows(words) if windows is None else windows))
 
 
 def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
@@ -267,9 +365,10 @@ def judge_texts(docs: DataFrame, band_width: float = BAND_WIDTH) -> DataFrame:
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = text_bytes(batch["text"])
-            counts = [pa.array(x, pa.int64()) for x in zip(*map(text_counts, found))]
+            windows = [word_windows(t.split()) for t in found]
+            counts = [pa.array(x, pa.int64()) for x in zip(*map(text_counts, found, windows))]
             scores = [log_perplexity(t, k, models) if t else None for k, t in zip(batch["lang"].to_pylist(), found)]
-            alike = pa.array(map(likeness, found), pa.int64())
+            alike = pa.array(map(likeness, windows), pa.int64())
             return pa.RecordBatch.from_arrays([batch["doc_id"], batch["lang"], *counts, alike, pa.array(scores, pa.float64())],
                                               ["doc_id", "lang", *names, "alike", "log_perplexity"])
         return work

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from adcast.llm import (decontaminate, html_text, license_scan, line_dedup, packing, quality_model, quality_rules, simhash,
+from adcast.llm import (decontaminate, html_text, key_totals, license_scan, line_dedup, packing, quality_model, quality_rules, simhash,
                         token_output, url_filter)
 from adcast.llm.components import connected_components
 from adcast.llm.tokenizing import piece_encoder, vocabulary
@@ -201,6 +202,38 @@ def test_noise_in_any_script_and_shuffled_words(spark):
     assert not kept[200] and not kept[201] and sum(kept.values()) >= 95
 
 
+def test_word_costs_count_every_pair_once_for_each_group_of_copies(spark):
+    rng, pool = random.Random(10), [words(random.Random(k), 1) for k in range(60)]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.randint(0, 90))) for _ in range(60)]
+    texts += texts[:20] + [f"{t} {rng.choice(pool)}" for t in texts[:30]] + [None, "", "one"]
+    groups, pairs = {}, Counter()
+    for text in texts:
+        found = (text or "").encode().split()
+        groups.setdefault(quality_rules.likeness(quality_rules.word_windows(found)) if found else None, set()).update(zip(found, found[1:]))
+    for group in groups.values():
+        pairs.update(group)
+    first, second, total = Counter(), Counter(), sum(pairs.values())
+    for (v, w), n in pairs.items():
+        first[v] += n
+        second[w] += n
+    prior = quality_rules.PRIOR_PAIRS
+    expected = {k: np.mean([-np.log((pairs[v, w] - 1 + prior * (second[w] - 0.5) / total) / (first[v] - 1 + prior)) for v, w in group])
+                for k, group in groups.items() if group}
+    docs = documents(spark, list(enumerate(texts))).repartition(7)
+    assert {r["alike"]: r["word_cost"] for r in quality_rules.word_costs(docs).collect()} == pytest.approx(expected)
+
+
+def test_totals_of_keys_return_in_order_and_take_few_bytes(spark):
+    rng = np.random.default_rng(1)
+    asked = [(np.unique(rng.integers(0, 1 << 48, 50_000)), k) for k in range(5)] + [(np.array([7, 1 << 48]), 3), (np.array([7]), 4), (np.array([], int), 0)]
+    elements = [(keys, np.full(len(keys), k), k) for keys, k in asked]
+    found = key_totals.combined(spark.sparkContext.parallelize(elements, 3), np.add).collect()
+    assert [kept for _, kept in found] == [k for _, k in asked]
+    assert [key_totals.unpacked(data).tolist() for data, _ in found[5:]] == [[7, 3], [7], []]
+    keys = asked[0][0]
+    assert len(key_totals._packed(step=np.diff(keys, prepend=0), value=np.ones(len(keys), int))) < 6 * len(keys)
+
+
 def test_notices_and_their_edits():
     search = license_scan.NoticeSearch()
     found = search.scan(b"Code Under the MIT-License. under the mit license")
