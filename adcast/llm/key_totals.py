@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import RDD
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 
 #: Of a billion different keys, some four in a million share their hash with another.
 KEY_BITS = 48
@@ -21,8 +22,12 @@ KEY_BITS = 48
 
 def mixed(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """A 64-bit hash of two numbers."""
-    h = (first * np.uint64(0x9E3779B97F4A7C15) + np.asarray(second, dtype=np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    h = first * np.uint64(0x9E3779B97F4A7C15)
+    h += np.asarray(second, dtype=np.uint64)
+    h *= np.uint64(0xC2B2AE3D27D4EB4F)
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    return h
 
 
 def short(hashes: np.ndarray) -> np.ndarray:
@@ -31,7 +36,11 @@ def short(hashes: np.ndarray) -> np.ndarray:
 
 
 def _packed(**columns: np.ndarray) -> bytes:
-    """Parquet bytes.  Small numbers take few of them: bytes of one place value are stored together."""
+    """Parquet bytes.  Small numbers take few of them: bytes of one place value are stored together.
+
+    An array of several rows is stored as so many columns.
+    """
+    columns = {f"{name}{k}": row for name, rows in columns.items() for k, row in enumerate(np.atleast_2d(rows))}
     out = pa.BufferOutputStream()
     pq.write_table(pa.table(columns), out, compression="zstd", use_dictionary=False, write_statistics=False, store_schema=False,
                    column_encoding=dict.fromkeys(columns, "BYTE_STREAM_SPLIT"))
@@ -39,12 +48,23 @@ def _packed(**columns: np.ndarray) -> bytes:
 
 
 def unpacked(data: bytes, name: str = "value") -> np.ndarray:
-    return pq.read_table(pa.BufferReader(data), columns=[name], use_threads=False)[name].to_numpy()
+    table = pq.read_table(pa.BufferReader(data), use_threads=False)
+    rows = [table[c].to_numpy() for c in table.column_names if c.startswith(name)]
+    return np.stack(rows) if len(rows) > 1 else rows[0]
+
+
+def one_by_one(elements: RDD) -> RDD:
+    """The same elements, each stored by itself.
+
+    Spark zips two such RDDs as they are.  Others pass through one more Python worker each, in batches of a hundred elements.
+    """
+    return elements._reserialize(BatchedSerializer(CPickleSerializer(), 1))
 
 
 def combined(asked: RDD, combine: np.ufunc) -> RDD:
     """For each element of ``asked``, (sorted keys, their values, anything): the keys' values in all elements, combined, and the same thing.
 
+    A key may have several values, one in each row of an array; each row is combined by itself.
     The result has the partitions and the order of ``asked``, so it can be zipped with what ``asked`` was made from.
     Its values are to be :func:`unpacked`.  It is worked out and kept at once, so that whatever reads it needs
     no further Python worker for it; the caller unpersists it.
@@ -58,19 +78,19 @@ def combined(asked: RDD, combine: np.ufunc) -> RDD:
             for k in range(parts):
                 part = slice(cuts[k], cuts[k + 1])
                 if k == 0 or cuts[k] < cuts[k + 1]:  # an element without keys gets an answer too
-                    yield k, (partition, place, None if k else kept, _packed(step=np.diff(keys[part], prepend=0), value=values[part]))
+                    yield k, (partition, place, None if k else kept, _packed(step=np.diff(keys[part], prepend=0), value=values[..., part]))
 
     def answer(messages: Iterator) -> Iterator:
         found = [(k, *m) for k, m in messages]
         if not found:
             return
         keys = [np.cumsum(unpacked(m[-1], "step")) for m in found]
-        sizes, keys, values = [len(k) for k in keys], np.concatenate(keys), np.concatenate([unpacked(m[-1]) for m in found])
+        sizes, keys, values = [len(k) for k in keys], np.concatenate(keys), np.concatenate([unpacked(m[-1]) for m in found], axis=-1, dtype=np.int64)
         if len(keys):
             order = np.argsort(keys, kind="stable")
             new = np.diff(keys[order], prepend=-1) != 0
-            values[order] = combine.reduceat(values[order], np.flatnonzero(new))[np.cumsum(new) - 1]
-        for (k, partition, place, kept, _), part in zip(found, np.split(values, np.cumsum(sizes)[:-1])):
+            values[..., order] = combine.reduceat(values[..., order], np.flatnonzero(new), axis=-1)[..., np.cumsum(new) - 1]
+        for (k, partition, place, kept, _), part in zip(found, np.split(values, np.cumsum(sizes)[:-1], axis=-1)):
             yield partition, (place, k, kept, _packed(value=part))
 
     def gather(answers: Iterator) -> Iterator:
@@ -79,8 +99,8 @@ def combined(asked: RDD, combine: np.ufunc) -> RDD:
             places[place].append(part)
         for place in sorted(places):
             parts = sorted(places[place], key=lambda part: part[0])
-            yield _packed(value=np.concatenate([unpacked(data) for _, _, data in parts])), parts[0][1]
-    found = (asked.mapPartitionsWithIndex(send).partitionBy(parts).mapPartitions(answer)
-             .partitionBy(parts).mapPartitions(gather).persist())
+            yield _packed(value=np.concatenate([unpacked(data) for _, _, data in parts], axis=-1)), parts[0][1]
+    found = one_by_one(asked.mapPartitionsWithIndex(send).partitionBy(parts).mapPartitions(answer)
+                       .partitionBy(parts).mapPartitions(gather)).persist()
     found.count()
     return found

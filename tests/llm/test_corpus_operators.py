@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -222,6 +223,19 @@ def test_word_costs_count_every_pair_once_for_each_group_of_copies(spark):
     docs = documents(spark, list(enumerate(texts))).repartition(7)
     assert {r["alike"]: r["word_cost"] for r in quality_rules.word_costs(docs).collect()} == pytest.approx(expected)
 
+def test_counting_word_pairs_takes_little_memory_and_sends_each_word_once():
+    rng, pool = random.Random(11), [words(random.Random(k), 1) for k in range(3000)]
+    texts = [(7, " ".join(rng.choices(pool, k=400)).encode()) for _ in range(500)]
+    tracemalloc.start()
+    pairs = quality_rules.word_pairs(texts, np.arange(len(texts)), np.ones(len(texts), dtype=bool))
+    keys, counts = pairs.keys(), pairs.counts()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    found = Counter(pair for _, text in texts for pair in {*zip(text.split(), text.split()[1:])})
+    assert len(keys) == len(found) + len({w for pair in found for w in pair}) + 1
+    assert counts[0, -1] == sum(found.values()) and counts[:, len(found):-1].sum(axis=1).tolist() == [counts[0, -1]] * 2
+    assert peak < 60 * sum(found.values())
+
 
 def test_totals_of_keys_return_in_order_and_take_few_bytes(spark):
     rng = np.random.default_rng(1)
