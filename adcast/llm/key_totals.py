@@ -35,21 +35,32 @@ def short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - KEY_BITS)).astype(np.int64)
 
 
+def arrow(values: np.ndarray) -> pa.Array:
+    """As an Arrow array.  Unlike ``pa.array`` (or ``to_numpy`` and ``pq.read_table``) this loads no pandas, which takes 30 MB in each Python worker."""
+    return pa.Array.from_buffers(pa.from_numpy_dtype(values.dtype), len(values), [None, pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value its number, from 0 in the order of first appearance, and the different values."""
+    found = arrow(values).dictionary_encode()
+    return np.from_dlpack(found.indices), np.from_dlpack(found.dictionary)
+
+
 def _packed(**columns: np.ndarray) -> bytes:
     """Parquet bytes.  Small numbers take few of them: bytes of one place value are stored together.
 
     An array of several rows is stored as so many columns.
     """
-    columns = {f"{name}{k}": row for name, rows in columns.items() for k, row in enumerate(np.atleast_2d(rows))}
+    columns = {f"{name}{k}": arrow(row) for name, rows in columns.items() for k, row in enumerate(np.atleast_2d(rows))}
     out = pa.BufferOutputStream()
-    pq.write_table(pa.table(columns), out, compression="zstd", use_dictionary=False, write_statistics=False, store_schema=False,
+    pq.write_table(pa.Table.from_arrays([*columns.values()], names=[*columns]), out, compression="zstd", use_dictionary=False, write_statistics=False, store_schema=False,
                    column_encoding=dict.fromkeys(columns, "BYTE_STREAM_SPLIT"))
     return out.getvalue().to_pybytes()
 
 
 def unpacked(data: bytes, name: str = "value") -> np.ndarray:
-    table = pq.read_table(pa.BufferReader(data), use_threads=False)
-    rows = [table[c].to_numpy() for c in table.column_names if c.startswith(name)]
+    table = pq.ParquetFile(pa.BufferReader(data)).read(use_threads=False)
+    rows = [np.concatenate([np.zeros(0, dtype=np.int32), *map(np.from_dlpack, table[c].chunks)]) for c in table.column_names if c.startswith(name)]
     return np.stack(rows) if len(rows) > 1 else rows[0]
 
 

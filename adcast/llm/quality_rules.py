@@ -19,15 +19,14 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcast.llm.common import broadcast_if_small, staged, table, text_bytes
-from adcast.llm.key_totals import KEY_BITS, combined, mixed, one_by_one, short, unpacked
+from adcast.llm.common import broadcast_if_small, staged, table
+from adcast.llm.key_totals import KEY_BITS, combined, mixed, numbered, one_by_one, short, unpacked
 
 ORDER = 4
 MIN_WORDS = 50
@@ -81,10 +80,10 @@ def count_grams(docs: DataFrame) -> DataFrame:
     def count(batches):
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), text_bytes(batch["text"])):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):  # one text at a time in Python's memory
                 if lang not in totals:
                     totals[lang] = np.zeros(1 << _BITS * ORDER, dtype=np.int64)
-                np.add.at(totals[lang], packed_grams(text), 1)
+                np.add.at(totals[lang], packed_grams(text.as_py() or b""), 1)
         for lang, total in totals.items():
             seen = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(seen), pa.string()), pa.array(seen, pa.int32()),
@@ -294,13 +293,13 @@ def word_pairs(texts: list[tuple[int, bytes]], group: np.ndarray, chosen: np.nda
     chosen = np.flatnonzero(chosen)
     hashes = [mixed(h, texts[k][0]) for k, h in zip(chosen, word_hashes([texts[k][1] for k in chosen]))]
     sizes = np.array([len(h) for h in hashes], dtype=np.int64)
-    which, words = pd.factorize(np.concatenate([np.zeros(0, dtype=np.uint64), *hashes]))
+    which, words = numbered(np.concatenate([np.zeros(0, dtype=np.uint64), *hashes]))
     del hashes
     # Three numbers fit into 64 bits: a block has at most 2^24 words and 2^16 texts, or one text.
     word_bits, group_bits = np.uint64(len(words).bit_length()), np.uint64(int(group.max(initial=0)).bit_length())
     pairs = which[:-1].astype(np.uint64)
     pairs <<= word_bits
-    pairs |= which[1:].view(np.uint64)
+    pairs |= which[1:].astype(np.uint64)
     pairs <<= group_bits
     pairs |= np.repeat(group[chosen].astype(np.uint64), sizes)[:-1]
     within = np.ones(len(which), dtype=bool)
@@ -348,7 +347,7 @@ def word_costs(texts: DataFrame) -> DataFrame:
         block, (found, (alike, order)) = element
         first, last, low, high = unsorted(unpacked(found), order) * np.array([[1], [-1], [1], [-1]])
         split = (first < last) & (low < high)  # different texts in several blocks
-        group, alike = pd.factorize(alike)
+        group, alike = numbered(alike)
         keys = np.sort(shared_keys(word_pairs(block, group, split), alike))
         return keys, np.full(len(keys), number), (group, alike, split, split | (first == number))
 
